@@ -1,0 +1,31 @@
+"""Consecutive row numbers in a total order without sending all rows to one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
+    """Adds ``name`` = 1, 2, ... following ``order``, which must be a total order.
+
+    A global ``row_number()`` would move every row into a single task. Instead rows are
+    range-partitioned on the order, numbered within each range, and shifted by the row
+    count of all earlier ranges. The offsets table has one row per range partition, a size
+    bounded by the partition count, so broadcasting it is safe.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.withColumn("_local", local)
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_range",
+        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    )
+    return (
+        numbered.join(F.broadcast(offsets), "_range", "inner")
+        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
+        .drop("_range", "_local", "_offset")
+    )
