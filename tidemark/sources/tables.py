@@ -51,12 +51,15 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType, name: str =
 class Tables:
     """The tables of one backfill area (production, a development copy, or test data)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.paths = dict(paths or {})
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """Dataset path of ``name``: ``<root>/<name>.parquet`` unless overridden (for
+        example by a newer version of the match table)."""
+        return self.paths.get(name, f"{self.root}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.path(name), schemas.TABLES[name], name)
