@@ -44,11 +44,14 @@ def _interval_join_condition(keys: DataFrame, m: DataFrame) -> Column:
 def covered_keys(keys: DataFrame, match: DataFrame) -> DataFrame:
     """The (customer_id, _day) keys that some match row covers.
 
-    ``keys`` should already be distinct; NULL customers or days never come out.
+    ``keys`` should already be distinct; NULL customers or days never come out. Written as
+    an inner join followed by a distinct rather than a semi join: the optimizer would push
+    a semi join below the caller's distinct aggregation and evaluate the interval test once
+    per conversion row instead of once per (customer, day).
     """
     m = usable_matches(match).select("_m_customer_id", "_m_start", "_m_end")
     k = keys.where(F.col("customer_id").isNotNull() & F.col(DAY).isNotNull())
-    return k.join(m, _interval_join_condition(k, m), "left_semi")
+    return k.join(m, _interval_join_condition(k, m), "inner").select("customer_id", DAY).distinct()
 
 
 def day_keys(rows: DataFrame, day: Column) -> DataFrame:

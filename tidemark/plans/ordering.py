@@ -13,10 +13,13 @@ def with_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_no
 
     A global ``row_number()`` would move every row into a single task. Instead rows are
     range-partitioned on the order, numbered within each range, and shifted by the row
-    count of all earlier ranges. The offsets table has one row per range partition, a size
-    bounded by the partition count, so broadcasting it is safe.
+    count of all earlier ranges. The range id is frozen with a reliable checkpoint before
+    it is read twice (for the numbers and for the counts): range bounds come from sampling
+    and partitions may be coalesced at run time, so recomputing it could disagree. The
+    offsets table has one row per range, a size bounded by the partition count, so
+    broadcasting it is safe. Needs a checkpoint directory.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     numbered = ranged.withColumn("_local", local)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
