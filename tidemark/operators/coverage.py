@@ -203,23 +203,47 @@ def conversion_total_text(conv: DataFrame) -> Column:
     )
 
 
+def flag_pre_aggregated(pre: DataFrame, match: DataFrame, days: dict[str, str], keys: list[str]) -> DataFrame:
+    """Adds coverage flags (flag name -> day column) to ``pre``, whose rows are unique by
+    ``keys`` and include customer_id.
+
+    One left join to the match table tests every day column at once, and the matches are
+    folded back per row of ``pre``; after a sort-merge join on the customer the fold needs no
+    further shuffle, and ``pre`` is read once. Meant for inputs already reduced to distinct
+    (customer, day) combinations, so the per-customer product stays small.
+    """
+    m = usable_matches(match).select("_m_customer_id", "_m_start", "_m_end")
+    tests = {flag: covers(F.col(day), m["_m_start"], m["_m_end"]) for flag, day in days.items()}
+    any_test = None
+    for t in tests.values():
+        any_test = t if any_test is None else (any_test | t)
+    joined = pre.join(m, (pre["customer_id"] == m["_m_customer_id"]) & any_test, "left")
+    others = [c for c in pre.columns if c not in keys]
+    return joined.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in others],
+        *[F.coalesce(F.max(t), F.lit(False)).alias(flag) for flag, t in tests.items()],
+    )
+
+
 def gap_counts(
     conv: DataFrame, match: DataFrame, dims: list[str], exclude_ids: Iterable[str]
 ) -> DataFrame:
     """Per ``dims``: total rows, eligible rows, strict and fallback gaps and undated rows.
 
-    Rows are pre-aggregated to (dims, customer, strict date, fallback date) before the
-    coverage join, so the join sees keys, not rows.
+    Rows are pre-aggregated to (dims, customer, strict date, fallback date) in one scan, so
+    the coverage join sees distinct combinations, not rows, and a hot customer collapses to
+    a handful of rows per day before any shuffle.
     """
     elig = eligible(exclude_ids)
+    keys = [*dims, "_eligible", "customer_id", "_strict", "_fallback"]
     pre = conv.select(
         *dims,
         elig.alias("_eligible"),
         F.when(elig, F.col("customer_id")).alias("customer_id"),
         F.when(elig, strict_date()).alias("_strict"),
         F.when(elig, fallback_date()).alias("_fallback"),
-    ).groupBy(*dims, "_eligible", "customer_id", "_strict", "_fallback").agg(F.count(F.lit(1)).alias("_n"))
-    flagged = add_coverage_flags(pre, match, {"_strict_ok": "_strict", "_fallback_ok": "_fallback"})
+    ).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = flag_pre_aggregated(pre, match, {"_strict_ok": "_strict", "_fallback_ok": "_fallback"}, keys)
     n = F.col("_n")
     e = F.col("_eligible")
     return flagged.groupBy(*dims).agg(

@@ -6,8 +6,8 @@ with a NULL key are always kept.
 
 Scale design: the kept row of each key is found with ``row_number() = 1`` over a window
 partitioned by key, which Spark plans with a partial ``WindowGroupLimit`` before the
-shuffle, so a key with very many copies sends at most one row per map task. NULL keys
-are routed around the window so they never form one giant window partition. Counts per
+shuffle, so a key with very many copies sends at most one row per map task. A row with a
+NULL key is its own window partition, so NULL keys never form one giant partition. Counts per
 day come from aggregations alone (no join): surplus rows of a day are its keyed rows minus
 the keys whose first row falls on that day.
 """
@@ -58,11 +58,13 @@ def kept_rows(raw: DataFrame, dates: Iterable | None = None, key: str = "unique_
     """Rows that de-duplication keeps, restricted to ``dates`` (all days if None).
 
     Ranking always spans the whole table, so a copy on a later day is dropped even when the
-    earlier day is outside ``dates``.
+    earlier day is outside ``dates``. A row with a NULL key forms its own window partition
+    (keyed by its ingest_seq), so NULL keys are all kept, spread over all tasks, and the
+    table is scanned once.
     """
-    keyed = first_rows(raw, key)
-    unkeyed = raw.where(F.col(key).isNull())
-    out = keyed.unionByName(unkeyed)
+    own = F.when(F.col(key).isNull(), F.col("ingest_seq"))
+    w = Window.partitionBy(F.col(key), own).orderBy("partition_date", "ingest_seq")
+    out = raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     if dates is not None:
         out = out.where(F.col("partition_date").isin(list(dates)))
     return out
