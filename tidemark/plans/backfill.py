@@ -168,27 +168,33 @@ def drop_duplicate_keys(spark: SparkSession, tables_dir: str, dates: Iterable |
     """Removes surplus rows of repeated unique keys from the raw partitions of ``dates``
     (all days if None), keeping each key's earliest loaded row across the whole table.
 
-    The uniqueness check runs first; only days that hold surplus rows are rewritten.
-    Dropped rows are appended to the ``dropped_duplicate`` side table. Returns the raw rows
-    of ``dates`` afterwards.
+    The uniqueness check comes first: the surplus rows of ``dates`` are found and frozen,
+    and only days holding some are rewritten. Dropped rows are appended to the
+    ``dropped_duplicate`` side table. Returns the raw rows of ``dates`` afterwards.
     """
     t = Tables(spark, tables_dir)
     raw = t.raw_conversion
     days = _all_days(raw) if dates is None else _days(dates)
-    if dedupe.duplicate_keys(raw).limit(1).count() > 0 and days:
+    if days:
         _, dropped = dedupe.drop_duplicate_keys(raw, days)
         dropped = dropped.checkpoint()
-        side = t.path(DROPPED)
-        try:
-            seen = spark.read.parquet(side).select("ingest_seq")
-            new_dropped = dropped.join(seen, "ingest_seq", "left_anti")
-        except Exception:
-            new_dropped = dropped
-        append_rows(new_dropped.select(*RAW_COLUMNS), side, PARTITION)
-        rewrite = _all_days(dropped)
-        if rewrite:
-            kept = dedupe.kept_rows(raw, rewrite)
-            replace_partitions(spark, _for_partitioned_write(kept, "ingest_seq"), t.path("raw_conversion"), rewrite)
+        per_day = {r[PARTITION]: r["n"] for r in dropped.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()}
+        if per_day:
+            side = t.path(DROPPED)
+            try:
+                seen = spark.read.parquet(side).select("ingest_seq")
+                new_dropped = dropped.join(seen, "ingest_seq", "left_anti")
+            except Exception:
+                new_dropped = dropped
+            append_rows(new_dropped.select(*RAW_COLUMNS), side, PARTITION)
+            rewrite = sorted(per_day)
+            totals = {
+                r[PARTITION]: r["n"]
+                for r in raw.where(F.col(PARTITION).isin(rewrite)).groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()
+            }
+            nonempty = [d for d in rewrite if totals.get(d, 0) > per_day[d]]
+            kept = raw.where(F.col(PARTITION).isin(rewrite)).join(dropped.select("ingest_seq"), "ingest_seq", "left_anti")
+            replace_partitions(spark, _for_partitioned_write(kept, "ingest_seq"), t.path("raw_conversion"), rewrite, nonempty)
     return Tables(spark, tables_dir).raw_conversion.where(F.col(PARTITION).isin(days))
 
 
@@ -208,9 +214,14 @@ def build_conversion_partitions(
     days = _all_days(raw) if dates is None else _days(dates)
     kept = dedupe.kept_rows(raw, days)
     built = kept.select(*CONVERSION_COLUMNS)
+    nonempty = None
     if transform is not None:
         built = transform(built).select(*CONVERSION_COLUMNS)
-    replace_partitions(spark, _for_partitioned_write(built), t.path("conversion"), days)
+    else:
+        # A day has kept rows when it has more rows than surplus ones: aggregations only.
+        counts = dedupe.surplus_per_day(raw).where(F.col(PARTITION).isin(days))
+        nonempty = [r[PARTITION] for r in counts.where(F.col("n_rows") > F.col("n_duplicate_rows")).collect()]
+    replace_partitions(spark, _for_partitioned_write(built), t.path("conversion"), days, nonempty)
     return Tables(spark, tables_dir).conversion.where(F.col(PARTITION).isin(days))
 
 
@@ -364,22 +375,21 @@ def backfill_range(
     if not pending:
         return spark.createDataFrame([], quality_schema())
 
-    # Quality of the combined rows, before anything is written.
-    files = select_landing_files(t.landing_file, pending)
-    landed = landed_rows(classify_landing_lines(t.landing_line, files))
-    loaded_files = t.raw_conversion.select("source_file_name").where(F.col("source_file_name").isNotNull()).distinct()
-    fresh = landed.join(loaded_files, "source_file_name", "left_anti")
-    ranked = rank_after(t.raw_conversion, fresh, t.landing_file)
-    combined = t.raw_conversion.unionByName(ranked)
+    # Load the pending days' files; the loaded rows rank after all existing ones, so the
+    # raw table now holds exactly the combined rows.
+    ingest_landing_files(spark, tables_dir, pending)
+
+    # Quality of the combined rows against the match table before any repair, frozen
+    # before the rewrites below.
+    t = Tables(spark, tables_dir)
     report = (
-        quality.quality_report(combined, t.customer_match, exclude_ids)
+        quality.quality_report(t.raw_conversion, t.customer_match, exclude_ids)
         .where(F.col(PARTITION).isin(pending))
         .checkpoint()
     )
     days_with_rows = [r[PARTITION] for r in report.select(PARTITION).collect()]
 
     # Data writes, each idempotent.
-    ingest_landing_files(spark, tables_dir, pending)
     drop_duplicate_keys(spark, tables_dir, days_with_rows)
     build_conversion_partitions(spark, tables_dir, days_with_rows)
     repair_coverage(spark, tables_dir, exclude_ids, mode="converge")

@@ -35,17 +35,27 @@ def write_new(df: DataFrame, path: str, partition_by: str | None = None) -> None
 
 
 def replace_partitions(
-    spark: SparkSession, df: DataFrame, path: str, days: Iterable[dt.date]
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    days: Iterable[dt.date],
+    nonempty_days: Iterable[dt.date] | None = None,
 ) -> None:
     """Replaces the ``partition_date`` partitions ``days`` of the dataset at ``path`` with
     the rows of ``df`` (which must only hold rows of those days). Partitions of other days
     are untouched; a day of ``days`` without rows in ``df`` is left empty, not stale.
+
+    ``nonempty_days`` are the days ``df`` has rows for, when the caller knows them from a
+    cheaper source; otherwise they are computed from ``df`` before the write (``df`` may
+    read the table itself).
     """
     days = sorted(set(days))
     if not days:
         return
-    # Days that will receive rows, found before the write: ``df`` may read the table itself.
-    written = {r[PARTITION] for r in df.select(PARTITION).distinct().collect()}
+    if nonempty_days is None:
+        written = {r[PARTITION] for r in df.select(PARTITION).distinct().collect()}
+    else:
+        written = set(nonempty_days)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
