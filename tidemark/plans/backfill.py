@@ -41,6 +41,12 @@ RAW_COLUMNS = [f.name for f in schemas.RAW_CONVERSION.fields]
 CONVERSION_COLUMNS = [f.name for f in schemas.CONVERSION.fields]
 
 
+def as_tables(spark: SparkSession, tables: str | Tables) -> Tables:
+    """A :class:`Tables` for a folder, or the given one (which may point a table at a newer
+    version, such as a match table written by identity resolution)."""
+    return tables if isinstance(tables, Tables) else Tables(spark, tables)
+
+
 def _days(values: Iterable) -> list[dt.date]:
     return ledger.as_date_list(values)
 
@@ -95,7 +101,7 @@ def clone_dataset(
 
 # --------------------------------------------------------------------------- ingest
 
-def ingest_landing_files(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+def ingest_landing_files(spark: SparkSession, tables_dir: str | Tables, days: Iterable | None = None) -> DataFrame:
     """Loads the landing files of ``days`` (all announced days if None) into raw_conversion.
 
     Malformed lines go to the quarantine table with file, line number and reason. Rows of
@@ -103,15 +109,15 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str, days: Iterable |
     above all existing ones, in order of the file's first arrival, then file name, then line
     number. Returns the typed rows parsed from those files.
     """
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return ingest_files(spark, tables_dir, select_landing_files(t.landing_file, days))
 
 
-def ingest_files(spark: SparkSession, tables_dir: str, files: DataFrame) -> DataFrame:
+def ingest_files(spark: SparkSession, tables_dir: str | Tables, files: DataFrame) -> DataFrame:
     """Loads the landing files listed in ``files`` (source_file_name, partition_date); see
     :func:`ingest_landing_files`. Files already present in raw_conversion are skipped, so a
     rerun after a crash loads nothing twice."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     classified = classify_landing_lines(t.landing_line, files)
     rows = landed_rows(classified)
     raw = t.raw_conversion
@@ -164,7 +170,7 @@ def displaced_days(raw: DataFrame, new_rows: DataFrame) -> list[dt.date]:
 
 # --------------------------------------------------------------------------- de-duplicate
 
-def drop_duplicate_keys(spark: SparkSession, tables_dir: str, dates: Iterable | None = None) -> DataFrame:
+def drop_duplicate_keys(spark: SparkSession, tables_dir: str | Tables, dates: Iterable | None = None) -> DataFrame:
     """Removes surplus rows of repeated unique keys from the raw partitions of ``dates``
     (all days if None), keeping each key's earliest loaded row across the whole table.
 
@@ -172,7 +178,7 @@ def drop_duplicate_keys(spark: SparkSession, tables_dir: str, dates: Iterable |
     and only days holding some are rewritten. Dropped rows are appended to the
     ``dropped_duplicate`` side table. Returns the raw rows of ``dates`` afterwards.
     """
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     raw = t.raw_conversion
     days = _all_days(raw) if dates is None else _days(dates)
     if days:
@@ -195,21 +201,21 @@ def drop_duplicate_keys(spark: SparkSession, tables_dir: str, dates: Iterable |
             nonempty = [d for d in rewrite if totals.get(d, 0) > per_day[d]]
             kept = raw.where(F.col(PARTITION).isin(rewrite)).join(dropped.select("ingest_seq"), "ingest_seq", "left_anti")
             replace_partitions(spark, _for_partitioned_write(kept, "ingest_seq"), t.path("raw_conversion"), rewrite, nonempty)
-    return Tables(spark, tables_dir).raw_conversion.where(F.col(PARTITION).isin(days))
+    return as_tables(spark, tables_dir).raw_conversion.where(F.col(PARTITION).isin(days))
 
 
 # --------------------------------------------------------------------------- build
 
 def build_conversion_partitions(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | Tables,
     dates: Iterable | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Rebuilds the modelled ``conversion`` table for ``dates`` (all days if None) from the
     raw rows de-duplication keeps, replacing only those partitions; a day without kept rows
     ends up empty. ``transform`` may reshape the projected rows. Returns the rebuilt days."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     raw = t.raw_conversion
     days = _all_days(raw) if dates is None else _days(dates)
     kept = dedupe.kept_rows(raw, days)
@@ -222,7 +228,7 @@ def build_conversion_partitions(
         counts = dedupe.surplus_per_day(raw).where(F.col(PARTITION).isin(days))
         nonempty = [r[PARTITION] for r in counts.where(F.col("n_rows") > F.col("n_duplicate_rows")).collect()]
     replace_partitions(spark, _for_partitioned_write(built), t.path("conversion"), days, nonempty)
-    return Tables(spark, tables_dir).conversion.where(F.col(PARTITION).isin(days))
+    return as_tables(spark, tables_dir).conversion.where(F.col(PARTITION).isin(days))
 
 
 # --------------------------------------------------------------------------- repair
@@ -233,31 +239,31 @@ def _append_matches(spark: SparkSession, t: Tables, rows: DataFrame) -> None:
 
 def repair_coverage(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | Tables,
     exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS,
     mode: str = "exact",
 ) -> DataFrame:
     """Computes the coverage repair, appends it to the match table and returns the rows
     appended. Existing match rows never change."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     rows = repair_ops.repair_coverage(t.raw_conversion, t.customer_match, exclude_ids, mode).checkpoint()
     _append_matches(spark, t, rows)
     return rows
 
 
 def repair_coverage_converge(
-    spark: SparkSession, tables_dir: str, exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS
+    spark: SparkSession, tables_dir: str | Tables, exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS
 ) -> DataFrame:
     """Converge-mode repair appended to the match table; a rerun appends nothing."""
     return repair_coverage(spark, tables_dir, exclude_ids, mode="converge")
 
 
 def append_matches(
-    spark: SparkSession, tables_dir: str, exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS
+    spark: SparkSession, tables_dir: str | Tables, exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS
 ) -> DataFrame:
     """Appends the converge repair and returns the whole match table, read again."""
     repair_coverage(spark, tables_dir, exclude_ids, mode="converge")
-    return Tables(spark, tables_dir).customer_match
+    return as_tables(spark, tables_dir).customer_match
 
 
 def strict_gaps_with_fallback(conv: DataFrame, match: DataFrame, exclude_ids: Iterable[str]) -> DataFrame:
@@ -282,14 +288,14 @@ def strict_gaps_with_fallback(conv: DataFrame, match: DataFrame, exclude_ids: It
 
 
 def repair_and_recheck(
-    spark: SparkSession, tables_dir: str, exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS
+    spark: SparkSession, tables_dir: str | Tables, exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS
 ) -> DataFrame:
     """Checks coverage, appends the converge repair, reads the match table again and
     returns the strict-date gaps that remain (undated and strict-only gaps)."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     coverage.failing_files(t.raw_conversion, t.customer_match, exclude_ids).count()
     repair_coverage(spark, tables_dir, exclude_ids, mode="converge")
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return strict_gaps_with_fallback(t.raw_conversion, t.customer_match, exclude_ids)
 
 
@@ -304,14 +310,14 @@ ROUND_SCHEMA = T.StructType(
 
 
 def exact_repair_rounds(
-    spark: SparkSession, tables_dir: str, rounds: int = 3, exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS
+    spark: SparkSession, tables_dir: str | Tables, rounds: int = 3, exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS
 ) -> DataFrame:
     """Runs the exact repair ``rounds`` times, each followed by a coverage re-check against
     the enlarged match table, and reports per round what was inserted and what is left."""
     out = []
     for r in range(1, rounds + 1):
         inserted = repair_coverage(spark, tables_dir, exclude_ids, mode="exact").count()
-        t = Tables(spark, tables_dir)
+        t = as_tables(spark, tables_dir)
         raw, match = t.raw_conversion, t.customer_match
         n_strict = coverage.coverage_gaps(raw, match, strict_date(), exclude_ids).count()
         n_fallback = coverage.coverage_gaps(raw, match, fallback_date(), exclude_ids).count()
@@ -322,12 +328,12 @@ def exact_repair_rounds(
 # --------------------------------------------------------------------------- identities
 
 def apply_identities(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.AS_OF, out_path: str | None = None
+    spark: SparkSession, tables_dir: str | Tables, as_of: dt.date = defaults.AS_OF, out_path: str | None = None
 ) -> DataFrame:
     """Resolves identities as of ``as_of`` and merges them into the match table, written as
     a new version at ``out_path`` (by default a new dataset beside the current one). The
     version being read is never overwritten. Returns the new version."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     resolved = identity.resolve_identities(t.customer_identifier, as_of)
     merged = identity.apply_identities(t.customer_match, resolved, as_of)
     out = out_path or f"{t.root}/customer_match.as_of_{as_of.isoformat()}_{uuid.uuid4().hex}.parquet"
@@ -337,24 +343,24 @@ def apply_identities(
 
 # --------------------------------------------------------------------------- ledger
 
-def commit_partitions(spark: SparkSession, tables_dir: str, dates: Iterable | None = None) -> DataFrame:
+def commit_partitions(spark: SparkSession, tables_dir: str | Tables, dates: Iterable | None = None) -> DataFrame:
     """Records ``dates`` (every raw partition day if None) in the ledger, each day once.
     Returns the whole ledger afterwards."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     if dates is None:
         chosen = t.raw_conversion.select(PARTITION).distinct()
     else:
         chosen = spark.createDataFrame([(d,) for d in _days(dates)], "partition_date date")
     lines = ledger.new_ledger_lines(t.partition_ledger, chosen).checkpoint()
     append_rows(lines, t.path("partition_ledger"))
-    return Tables(spark, tables_dir).partition_ledger
+    return as_tables(spark, tables_dir).partition_ledger
 
 
 # --------------------------------------------------------------------------- backfill
 
 def backfill_range(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | Tables,
     start: dt.date = defaults.START,
     end: dt.date = defaults.END,
     exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS,
@@ -370,7 +376,7 @@ def backfill_range(
     whole table, and a converge repair covers exactly the uncovered (customer, day) pairs
     whichever day they are loaded on.
     """
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     pending = [r[PARTITION] for r in ledger.pending_partitions(spark, t.partition_ledger, start, end).collect()]
     if not pending:
         return spark.createDataFrame([], quality_schema())
@@ -381,7 +387,7 @@ def backfill_range(
 
     # Quality of the combined rows against the match table before any repair, frozen
     # before the rewrites below.
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     report = (
         quality.quality_report(t.raw_conversion, t.customer_match, exclude_ids)
         .where(F.col(PARTITION).isin(pending))
@@ -409,3 +415,76 @@ def quality_schema() -> T.StructType:
             T.StructField("status", T.StringType()),
         ]
     )
+
+
+DAY_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("partition_date", T.DateType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("n_duplicate_rows", T.LongType()),
+        T.StructField("n_failing_files_before", T.LongType()),
+        T.StructField("n_repair_rounds", T.IntegerType()),
+        T.StructField("n_inserted", T.LongType()),
+        T.StructField("n_failing_files_after", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("committed", T.BooleanType()),
+    ]
+)
+
+
+def backfill_day_by_day(
+    spark: SparkSession,
+    tables_dir: str | Tables,
+    start: dt.date = defaults.START,
+    end: dt.date = defaults.END,
+    exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS,
+    max_repair_rounds: int = 3,
+    resolve: bool = True,
+    stop_on_failure: bool = True,
+) -> DataFrame:
+    """The sequential workflow, one day at a time from the day after the latest ledger day:
+    load the day's files, check and fix duplicate keys, rebuild the day, resolve identities
+    as of that day into a new match-table version, then run the coverage test and the exact
+    repair in turn until the test passes, and record the day in the ledger.
+
+    The exact repair cannot cover purchases without a UTC demand date, which the coverage
+    test still counts, so the repair-and-recheck cycle is bounded by ``max_repair_rounds``.
+    A day that stays failing is not recorded; with ``stop_on_failure`` the run stops there,
+    as the workflow does, otherwise it moves on. A day without rows is skipped and stays
+    pending. Returns one row per day handled. For one pass over a whole range, use
+    :func:`backfill_range`.
+    """
+    t = as_tables(spark, tables_dir)
+    day = ledger.next_partition(t.partition_ledger, start).first()[0]
+    out = []
+    while day <= end:
+        ingest_landing_files(spark, t, [day])
+        counts = dedupe.surplus_per_day(t.raw_conversion).where(F.col(PARTITION) == F.lit(day)).first()
+        n_rows = counts["n_rows"] if counts else 0
+        n_dup = counts["n_duplicate_rows"] if counts else 0
+        if n_rows == 0:
+            out.append((day, 0, 0, None, 0, 0, None, "no_data", False))
+            day += dt.timedelta(days=1)
+            continue
+        if n_dup > 0:
+            drop_duplicate_keys(spark, t, [day])
+        build_conversion_partitions(spark, t, [day])
+        if resolve:
+            version = f"{t.root}/customer_match.as_of_{day.isoformat()}_{uuid.uuid4().hex}.parquet"
+            apply_identities(spark, t, day, version)
+            t = Tables(spark, t.root, {**t.paths, "customer_match": version})
+        failing = coverage.failing_files(t.raw_conversion, t.customer_match, exclude_ids).count()
+        before, rounds, inserted = failing, 0, 0
+        while failing > 0 and rounds < max_repair_rounds:
+            inserted += repair_coverage(spark, t, exclude_ids, mode="exact").count()
+            rounds += 1
+            failing = coverage.failing_files(t.raw_conversion, t.customer_match, exclude_ids).count()
+        clean = failing == 0
+        if clean:
+            commit_partitions(spark, t, [day])
+        status = quality.STATUS_OK if clean else quality.STATUS_UNCOVERED
+        out.append((day, n_rows, n_dup, before, rounds, inserted, failing, status, clean))
+        if not clean and stop_on_failure:
+            break
+        day += dt.timedelta(days=1)
+    return spark.createDataFrame(out, DAY_REPORT_SCHEMA)
