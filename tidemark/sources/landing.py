@@ -53,6 +53,11 @@ def classify_landing_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     ``files`` holds (source_file_name, partition_date). Columns out: source_file_name,
     line_no, partition_date, line, kind, reason, then the seven typed fields.
+
+    The cleaned fields are produced by a one-row generator (``inline`` of a one-element
+    array). A later filter on the line kind cannot be pushed below a generator, so each
+    field's cleaning expression runs once per line instead of being inlined again into
+    every predicate that reads it.
     """
     joined = lines.join(files, "source_file_name", "inner")
     parts = F.split(F.col("line"), ",", -1)
@@ -62,33 +67,40 @@ def classify_landing_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         "line_no",
         "partition_date",
         "line",
-        (F.size(parts) == len(LANDING_FIELDS)).alias("_seven"),
-        (strip_white(F.col("line")) == "").alias("_blank"),
-        *cleaned,
+        F.inline(
+            F.array(
+                F.struct(
+                    (F.size(parts) == len(LANDING_FIELDS)).alias("_seven"),
+                    (strip_white(F.col("line")) == "").alias("_blank"),
+                    *cleaned,
+                )
+            )
+        ),
     )
     typed = {name: parse_timestamp(F.col(name)) for name in TIMESTAMP_FIELDS}
     bad_ts = F.lit(False)
     for name in TIMESTAMP_FIELDS:
         bad_ts = bad_ts | (F.col(name).isNotNull() & typed[name].isNull())
-    kind = (
-        F.when(F.col("line_no") == 1, F.lit(HEADER))
-        .when(F.col("_blank"), F.lit(BLANK))
-        .when(~F.col("_seven") | bad_ts, F.lit(REJECTED))
-        .otherwise(F.lit(DATA))
-    )
     reason = (
         F.when(F.col("line_no") == 1, F.lit(None))
         .when(F.col("_blank"), F.lit(None))
         .when(~F.col("_seven"), F.lit(FIELD_COUNT))
         .when(bad_ts, F.lit(BAD_TIMESTAMP))
     ).cast("string")
-    return staged.select(
+    kind = (
+        F.when(F.col("line_no") == 1, F.lit(HEADER))
+        .when(F.col("_blank"), F.lit(BLANK))
+        .when(F.col("reason").isNotNull(), F.lit(REJECTED))
+        .otherwise(F.lit(DATA))
+    )
+    with_reason = staged.select("*", reason.alias("reason"))
+    return with_reason.select(
         "source_file_name",
         "line_no",
         "partition_date",
         "line",
         kind.alias("kind"),
-        reason.alias("reason"),
+        "reason",
         F.col("conversion_id"),
         F.col("customer_id"),
         *[typed[name].alias(name) for name in TIMESTAMP_FIELDS],
