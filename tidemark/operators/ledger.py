@@ -59,11 +59,16 @@ def ledger_audit(ledger: DataFrame) -> DataFrame:
 
 
 def late_files(landing_file: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Landing files announced for days the ledger already records as finished."""
-    return (
-        landing_file.join(committed_days(ledger), "partition_date", "left_semi")
-        .groupBy("source_file_name", "partition_date")
-        .agg(F.min("arrived_at").alias("first_arrived_at"), F.count(F.lit(1)).alias("n_announcements"))
+    """Landing files announced for days the ledger already records as finished. A file's
+    day is that of its earliest announcement."""
+    first = F.min_by(F.col("partition_date"), F.struct("arrived_at", "partition_date"))
+    per_file = landing_file.groupBy("source_file_name").agg(
+        first.alias("partition_date"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.count(F.lit(1)).alias("n_announcements"),
+    )
+    return per_file.join(committed_days(ledger), "partition_date", "left_semi").select(
+        "source_file_name", "partition_date", "first_arrived_at", "n_announcements"
     )
 
 

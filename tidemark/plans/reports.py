@@ -616,10 +616,12 @@ UNION ALL
 SELECT partition_date, 'repeat', COUNT(*) FROM d GROUP BY partition_date HAVING COUNT(*) >= 2
 """
 
-LATE_FILES_SQL = """
-SELECT source_file_name, partition_date, MIN(arrived_at) AS first_arrived_at, COUNT(*) AS n_announcements
-FROM landing_file WHERE partition_date IN (SELECT partition_date FROM partition_ledger WHERE partition_date IS NOT NULL)
-GROUP BY source_file_name, partition_date
+LATE_FILES_SQL = f"""
+SELECT source_file_name, first(partition_date ORDER BY arrived_at, partition_date) AS partition_date,
+       MIN(arrived_at) AS first_arrived_at, COUNT(*) AS n_announcements
+FROM landing_file GROUP BY source_file_name
+HAVING first(partition_date ORDER BY arrived_at, partition_date)
+       IN (SELECT partition_date FROM partition_ledger WHERE partition_date IS NOT NULL)
 """
 
 RESTART_AFTER_STOP_SQL = f"""
@@ -656,8 +658,14 @@ def _ts_bad(i: int) -> str:
     )
 
 
+# A file announced twice counts once, under the day of its earliest announcement.
+ANNOUNCED_FILES_SQL = """
+SELECT source_file_name, first(partition_date ORDER BY arrived_at, partition_date) AS partition_date
+FROM landing_file GROUP BY source_file_name
+"""
+
 LANDING_LINES_SQL = f"""
-WITH f AS (SELECT DISTINCT source_file_name, partition_date FROM landing_file),
+WITH f AS ({ANNOUNCED_FILES_SQL}),
 l AS (SELECT l.source_file_name, l.line_no, l.line, f.partition_date, string_split(l.line, ',') AS p
       FROM landing_line l JOIN f USING (source_file_name))
 SELECT source_file_name, line_no, partition_date,
@@ -686,7 +694,7 @@ WHERE kind = 'rejected' GROUP BY 1, 2
 """
 
 FILE_LINE_COUNTS_SQL = f"""
-WITH f AS (SELECT DISTINCT source_file_name, partition_date FROM landing_file),
+WITH f AS ({ANNOUNCED_FILES_SQL}),
 c AS ({LANDING_LINES_SQL}),
 g AS (SELECT source_file_name, COUNT(*) AS n_lines, COUNT(*) FILTER (WHERE kind = 'blank') AS n_blank,
              COUNT(*) FILTER (WHERE kind = 'rejected') AS n_rejected, COUNT(*) FILTER (WHERE kind = 'data') AS n_data_rows,
@@ -711,7 +719,7 @@ LATE_FILE_REBUILD_DAYS_SQL = f"""
 WITH k AS (SELECT DISTINCT partition_date FROM partition_ledger WHERE partition_date IS NOT NULL),
 c AS ({LANDING_LINES_SQL}),
 late AS (SELECT * FROM c WHERE kind = 'data' AND partition_date IN (SELECT partition_date FROM k)),
-lf AS (SELECT DISTINCT partition_date FROM landing_file WHERE partition_date IN (SELECT partition_date FROM k)),
+lf AS (SELECT DISTINCT partition_date FROM ({ANNOUNCED_FILES_SQL}) a WHERE partition_date IN (SELECT partition_date FROM k)),
 disp AS (SELECT DISTINCT r.partition_date FROM raw_conversion r JOIN late ON r.unique_key = late.unique_key
          AND late.partition_date < r.partition_date
          WHERE r.partition_date IN (SELECT partition_date FROM k))

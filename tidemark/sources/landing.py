@@ -32,14 +32,17 @@ _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def select_landing_files(landing_file: DataFrame, days: Iterable | None = None) -> DataFrame:
-    """Distinct (source_file_name, partition_date) announced for ``days`` (all if None).
+    """One (source_file_name, partition_date) per announced file whose day is in ``days``
+    (all if None).
 
-    A file announced twice counts once.
+    A file announced twice counts once, under the day of its earliest announcement (ties:
+    the earlier day), which is also what a stream of announcements in arrival order sees.
     """
-    files = landing_file
+    first = F.min_by(F.col("partition_date"), F.struct("arrived_at", "partition_date"))
+    files = landing_file.groupBy("source_file_name").agg(first.alias("partition_date"))
     if days is not None:
         files = files.where(F.col("partition_date").isin(list(days)))
-    return files.select("source_file_name", "partition_date").distinct()
+    return files
 
 
 def parse_timestamp(field: Column) -> Column:
@@ -53,13 +56,19 @@ def classify_landing_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     ``files`` holds (source_file_name, partition_date). Columns out: source_file_name,
     line_no, partition_date, line, kind, reason, then the seven typed fields.
+    """
+    return classify_joined_lines(lines.join(files, "source_file_name", "inner"))
+
+
+def classify_joined_lines(joined: DataFrame) -> DataFrame:
+    """Classifies lines already joined to their file's day (source_file_name, line_no,
+    partition_date, line). A row without a line (NULL ``line``) gets kind NULL.
 
     The cleaned fields are produced by a one-row generator (``inline`` of a one-element
     array). A later filter on the line kind cannot be pushed below a generator, so each
     field's cleaning expression runs once per line instead of being inlined again into
     every predicate that reads it.
     """
-    joined = lines.join(files, "source_file_name", "inner")
     parts = F.split(F.col("line"), ",", -1)
     cleaned = [clean_field(F.get(parts, i)).alias(name) for i, name in enumerate(LANDING_FIELDS)]
     staged = joined.select(
@@ -81,18 +90,21 @@ def classify_landing_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     bad_ts = F.lit(False)
     for name in TIMESTAMP_FIELDS:
         bad_ts = bad_ts | (F.col(name).isNotNull() & typed[name].isNull())
+    no_line = F.col("line").isNull()
     reason = (
-        F.when(F.col("line_no") == 1, F.lit(None))
+        F.when(no_line, F.lit(None))
+        .when(F.col("line_no") == 1, F.lit(None))
         .when(F.col("_blank"), F.lit(None))
         .when(~F.col("_seven"), F.lit(FIELD_COUNT))
         .when(bad_ts, F.lit(BAD_TIMESTAMP))
     ).cast("string")
     kind = (
-        F.when(F.col("line_no") == 1, F.lit(HEADER))
+        F.when(no_line, F.lit(None))
+        .when(F.col("line_no") == 1, F.lit(HEADER))
         .when(F.col("_blank"), F.lit(BLANK))
         .when(F.col("reason").isNotNull(), F.lit(REJECTED))
         .otherwise(F.lit(DATA))
-    )
+    ).cast("string")
     with_reason = staged.select("*", reason.alias("reason"))
     return with_reason.select(
         "source_file_name",

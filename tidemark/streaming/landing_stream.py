@@ -1,17 +1,19 @@
 """Streaming ingestion and running checks of landing files.
 
 The announcement stream (``landing_file`` rows) is de-duplicated on the file name with
-Spark's stateful ``dropDuplicates``, so a file announced twice is processed once, also
-across restarts. The lines of each newly announced file come from the ``landing_line``
+per-file checkpointed state, so a file announced twice is processed once, under the day of
+its earliest announcement, also across restarts. The lines of each newly announced file come from the ``landing_line``
 table through a stream-static join and are parsed exactly as the batch loader parses
 them. No watermark is used: backfills deliver old days late by design.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +23,17 @@ from tidemark import schemas
 from tidemark.functions.dates import strict_date
 from tidemark.functions.predicates import DEFAULT_EXCLUDE_IDS, eligible
 from tidemark.operators import coverage
-from tidemark.sources.landing import DATA, REJECTED, classify_landing_lines, landed_rows
+from tidemark.sources.landing import DATA, REJECTED, classify_joined_lines, classify_landing_lines, landed_rows
 from tidemark.streaming.epochs import EpochLog
 
 
+_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+
+# The per-group state functions below run in Python workers; shipping this module by value
+# means workers need only pandas and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def announcements(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of landing-file announcements from Parquet files dropped into ``folder``,
     picked up in arrival (modification time) order."""
@@ -34,9 +43,40 @@ def announcements(spark: SparkSession, folder: str, files_per_batch: int | None
     return reader.parquet(folder)
 
 
+ANNOUNCED_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file_name", T.StringType()),
+        T.StructField("partition_date", T.DateType()),
+    ]
+)
+
+
+def _first_announcement(key, batches: Iterable[pd.DataFrame], state: GroupState):
+    seen = state.exists
+    best = None
+    for pdf in batches:
+        if seen or pdf.empty:
+            continue
+        row = pdf.sort_values(["arrived_at", "partition_date"]).iloc[0]
+        if best is None or (row["arrived_at"], row["partition_date"]) < (best["arrived_at"], best["partition_date"]):
+            best = row
+    if seen or best is None:
+        return
+    state.update((True,))
+    yield pd.DataFrame({"source_file_name": [key[0]], "partition_date": [best["partition_date"]]})
+
+
 def new_files(announced: DataFrame) -> DataFrame:
-    """Each announced file once: (source_file_name, partition_date)."""
-    return announced.select("source_file_name", "partition_date").dropDuplicates(["source_file_name"])
+    """Each announced file once, (source_file_name, partition_date), under the day of its
+    earliest announcement. Files already seen are kept in checkpointed per-file state, so a
+    repeated announcement in a later micro-batch or after a restart is ignored."""
+    return (
+        announced.select("source_file_name", "partition_date", "arrived_at")
+        .groupBy("source_file_name")
+        .applyInPandasWithState(
+            _first_announcement, ANNOUNCED_FILE_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
+    )
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -72,22 +112,20 @@ def stream_daily_counts(
 ) -> DataFrame:
     """Running per-day counts of files, well-formed rows and rejected lines, kept in
     checkpointed aggregation state; each micro-batch's updated days are appended to a
-    change log, and the result is the latest value of every day."""
-    files = new_files(announced)
-    per_file = files.select(
-        "partition_date", F.lit(1).alias("_file"), F.lit(0).alias("_row"), F.lit(0).alias("_reject")
-    )
-    c = classify_landing_lines(lines, files)
-    per_line = c.select(
-        "partition_date",
-        F.lit(0).alias("_file"),
-        (F.col("kind") == DATA).cast("int").alias("_row"),
-        (F.col("kind") == REJECTED).cast("int").alias("_reject"),
+    change log, and the result is the latest value of every day.
+
+    Every file is counted once through a marker row (line number 0) added to its lines,
+    and a file with no lines at all through the empty side of the left join.
+    """
+    markers = lines.select("source_file_name").distinct().select(
+        "source_file_name", F.lit(0).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line")
     )
-    counts = per_file.unionByName(per_line).groupBy("partition_date").agg(
-        F.sum("_file").cast("bigint").alias("n_files"),
-        F.sum("_row").cast("bigint").alias("n_rows"),
-        F.sum("_reject").cast("bigint").alias("n_rejected"),
+    joined = new_files(announced).join(lines.unionByName(markers), "source_file_name", "left")
+    c = classify_joined_lines(joined)
+    counts = c.groupBy("partition_date").agg(
+        F.count_if(F.col("line_no").isNull() | (F.col("line_no") == 0)).alias("n_files"),
+        F.count_if(F.col("kind") == DATA).alias("n_rows"),
+        F.count_if(F.col("kind") == REJECTED).alias("n_rejected"),
     )
     log = EpochLog(spark, output)
     _run(counts.writeStream.outputMode("update").foreachBatch(log.append), checkpoint)
@@ -144,9 +182,6 @@ FIRST_KEY_SCHEMA = T.StructType(
         T.StructField("partition_date", T.DateType()),
     ]
 )
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
 def _first_of_key(key, batches: Iterable[pd.DataFrame], state: GroupState):
     if state.exists:
         for _ in batches:
