@@ -770,3 +770,11 @@ EXACT_SQL = {
     "landing_keys_already_loaded": LANDING_KEYS_ALREADY_LOADED_SQL,
     "late_file_rebuild_days": LATE_FILE_REBUILD_DAYS_SQL,
 }
+
+
+def learned_identity_linkage(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Scored pairs of customer accounts that are likely the same person (see
+    :mod:`tidemark.operators.linkage`)."""
+    from tidemark.operators.linkage import learned_identity_linkage as link
+
+    return link(Tables(spark, tables_dir).customer_identifier, threshold)
