@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalised_identifier
+from tidemark.session import checkpoint_dir
 
 # Rounds of large-star + small-star before giving up.
 MAX_ROUNDS = 60
@@ -109,6 +110,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
     ``edges`` holds (src, dst) string pairs with src > dst. Needs a checkpoint directory.
     """
+    checkpoint_dir(edges.sparkSession)
     current = edges.select("src", "dst").checkpoint()
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()

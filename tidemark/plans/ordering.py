@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_dir
+
 
 def with_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
     """Adds ``name`` = 1, 2, ... following ``order``, which must be a total order.
@@ -19,6 +21,7 @@ def with_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_no
     offsets table has one row per range, a size bounded by the partition count, so
     broadcasting it is safe. Needs a checkpoint directory.
     """
+    checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     numbered = ranged.withColumn("_local", local)
