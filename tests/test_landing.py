@@ -77,3 +77,26 @@ def test_every_line_has_one_kind(spark):
     kinds = {(r.source_file_name, r.line_no): r.kind for r in c.collect()}
     assert len(kinds) == len(LINES)
     assert kinds[("f1", 1)] == "header" and kinds[("f1", 4)] == "blank" and kinds[("f1", 5)] == "blank"
+
+
+def test_read_extract_files_as_numbered_lines(spark, scratch_dir):
+    import os
+
+    # Made-up extract files: CRLF endings, a trailing newline, an empty file.
+    a = os.path.join(scratch_dir, "conv_a.csv")
+    with open(a, "w", newline="") as fh:
+        fh.write(HEADER + "\r\n" + "O1,C1,2024-05-28 06:18:51,,,,k1\r\n\r\nO2,C2,,,,,k2\r\n")
+    b = os.path.join(scratch_dir, "conv_b.csv")
+    with open(b, "w") as fh:
+        fh.write(HEADER + "\nO3,C3,,,,,k3")
+    from tidemark.sources.landing import read_landing_text
+
+    got = sorted((os.path.basename(r.source_file_name), r.line_no, r.line) for r in read_landing_text(spark, [a, b]).collect())
+    assert got == [
+        ("conv_a.csv", 1, HEADER),
+        ("conv_a.csv", 2, "O1,C1,2024-05-28 06:18:51,,,,k1"),
+        ("conv_a.csv", 3, ""),
+        ("conv_a.csv", 4, "O2,C2,,,,,k2"),
+        ("conv_b.csv", 1, HEADER),
+        ("conv_b.csv", 2, "O3,C3,,,,,k3"),
+    ]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_field, strip_white
@@ -146,3 +146,19 @@ def parse_landing_lines(
     """Loads the landing files of ``days``: returns (typed rows, rejected lines)."""
     classified = classify_landing_lines(lines, select_landing_files(landing_file, days))
     return landed_rows(classified), rejected_lines(classified)
+
+
+def read_landing_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Reads extract files as landing lines: (source_file_name, line_no, line), numbered
+    from 1 within each file, as the parser expects.
+
+    Each file is read whole (``wholetext``) so its lines are numbered exactly, then split
+    on LF or CRLF; extract files are daily deliveries of bounded size, and files are spread
+    over tasks. ``source_file_name`` is the full path of the file.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("source_file_name"), F.col("value")
+    )
+    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
+    lines = files.select("source_file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"))
+    return lines.select("source_file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
