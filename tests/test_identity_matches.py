@@ -6,7 +6,7 @@ import random
 
 from tidemark import schemas
 from tidemark.operators import identity, matches
-from tidemark.plans.ordering import with_row_numbers
+from tidemark.operators.ordering import with_row_numbers
 from pyspark.sql import functions as F
 
 D = dt.date
@@ -147,3 +147,26 @@ def test_row_numbers_are_consecutive_in_order(spark):
     numbered = with_row_numbers(df, [F.col("v").asc()], "row_no")
     got = sorted((r.row_no, r.v) for r in numbered.collect())
     assert got == [(i + 1, i) for i in range(5000)]
+
+
+def test_previous_row_across_ranges(spark):
+    from tidemark.operators.ordering import with_previous
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(4000):
+        g = "HOT" if i % 3 else f"g{rnd.randrange(50)}"  # one group holds two thirds of the rows
+        rows.append((g, rnd.randrange(100000), i, rnd.choice(["a", "b", None])))
+    df = spark.createDataFrame(rows, "grp string, t long, id long, v string")
+    got = {r.id: (r._has_previous, r.previous_v) for r in with_previous(df, ["grp"], ["t", "id"], ["v"]).collect()}
+    want = {}
+    by_group = {}
+    for g, t, i, v in rows:
+        by_group.setdefault(g, []).append((t, i, v))
+    for members in by_group.values():
+        members.sort()
+        prev = None
+        for t, i, v in members:
+            want[i] = (prev is not None, prev[2] if prev else None)
+            prev = (t, i, v)
+    assert got == want

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import OPEN_END, covers, interval_end
+from tidemark.operators.ordering import with_previous
 
 # Width, in days, of the buckets used to find overlapping intervals without comparing every
 # pair of rows of a customer.
@@ -52,26 +53,20 @@ def identity_changes(match: DataFrame) -> DataFrame:
     """Rows whose resolved id differs from that of the customer's previous row, ordered by
     start, inclusive end (open = 3000-01-01) and key. Rows with a NULL start are ignored.
 
-    The window is partitioned by customer; a customer's match rows number at most a few per
-    day of history, so one window partition stays small.
+    The previous row comes from :func:`with_previous`, which spreads a customer with very
+    many rows over several tasks instead of one window partition.
     """
-    rows = match.where(F.col("effective_start_date").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy(
-        "effective_start_date", interval_end().asc(), "unique_customer_key"
+    rows = match.where(F.col("effective_start_date").isNotNull()).select(
+        "unique_customer_key", "customer_id", "og_customer_id", "effective_start_date",
+        interval_end().alias("_end"),
     )
-    prev = F.lag("og_customer_id").over(w)
-    first = F.row_number().over(w) == 1
-    return (
-        rows.select(
-            "unique_customer_key",
-            "customer_id",
-            "effective_start_date",
-            prev.alias("previous_og_customer_id"),
-            "og_customer_id",
-            first.alias("_first"),
-        )
-        .where(~F.col("_first") & ~F.col("previous_og_customer_id").eqNullSafe(F.col("og_customer_id")))
-        .drop("_first")
+    with_prev = with_previous(
+        rows, ["customer_id"], ["effective_start_date", "_end", "unique_customer_key"], ["og_customer_id"]
+    )
+    return with_prev.where(
+        F.col("_has_previous") & ~F.col("previous_og_customer_id").eqNullSafe(F.col("og_customer_id"))
+    ).select(
+        "unique_customer_key", "customer_id", "effective_start_date", "previous_og_customer_id", "og_customer_id"
     )
 
 

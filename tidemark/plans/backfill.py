@@ -28,7 +28,7 @@ from tidemark.functions.predicates import eligible
 from tidemark.operators import coverage, dedupe, identity, ledger, quality
 from tidemark.operators import repair as repair_ops
 from tidemark.plans import defaults
-from tidemark.plans.ordering import with_row_numbers
+from tidemark.operators.ordering import with_row_numbers
 from tidemark.sources.landing import classify_landing_lines, landed_rows, rejected_lines, select_landing_files
 from tidemark.sources.sinks import append_rows, replace_partitions, write_new
 from tidemark.sources.tables import Tables, scan_table

@@ -20,7 +20,7 @@ from tidemark.operators.repair import converge_repair, repair_coverage as _repai
 from tidemark.plans import defaults
 from tidemark.sources.landing import classify_landing_lines, landed_rows, select_landing_files
 from tidemark.sources.tables import Tables
-from tidemark.plans.ordering import with_row_numbers
+from tidemark.operators.ordering import with_row_numbers
 
 
 def scan_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
