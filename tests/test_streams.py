@@ -77,3 +77,15 @@ def test_daily_counts_and_coverage_check_equal_batch(spark, scratch_dir):
         assert r.n_strict_gaps == n_gaps.get(r.source_file_name, 0)
         assert r.passed == (r.n_strict_gaps == 0)
     assert checked.count() == files.count()
+
+
+def test_replayed_batch_writes_nothing(spark, scratch_dir):
+    from tidemark.streaming.epochs import EpochLog
+
+    log = EpochLog(spark, os.path.join(scratch_dir, "log"))
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    log.append(batch, 0)
+    log.append(batch, 0)  # a replay of batch 0 after a restart
+    log.append(spark.createDataFrame([(1, "c")], "k int, v string"), 1)
+    assert log.all_rows().count() == 3
+    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [(1, "c"), (2, "b")]

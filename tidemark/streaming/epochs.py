@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +28,12 @@ class EpochLog:
         self.transform = transform
 
     def _committed(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-        return marker.getFileSystem(conf).exists(marker)
+        # Resolving a path fails at once when it does not exist; no job runs.
+        try:
+            self.spark.read.text(f"{path}/_SUCCESS")
+        except AnalysisException:
+            return False
+        return True
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         path = f"{self.folder}/epoch={batch_id}"
