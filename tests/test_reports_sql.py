@@ -1,4 +1,4 @@
-"""Every read-only report equals its reference SQL, run on DuckDB over the same tables."""
+"""Every read-only report equals its plain-SQL statement, run on DuckDB over the same tables."""
 
 import pytest
 

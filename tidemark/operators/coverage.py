@@ -187,8 +187,8 @@ def restrict_to_files(gaps: DataFrame, files: DataFrame) -> DataFrame:
 
 def conversion_total(conv: DataFrame) -> DataFrame:
     """Exact count of distinct text conversion_id || customer_id || strict date
-    (yyyy-MM-dd), over rows with a non-blank customer. Parts are joined with no separator
-    and a NULL part drops the row, as the repair script's unused total defines it."""
+    (yyyy-MM-dd), over rows with a non-blank customer. Parts are joined with no separator,
+    so ('1', '23') and ('12', '3') on one day count once, and a NULL part drops the row."""
     text = F.concat(
         F.col("conversion_id"), F.col("customer_id"), F.date_format(strict_date(), "yyyy-MM-dd")
     )

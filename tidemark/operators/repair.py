@@ -2,10 +2,10 @@
 
 Two modes:
 
-- ``exact`` reproduces the repair script as written, quirks included: one self-match per
-  distinct (file, customer, conversion, fallback date) gap of a listed file, a random UUID
-  key, and NULL bounds for undated rows. Rerunning it keeps inserting rows for undated
-  conversions and for several conversions of one customer on one day.
+- ``exact`` inserts one self-match per distinct (file, customer, conversion, fallback date)
+  gap of a file that fails the coverage test, with a random UUID key, and NULL bounds for
+  undated rows. Rerunning it keeps inserting rows for undated conversions and for several
+  conversions of one customer on one day; it is kept for parity with earlier repairs.
 - ``converge`` inserts one self-match per distinct (customer, dated fallback day) with a
   deterministic SHA-256 key, so a rerun (also after a crash) inserts nothing.
 """

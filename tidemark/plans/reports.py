@@ -322,7 +322,7 @@ def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the tables. Each constant states in
+# Plain SQL (DuckDB dialect) over views named after the tables. Each constant states in
 # plain SQL what the report of the same name returns, with default parameters.
 # ---------------------------------------------------------------------------------------
 
