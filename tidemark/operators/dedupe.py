@@ -54,20 +54,36 @@ def first_rows(raw: DataFrame, key: str = "unique_key") -> DataFrame:
     )
 
 
+def first_seqs(raw: DataFrame, key: str = "unique_key") -> DataFrame:
+    """(key, partition_date, ingest_seq) of the first row of every non-NULL key: a narrow
+    aggregation, combined map-side, however many copies a key has."""
+    first = F.min(F.struct("partition_date", "ingest_seq")).alias("_first")
+    return raw.where(F.col(key).isNotNull()).groupBy(key).agg(first).select(
+        key, F.col("_first.partition_date").alias("partition_date"), F.col("_first.ingest_seq").alias("ingest_seq")
+    )
+
+
 def kept_rows(raw: DataFrame, dates: Iterable | None = None, key: str = "unique_key") -> DataFrame:
     """Rows that de-duplication keeps, restricted to ``dates`` (all days if None).
 
     Ranking always spans the whole table, so a copy on a later day is dropped even when the
-    earlier day is outside ``dates``. A row with a NULL key forms its own window partition
-    (keyed by its ingest_seq), so NULL keys are all kept, spread over all tasks, and the
-    table is scanned once.
+    earlier day is outside ``dates``.
+
+    For chosen days only the first row of each key is needed from the rest of the table: a
+    narrow aggregation gives it, the firsts that fall on the chosen days are kept, and the
+    days' rows are matched to them on the unique ingest_seq (no wide shuffle, no hot key).
+    For the whole table one window ranks every key instead; a row with a NULL key forms its
+    own window partition, so NULL keys are all kept and spread over all tasks.
     """
+    if dates is not None:
+        days = list(dates)
+        on_days = raw.where(F.col("partition_date").isin(days))
+        firsts = first_seqs(raw, key).where(F.col("partition_date").isin(days)).select("ingest_seq")
+        keyed = on_days.where(F.col(key).isNotNull()).join(firsts, "ingest_seq", "left_semi")
+        return keyed.unionByName(on_days.where(F.col(key).isNull()))
     own = F.when(F.col(key).isNull(), F.col("ingest_seq"))
     w = Window.partitionBy(F.col(key), own).orderBy("partition_date", "ingest_seq")
-    out = raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    if dates is not None:
-        out = out.where(F.col("partition_date").isin(list(dates)))
-    return out
+    return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def surplus_rows(raw: DataFrame, key: str = "unique_key") -> DataFrame:
@@ -92,10 +108,13 @@ def drop_duplicate_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """(kept rows of ``dates``, dropped surplus rows of ``dates``), all raw columns."""
     kept = kept_rows(raw, dates, key)
-    surplus_ids = surplus_rows(raw, key).select("ingest_seq")
-    dropped = raw.join(surplus_ids, "ingest_seq", "left_semi")
+    keyed = raw.where(F.col(key).isNotNull())
+    firsts = first_seqs(raw, key)
     if dates is not None:
-        dropped = dropped.where(F.col("partition_date").isin(list(dates)))
+        days = list(dates)
+        keyed = keyed.where(F.col("partition_date").isin(days))
+        firsts = firsts.where(F.col("partition_date").isin(days))
+    dropped = keyed.join(firsts.select("ingest_seq"), "ingest_seq", "left_anti")
     return kept, dropped
 
 
