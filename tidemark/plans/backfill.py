@@ -55,11 +55,12 @@ def _all_days(df: DataFrame) -> list[dt.date]:
     return sorted(r[PARTITION] for r in df.select(PARTITION).distinct().collect() if r[PARTITION] is not None)
 
 
-def _for_partitioned_write(df: DataFrame, *order: str) -> DataFrame:
-    """Range-partitions rows on the partition day (then ``order``) before a partitioned
-    write: each task then writes few day directories, and a very large day is split over
-    several tasks instead of landing in one."""
-    return df.repartitionByRange(F.col(PARTITION), *[F.col(c) for c in order])
+def _for_partitioned_write(df: DataFrame) -> DataFrame:
+    """Groups rows by partition day before a partitioned write, so each task writes few day
+    directories. The rebalance hint lets adaptive execution split a very large day over
+    several tasks and merge small ones, without the sampling pass a range partitioning
+    needs."""
+    return df.hint("rebalance", PARTITION)
 
 
 # --------------------------------------------------------------------------- clone
@@ -89,11 +90,13 @@ def clone_dataset(
                 raise
             continue
         if name == "raw_conversion":
+            # No shuffle: the source files already hold one day each, so each task writes
+            # the day it reads.
             if start is not None:
                 df = df.where(F.col(PARTITION) >= F.lit(start))
             if end is not None:
                 df = df.where(F.col(PARTITION) <= F.lit(end))
-            write_new(_for_partitioned_write(df, "ingest_seq"), dst.path(name), partition_by=PARTITION)
+            write_new(df, dst.path(name), partition_by=PARTITION)
         else:
             write_new(df, dst.path(name))
     return dst.raw_conversion
@@ -134,7 +137,7 @@ def ingest_files(spark: SparkSession, tables_dir: str | Tables, files: DataFrame
 
     new_rows = rows.join(loaded_files, "source_file_name", "left_anti")
     typed = rank_after(raw, new_rows, t.landing_file)
-    append_rows(_for_partitioned_write(typed, "ingest_seq"), t.path("raw_conversion"), PARTITION)
+    append_rows(_for_partitioned_write(typed), t.path("raw_conversion"), PARTITION)
     return rows
 
 
@@ -200,7 +203,7 @@ def drop_duplicate_keys(spark: SparkSession, tables_dir: str | Tables, dates: It
             }
             nonempty = [d for d in rewrite if totals.get(d, 0) > per_day[d]]
             kept = raw.where(F.col(PARTITION).isin(rewrite)).join(dropped.select("ingest_seq"), "ingest_seq", "left_anti")
-            replace_partitions(spark, _for_partitioned_write(kept, "ingest_seq"), t.path("raw_conversion"), rewrite, nonempty)
+            replace_partitions(spark, _for_partitioned_write(kept), t.path("raw_conversion"), rewrite, nonempty)
     return as_tables(spark, tables_dir).raw_conversion.where(F.col(PARTITION).isin(days))
 
 
