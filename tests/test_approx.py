@@ -11,7 +11,9 @@ from tidemark.sources.tables import Tables
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def raw(request, spark):
-    return Tables(spark, data_dir(request.param)).raw_conversion.cache()
+    df = Tables(spark, data_dir(request.param)).raw_conversion.cache()
+    yield df
+    df.unpersist()
 
 
 def test_distinct_customers_within_5_percent(raw):
