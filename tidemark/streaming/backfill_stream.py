@@ -50,6 +50,7 @@ def backfill_stream(
     announced: DataFrame,
     checkpoint: str,
     exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Runs the incremental backfill over the announcements available now and returns the
     de-duplicated rows (raw columns without ingest_seq) of every day that received a file."""
@@ -59,7 +60,7 @@ def backfill_stream(
         backfill_batch(spark, tables_dir, batch, exclude_ids)
         processed.append(batch.select("source_file_name", "partition_date"), batch_id)
 
-    _run(new_files(announced).writeStream.foreachBatch(run_batch), f"{checkpoint}/stream")
+    _run(new_files(announced).writeStream.foreachBatch(run_batch), f"{checkpoint}/stream", spark, state_partitions)
     days = backfill._all_days(processed.all_rows())
     raw = Tables(spark, tables_dir).raw_conversion
     return dedupe.kept_rows(raw, days).select(*RAW_COLUMNS_WITHOUT_SEQ)

@@ -79,8 +79,19 @@ def new_files(announced: DataFrame) -> DataFrame:
     )
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Runs a query over everything available now. ``state_partitions`` sets how many
+    partitions its shuffles and state stores use; a query copies the session settings when
+    it starts and keeps the count in its checkpoint, so the session is restored right after."""
+    previous = None
+    if spark is not None and state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -92,13 +103,17 @@ def stream_ingest(
     lines: DataFrame,
     output: str,
     checkpoint: str,
+    state_partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Parses the lines of every newly announced file into ``output`` (Parquet file sink,
     exactly-once through its commit log), partitioned by line kind. Runs until the
     announcements available now are processed. Returns (loaded rows, quarantined lines)."""
     classified = classify_landing_lines(lines, new_files(announced))
     kept = classified.where(F.col("kind").isin(DATA, REJECTED))
-    _run(kept.writeStream.format("parquet").option("path", output).partitionBy("kind").outputMode("append"), checkpoint)
+    _run(
+        kept.writeStream.format("parquet").option("path", output).partitionBy("kind").outputMode("append"),
+        checkpoint, spark, state_partitions,
+    )
     done = spark.read.parquet(output)
     rows = landed_rows(done)
     rejects = done.where(F.col("kind") == REJECTED).select(
@@ -108,7 +123,12 @@ def stream_ingest(
 
 
 def stream_daily_counts(
-    spark: SparkSession, announced: DataFrame, lines: DataFrame, output: str, checkpoint: str
+    spark: SparkSession,
+    announced: DataFrame,
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running per-day counts of files, well-formed rows and rejected lines, kept in
     checkpointed aggregation state; each micro-batch's updated days are appended to a
@@ -128,7 +148,7 @@ def stream_daily_counts(
         F.count_if(F.col("kind") == REJECTED).alias("n_rejected"),
     )
     log = EpochLog(spark, output)
-    _run(counts.writeStream.outputMode("update").foreachBatch(log.append), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(log.append), checkpoint, spark, state_partitions)
     return log.latest(["partition_date"])
 
 
@@ -140,6 +160,7 @@ def stream_coverage_check(
     output: str,
     checkpoint: str,
     exclude_ids: Iterable[str] = DEFAULT_EXCLUDE_IDS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Per newly announced file: eligible rows and strict-date coverage gaps against the
     static match table; ``passed`` when there are none. Each micro-batch is checked with
@@ -169,7 +190,7 @@ def stream_coverage_check(
         return out.withColumn("passed", F.col("n_strict_gaps") == 0)
 
     log = EpochLog(spark, output, transform=check)
-    _run(new_files(announced).writeStream.foreachBatch(log.append), checkpoint)
+    _run(new_files(announced).writeStream.foreachBatch(log.append), checkpoint, spark, state_partitions)
     return log.all_rows()
 
 
@@ -213,10 +234,13 @@ def first_keys(raw_stream: DataFrame) -> DataFrame:
 
 
 def stream_first_keys(
-    spark: SparkSession, raw_stream: DataFrame, output: str, checkpoint: str
+    spark: SparkSession, raw_stream: DataFrame, output: str, checkpoint: str, state_partitions: int | None = None
 ) -> DataFrame:
     """Runs :func:`first_keys` into a Parquet file sink and returns what it holds."""
-    _run(first_keys(raw_stream).writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    _run(
+        first_keys(raw_stream).writeStream.format("parquet").option("path", output).outputMode("append"),
+        checkpoint, spark, state_partitions,
+    )
     return spark.read.schema(FIRST_KEY_SCHEMA).parquet(output)
 
 
