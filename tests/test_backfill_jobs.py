@@ -5,7 +5,6 @@ range run, a streaming run and a restarted streaming run agree."""
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir

@@ -29,7 +29,7 @@ def approx_distinct_customers_per_day(raw: DataFrame) -> DataFrame:
 def approx_conversion_total(raw: DataFrame) -> DataFrame:
     """Estimated distinct count of the text the exact conversion total counts."""
     return raw.select(
-        F.approx_count_distinct(conversion_total_text(raw), DISTINCT_RSD).cast("double").alias("est_total_count")
+        F.approx_count_distinct(conversion_total_text(), DISTINCT_RSD).cast("double").alias("est_total_count")
     )
 
 

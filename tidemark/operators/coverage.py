@@ -189,13 +189,10 @@ def conversion_total(conv: DataFrame) -> DataFrame:
     """Exact count of distinct text conversion_id || customer_id || strict date
     (yyyy-MM-dd), over rows with a non-blank customer. Parts are joined with no separator,
     so ('1', '23') and ('12', '3') on one day count once, and a NULL part drops the row."""
-    text = F.concat(
-        F.col("conversion_id"), F.col("customer_id"), F.date_format(strict_date(), "yyyy-MM-dd")
-    )
-    return conv.where(non_blank_customer()).select(F.count_distinct(text).alias("total_count"))
+    return conv.where(non_blank_customer()).select(F.count_distinct(conversion_total_text()).alias("total_count"))
 
 
-def conversion_total_text(conv: DataFrame) -> Column:
+def conversion_total_text() -> Column:
     """The text counted by :func:`conversion_total` (NULL when not counted)."""
     return F.when(
         non_blank_customer(),
