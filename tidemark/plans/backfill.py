@@ -121,10 +121,18 @@ def ingest_files(spark: SparkSession, tables_dir: str | Tables, files: DataFrame
     :func:`ingest_landing_files`. Files already present in raw_conversion are skipped, so a
     rerun after a crash loads nothing twice."""
     t = as_tables(spark, tables_dir)
+    files = files.select("source_file_name", "partition_date").checkpoint()
     classified = classify_landing_lines(t.landing_line, files)
     rows = landed_rows(classified)
     raw = t.raw_conversion
-    loaded_files = raw.select("source_file_name").where(F.col("source_file_name").isNotNull()).distinct()
+    # A file's rows land only in its own day's partition, so only those partitions are read.
+    file_days = _all_days(files)
+    loaded_files = (
+        raw.where(F.col(PARTITION).isin(file_days))
+        .select("source_file_name")
+        .where(F.col("source_file_name").isNotNull())
+        .distinct()
+    )
 
     rejects = rejected_lines(classified).join(loaded_files, "source_file_name", "left_anti")
     rejects_path = t.path(REJECTS)
@@ -162,8 +170,12 @@ def displaced_days(raw: DataFrame, new_rows: DataFrame) -> list[dt.date]:
         .groupBy("unique_key")
         .agg(F.min(PARTITION).alias("_new_day"))
     )
+    earliest = first_new.agg(F.min("_new_day")).first()[0]
+    if earliest is None:
+        return []
+    # Only rows on later days can be displaced: earlier partitions are pruned.
     hit = (
-        raw.where(F.col("unique_key").isNotNull())
+        raw.where((F.col(PARTITION) > F.lit(earliest)) & F.col("unique_key").isNotNull())
         .select("unique_key", PARTITION)
         .join(first_new, "unique_key", "inner")
         .where(F.col(PARTITION) > F.col("_new_day"))
