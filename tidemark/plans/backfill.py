@@ -121,7 +121,7 @@ def ingest_files(spark: SparkSession, tables_dir: str | Tables, files: DataFrame
     :func:`ingest_landing_files`. Files already present in raw_conversion are skipped, so a
     rerun after a crash loads nothing twice."""
     t = as_tables(spark, tables_dir)
-    files = files.select("source_file_name", "partition_date").checkpoint()
+    files = files.select("source_file_name", "partition_date")
     classified = classify_landing_lines(t.landing_line, files)
     rows = landed_rows(classified)
     raw = t.raw_conversion
