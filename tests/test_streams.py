@@ -89,3 +89,11 @@ def test_replayed_batch_writes_nothing(spark, scratch_dir):
     log.append(spark.createDataFrame([(1, "c")], "k int, v string"), 1)
     assert log.all_rows().count() == 3
     assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [(1, "c"), (2, "b")]
+
+
+def test_empty_log_has_its_shape(spark, scratch_dir):
+    from tidemark.streaming.epochs import EpochLog
+
+    log = EpochLog(spark, os.path.join(scratch_dir, "never"), schema=ls.DAILY_COUNT_SCHEMA)
+    assert log.all_rows().count() == 0
+    assert log.latest(["partition_date"]).columns == ["partition_date", "n_files", "n_rows", "n_rejected"]

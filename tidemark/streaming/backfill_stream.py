@@ -20,7 +20,7 @@ from tidemark.plans import backfill, defaults
 from tidemark.sources.landing import classify_landing_lines, landed_rows
 from tidemark.sources.tables import Tables
 from tidemark.streaming.epochs import EpochLog
-from tidemark.streaming.landing_stream import _run, new_files
+from tidemark.streaming.landing_stream import ANNOUNCED_FILE_SCHEMA, _run, new_files
 
 RAW_COLUMNS_WITHOUT_SEQ = [c for c in backfill.RAW_COLUMNS if c != "ingest_seq"]
 
@@ -54,7 +54,7 @@ def backfill_stream(
 ) -> DataFrame:
     """Runs the incremental backfill over the announcements available now and returns the
     de-duplicated rows (raw columns without ingest_seq) of every day that received a file."""
-    processed = EpochLog(spark, f"{checkpoint}/processed_files")
+    processed = EpochLog(spark, f"{checkpoint}/processed_files", schema=ANNOUNCED_FILE_SCHEMA)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         backfill_batch(spark, tables_dir, batch, exclude_ids)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 class EpochLog:
@@ -22,10 +23,12 @@ class EpochLog:
         spark: SparkSession,
         folder: str,
         transform: Callable[[DataFrame], DataFrame] | None = None,
+        schema: StructType | None = None,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.transform = transform
+        self.schema = schema
 
     def _committed(self, path: str) -> bool:
         # Resolving a path fails at once when it does not exist; no job runs.
@@ -43,12 +46,21 @@ class EpochLog:
         # An uncommitted folder can only hold a partial write of this same batch.
         out.write.mode("overwrite").parquet(path)
 
+    def _logged(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.folder)
+        except AnalysisException:
+            if self.schema is None:
+                raise
+            # No batch has run yet (nothing announced): an empty log of the known shape.
+            return self.spark.createDataFrame([], StructType([*self.schema.fields, StructField("epoch", LongType())]))
+
     def all_rows(self) -> DataFrame:
         """Every logged row (without the batch id)."""
-        return self.spark.read.parquet(self.folder).drop("epoch")
+        return self._logged().drop("epoch")
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Per ``keys``, the row logged by the latest batch."""
-        logged = self.spark.read.parquet(self.folder)
+        logged = self._logged()
         w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
         return logged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "epoch")

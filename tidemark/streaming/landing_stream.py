@@ -122,6 +122,26 @@ def stream_ingest(
     return rows, rejects
 
 
+DAILY_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("partition_date", T.DateType()),
+        T.StructField("n_files", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("n_rejected", T.LongType()),
+    ]
+)
+
+COVERAGE_CHECK_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file_name", T.StringType()),
+        T.StructField("partition_date", T.DateType()),
+        T.StructField("n_eligible", T.LongType()),
+        T.StructField("n_strict_gaps", T.LongType()),
+        T.StructField("passed", T.BooleanType()),
+    ]
+)
+
+
 def stream_daily_counts(
     spark: SparkSession,
     announced: DataFrame,
@@ -147,7 +167,7 @@ def stream_daily_counts(
         F.count_if(F.col("kind") == DATA).alias("n_rows"),
         F.count_if(F.col("kind") == REJECTED).alias("n_rejected"),
     )
-    log = EpochLog(spark, output)
+    log = EpochLog(spark, output, schema=DAILY_COUNT_SCHEMA)
     _run(counts.writeStream.outputMode("update").foreachBatch(log.append), checkpoint, spark, state_partitions)
     return log.latest(["partition_date"])
 
@@ -189,7 +209,7 @@ def stream_coverage_check(
         )
         return out.withColumn("passed", F.col("n_strict_gaps") == 0)
 
-    log = EpochLog(spark, output, transform=check)
+    log = EpochLog(spark, output, transform=check, schema=COVERAGE_CHECK_SCHEMA)
     _run(new_files(announced).writeStream.foreachBatch(log.append), checkpoint, spark, state_partitions)
     return log.all_rows()
 
