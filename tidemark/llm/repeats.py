@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.llm.bwt import Collection, join_strings, merge, transform
 from tidemark.llm.bytewords import blocks
@@ -121,37 +122,50 @@ def _merge_group(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[which], "span": ((start[which] + first) << 32) + start[which] + last + WINDOW})
 
 
+def merged(span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of the ranges that packed spans cover together, in order."""
+    span = np.sort(span)
+    lo, hi = span >> 32, np.maximum.accumulate(span & 0xFFFFFFFF)
+    opens = np.append(True, lo[1:] > hi[:-1])
+    return lo[opens], hi[np.append(opens[1:], True)]
+
+
+def without_spans(text: str, span: np.ndarray) -> bytes:
+    lo, hi = merged(span)
+    raw = text.encode()
+    return b"".join(raw[a:b] for a, b in zip([0, *hi.tolist()], [*lo.tolist(), len(raw)]))
+
+
+@F.pandas_udf(StringType())
+def cut_text(text: pd.Series, span: pd.Series) -> pd.Series:
+    """Texts without their spans; a character that a span cuts through goes as a whole."""
+    return pd.Series(
+        [t if s is None or t is None else without_spans(t, np.asarray(s, np.int64)).decode("utf-8", "ignore") for t, s in zip(text, span)],
+        dtype=object,
+    )
+
+
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pair = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
         kept, spans = [], []
         for text, found in zip(batch.column(1), batch.column(2)):
-            raw = (text.as_py() or "").encode()
-            if not found.is_valid:
-                kept.append(raw)
-                spans.append([])
-                continue
-            span = np.sort(found.values.to_numpy(zero_copy_only=False))
-            lo, hi = span >> 32, np.maximum.accumulate(span & 0xFFFFFFFF)
-            opens = np.append(True, lo[1:] > hi[:-1])
-            lo, hi = lo[opens].tolist(), hi[np.append(opens[1:], True)].tolist()
-            kept.append(b"".join(raw[a:b] for a, b in zip([0, *hi], [*lo, len(raw)])))
-            spans.append([{"start": a, "end": b} for a, b in zip(lo, hi)])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-            ["doc_id", "kept", "spans"],
-        )
+            text = text.as_py() or ""
+            span = found.values.to_numpy(zero_copy_only=False) if found.is_valid else np.zeros(0, np.int64)
+            kept.append(without_spans(text, span) if len(span) else text.encode())
+            lo, hi = merged(span) if len(span) else (span, span)
+            spans.append([{"start": a, "end": b} for a, b in zip(lo.tolist(), hi.tolist())])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(spans, pair)], ["doc_id", "kept", "spans"])
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
-    """(doc_id, kept binary, spans array<struct<start, end>>) for every row of ``documents``.
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """(doc_id, span array<long>): where each text repeats an earlier window, as byte ranges
+    ``start * 2^32 + end`` that may overlap; documents that repeat nothing have no row.
 
-    ``kept`` holds the UTF-8 bytes that remain, ``spans`` the byte ranges removed, in order and
-    never touching. A null text is empty. Rows repeating a doc_id are one place: they do not
-    repeat each other. Rows without doc_id stay whole and match nothing. Other columns are
-    ignored.
+    Rows repeating a doc_id are one place: they do not repeat each other. Rows without doc_id or
+    text match nothing. Other columns are ignored.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = docs.where("doc_id is not null")
+    known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     place = F.struct("doc_id", "start")
     found = staged(
         known.where(F.octet_length("text") >= WINDOW)
@@ -180,8 +194,17 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         .groupBy("group")
         .applyInPandas(_merge_group, "doc_id long, span long")
     )
-    spans = copies.unionByName(intervals).groupBy("doc_id").agg(F.collect_list("span").alias("span"))
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "span").mapInArrow(
+    return copies.unionByName(intervals).groupBy("doc_id").agg(F.collect_list("span").alias("span"))
+
+
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """(doc_id, kept binary, spans array<struct<start, end>>) for every row of ``documents``.
+
+    ``kept`` holds the UTF-8 bytes that remain, ``spans`` the byte ranges removed, in order and
+    never touching. A null text is empty. See ``repeated_spans`` for repeated and missing ids.
+    """
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return docs.join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "span").mapInArrow(
         _cut_spans, "doc_id long, kept binary, spans array<struct<start: long, end: long>>"
     )
 
