@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -30,11 +31,13 @@ from tidemark.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-# Token ids in a block, at least one document, and documents encoded together.
+# Token ids in a block; it holds whole documents.
 BLOCK_TOKENS = 1 << 20
-TOGETHER = 256
-# Words whose ids a task remembers.
-KNOWN_WORDS = 1 << 20
+# Words, and strings between white space, whose ids a worker process remembers.
+KNOWN_WORDS = 3 << 19
+
+# Ids below this are ranked by direct lookup.
+LARGEST_TABLE = 1 << 22
 
 BLOCK_SCHEMA = "part int, block int, n_tokens long, doc_ids binary, lengths binary, alphabet binary, control binary, ranks binary"
 
@@ -47,51 +50,52 @@ def _class(kinds: str) -> str:
 # as a whole, and so do texts that may hold the name of a special token.
 _PLAIN = re.compile(r"[\t\n\r\x20-\x7e\xa0-įı-ɏ–—‘-„…€]*")
 # The vocabulary's own rule for words: contractions, runs of letters, single digits, runs of signs.
-_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_class('L')}]+|[{_class('N')}]|[^\s{_class('LN')}]+")
+_WORD = re.compile(rf"[{_class('L')}]+|'s|'t|'re|'ve|'m|'ll|'d|[{_class('N')}]|[^\s{_class('LN')}]+")
+
+
+class WordIds(dict):
+    """Ids of words and of strings without white space, found when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self.merged = tokenizer.model.tokenize
+
+    def __missing__(self, string: str) -> bytes:
+        words = _WORD.findall(string)
+        if len(words) > 1:
+            ids = b"".join([self[w] for w in words])
+        elif string.isascii():
+            # ASCII words stand for their own bytes, so the merges apply without preparation.
+            found = self.merged(string)
+            ids = struct.pack(f"<{len(found)}I", *[t.id for t in found])
+        else:
+            found = self.whole(string)
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[string] = ids
+        return ids
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words, which repeat a lot.
 
-    Gives what ``Tokenizer.encode(text, add_special_tokens=False)`` gives, for vocabularies that
-    end each word with a token marked ``</w>``.
+    Gives what ``Tokenizer.encode(text, add_special_tokens=False)`` gives, for byte-level
+    vocabularies that lower-case texts and split them by the rule of ``_WORD``.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.known = WordIds(tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian 32-bit integers."""
+        if "<|" in text or not _PLAIN.fullmatch(text):
+            return np.array(self.known.whole(text), "<u4").tobytes()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        lines = [words[i : i + 1000] for i in range(0, len(words), 1000)]
-        for line, found in zip(lines, self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) != len(line):
-                self.known.update((w, self._whole(w)) for w in line)
-                continue
-            raw, at = ids.tobytes(), [0, *(4 * ends).tolist()]
-            self.known.update((w, raw[a:b]) for w, a, b in zip(line, at, at[1:]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        words = [_WORD.findall(t.lower()) if "<|" not in t and _PLAIN.fullmatch(t) else None for t in texts]
-        fresh = {w for found in words if found for w in found} - self.known.keys()
-        if len(self.known) + len(fresh) > KNOWN_WORDS:
-            self.known.clear()
-            fresh = {w for found in words if found for w in found}
-        self._learn(list(fresh))
-        ids = self.known.__getitem__
-        return [self._whole(t) if found is None else b"".join(map(ids, found)) for t, found in zip(texts, words)]
+        return b"".join(map(self.known.__getitem__, text.lower().split()))
 
 
 @lru_cache(maxsize=1)
@@ -102,17 +106,23 @@ def encoder(path: str) -> WordEncoder:
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(alphabet, control, ranks) of a block of ids below 2^32."""
-    alphabet, at, n = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-n, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
-    ranks = rank[at].astype("<u4")
+    if len(ids) and ids.max() < LARGEST_TABLE:
+        n = np.bincount(ids)
+        alphabet = np.flatnonzero(n)
+        alphabet = alphabet[np.argsort(-n[alphabet], kind="stable")]
+        rank = np.empty(len(n), "<u4")
+        rank[alphabet] = np.arange(len(alphabet))
+        ranks = rank[ids]
+    else:
+        alphabet, at, n = np.unique(ids, return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")
+        alphabet, ranks = alphabet[order], np.argsort(order)[at].astype("<u4")
     width = 1 + (ranks >= 1 << 8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[: len(ids)] = width - 1
     control = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
     kept = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < width[:, None]]
-    return alphabet[order].astype("<u4").tobytes(), np.bitwise_or.reduce(control, axis=1).astype(np.uint8).tobytes(), kept.tobytes()
+    return alphabet.astype("<u4").tobytes(), np.bitwise_or.reduce(control, axis=1).astype(np.uint8).tobytes(), kept.tobytes()
 
 
 # Bytes of the four ranks that each control byte describes.
@@ -148,15 +158,13 @@ def _encode_blocks(path: str, end_id: int):
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, TOGETHER):
-                some = batch.slice(at, TOGETHER)
-                for doc, ids in zip(some.column(0).to_pylist(), encoder(path).encode([t or "" for t in some.column(1).to_pylist()])):
-                    docs.append(doc)
-                    texts.append(ids + end)
-                    held += len(ids) // 4 + 1
-                    if held >= BLOCK_TOKENS:
-                        yield block()
-                        docs, texts, held, number = [], [], 0, number + 1
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                docs.append(doc.as_py())
+                texts.append(encoder(path).encode(text.as_py() or "") + end)
+                held += len(texts[-1]) // 4
+                if held >= BLOCK_TOKENS:
+                    yield block()
+                    docs, texts, held, number = [], [], 0, number + 1
         if docs:
             yield block()
 
