@@ -10,9 +10,9 @@ How the exact join stays small on a cluster:
 
 - Documents with equal sets are one class, represented by the smallest id.
 - The matrix holds only each document's *rarest* shingles. Sets that reach the threshold
-  share at least one of the first ``n - ceil(t * n) + 1`` shingles in any common order, so
-  nothing is lost, and ordering by corpus frequency keeps passages that many documents quote
-  out of the matrix. The order comes from the most frequent shingles, counted over all
+  share at least k of the first ``n - ceil(t * n) + k`` shingles in any common order, so
+  nothing is lost by dropping documents that share fewer with all others together, and ordering
+  by corpus frequency keeps passages that many documents quote out of the matrix. The order comes from the most frequent shingles, counted over all
   documents; their number is fixed, so the list that each task gets has a fixed size.
 - Groups are keyed by the shingle that most candidates share and by size class, and a group
   is split into blocks of bounded size. Only pairs of blocks with a common matrix entry and
@@ -40,6 +40,8 @@ from tidemark.operators.identity import connected_components
 FREQUENT = 1 << 17
 # Shingles counted together before a task reports repeated ones.
 COUNTED_TOGETHER = 1 << 22
+# Rare shingles that linked documents share at least, if they have so many.
+SHARED = 8
 # Most shingles and documents in a block of a group.
 BLOCK_SHINGLES = 1 << 20
 BLOCK_DOCUMENTS = 1024
@@ -109,7 +111,7 @@ def _rarest(size: int, percent: int, frequent, counts):
                     if key in seen:
                         continue
                     seen.add(key)
-                    take = (b - a) - -(-percent * (b - a) // 100) + 1
+                    take = (b - a) - -(-percent * (b - a) // 100) + SHARED
                     rare = values[a:b]
                     if take < b - a:
                         rare = rare[np.argsort(rank[a:b], kind="stable")[:take]]
@@ -221,6 +223,11 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
         .agg(F.max("n").alias("n"))
     )
     entries = staged(entries, "shared")
+    need = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
+    for _ in range(2):
+        spread = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
+        linkable = entries.join(spread, "shingle").groupBy("doc_id").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("k"))
+        entries = staged(entries.join(linkable.where(F.col("k") >= need).select("doc_id"), "doc_id"), "linkable")
     spread = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
 
     # A factor just over 1 / threshold: sets of linked documents lie in neighbouring classes.
@@ -241,14 +248,18 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
         "groups",
     )
 
-    matrix = entries.join(spread, "shingle").join(grouped, "doc_id").groupBy("shingle", "block", "size").agg(F.count(F.lit(1)).alias("k"))
-    other = matrix.select("shingle", F.col("block").alias("b"), F.col("size").alias("size_b"), F.col("k").alias("k_b"))
+    matrix = entries.join(spread, "shingle").join(grouped, "doc_id").groupBy("shingle", "block", "size").agg(
+        F.count(F.lit(1)).alias("k"), F.min("n").alias("n")
+    )
+    other = matrix.select("shingle", F.col("block").alias("b"), F.col("size").alias("size_b"), F.col("n").alias("n_b"))
     opened = (
         matrix.withColumnRenamed("block", "a")
         .join(other, "shingle")
         .where("a < b and abs(size - size_b) <= 1 or a = b and k > 1")
+        .groupBy("a", "b")
+        .agg(F.least(F.min("n"), F.min("n_b")).alias("n"), F.count(F.lit(1)).alias("common"))
+        .where(F.col("common") >= need)
         .select("a", "b")
-        .distinct()
     )
     sets = docs.join(grouped.select("doc_id", "block"), "doc_id").select("doc_id", "text", "block")
     sets = staged(sets.mapInArrow(_member_sets(size), "doc_id long, block long, shingles binary"), "sets")
