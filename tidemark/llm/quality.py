@@ -146,7 +146,8 @@ def probability(odds: Column) -> Column:
 def estimate(patterns: DataFrame, names: list[str]) -> tuple[float, dict[str, tuple[float, float]]]:
     """Prior and rule accuracies that best explain ``patterns`` (votes and their count n)."""
     prior, right = PRIOR, {name: ACCURACY for name in names}
-    bounded = lambda part, whole: min(0.999, max(0.001, (part + 1) / (whole + 2)))
+    # Few votes leave a rate near where it started.
+    bounded = lambda part, whole, start: min(0.999, max(0.001, (part + 2 * start) / (whole + 2)))
     for _ in range(ROUNDS):
         good = F.col("n") * F.col("p")
         bad = F.col("n") * (1 - F.col("p"))
@@ -159,9 +160,10 @@ def estimate(patterns: DataFrame, names: list[str]) -> tuple[float, dict[str, tu
         if not found["all"]:
             break
         old = [prior, *(x for pair in right.values() for x in pair)]
-        prior = bounded(found["good"], found["all"])
+        prior = bounded(found["good"], found["all"], PRIOR)
         rates = {
-            name: [bounded(found[f"{name}_{k}"] or 0, found[f"{name}_{k}_of"] or 0) for k in ("up", "down")] for name in names
+            name: [bounded(found[f"{name}_{k}"] or 0, found[f"{name}_{k}_of"] or 0, start) for k, start in zip(("up", "down"), ACCURACY)]
+            for name in names
         }
         # No rule votes against good texts more often than against bad ones, which keeps "good"
         # the good side.
