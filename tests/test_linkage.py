@@ -21,10 +21,10 @@ def _tokens(rows):
             continue
         toks = out.setdefault(cust, set())
         toks.add(f"{typ}={v}")
-        for p in re.split(r"[^a-z0-9]+", v):
+        for p in re.split(r"[\W_]+", v):
             if p.isdigit():
                 p = re.sub(r"^0+(?=[0-9])", "", p)
-            if len(p) >= 2:
+            if p:
                 toks.add(p)
     return out
 

@@ -31,11 +31,11 @@ def identifier_tokens(identifiers: DataFrame) -> DataFrame:
         "customer_id", "id_type", normalised_identifier(F.col("id_value")).alias("v")
     ).where(F.col("v").isNotNull() & F.col("customer_id").isNotNull())
     whole = rows.select("customer_id", F.concat_ws("=", "id_type", "v").alias("token"))
-    piece = F.explode(F.split(F.col("v"), "[^a-z0-9]+")).alias("p")
+    piece = F.explode(F.split(F.col("v"), r"[^\p{L}\p{N}]+")).alias("p")
     pieces = rows.select("customer_id", piece).select(
         "customer_id",
         F.when(F.col("p").rlike("^[0-9]+$"), F.regexp_replace("p", "^0+(?=[0-9])", "")).otherwise(F.col("p")).alias("token"),
-    ).where(F.length("token") >= 2)
+    ).where(F.length("token") > 0)
     return whole.unionByName(pieces).distinct()
 
 

@@ -80,7 +80,7 @@ def overlapping_matches(match: DataFrame) -> DataFrame:
     For a pair, call ``b`` the row with the later start (ties broken by the larger key) and
     ``a`` the other: they overlap exactly when ``a.start <= b.start <= a.end``. Each row is
     placed in the bucket of its start as ``b`` and replicated over the buckets its interval
-    spans as ``a`` (an open interval only up to the latest start in the table), so the join
+    spans as ``a`` (only up to the customer's own latest start), so the join
     on (customer, bucket) compares only rows that can overlap instead of all pairs of a
     customer, and finds every overlapping pair exactly once.
     """
@@ -89,20 +89,11 @@ def overlapping_matches(match: DataFrame) -> DataFrame:
         "unique_customer_key", "customer_id", "og_customer_id",
         start.alias("_start"), end.alias("_end"), F.col("effective_end_date").alias("_raw_end"),
     )
-    max_start = valid.agg(F.max("_start").alias("_last_start")).first()["_last_start"]
-    if max_start is None:
-        return valid.select(
-            F.col("unique_customer_key").alias("key_a"),
-            F.col("unique_customer_key").alias("key_b"),
-            "customer_id",
-            F.col("_start").alias("overlap_start"),
-            F.col("_raw_end").alias("overlap_end"),
-            F.lit(True).alias("same_og"),
-        ).limit(0)
-    a = valid.select(
+    latest = valid.groupBy("customer_id").agg(F.max("_start").alias("_last_start"))
+    a = valid.join(latest, "customer_id").select(
         *[F.col(c).alias(f"a_{c}") for c in valid.columns],
         F.explode(
-            F.sequence(_day_bucket(F.col("_start")), _day_bucket(F.least(F.col("_end"), F.lit(max_start))))
+            F.sequence(_day_bucket(F.col("_start")), _day_bucket(F.least(F.col("_end"), F.col("_last_start"))))
         ).alias("_bucket"),
     )
     b = valid.select(*[F.col(c).alias(f"b_{c}") for c in valid.columns], _day_bucket(F.col("_start")).alias("_bucket"))

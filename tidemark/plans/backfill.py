@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tidemark import schemas
 from tidemark.functions.dates import fallback_date, strict_date
@@ -31,7 +32,7 @@ from tidemark.plans import defaults
 from tidemark.operators.ordering import with_row_numbers
 from tidemark.sources.landing import classify_landing_lines, landed_rows, rejected_lines, select_landing_files
 from tidemark.sources.sinks import append_rows, replace_partitions, write_new
-from tidemark.sources.tables import Tables, scan_table
+from tidemark.sources.tables import Tables, scan_if_present, scan_table
 
 PARTITION = "partition_date"
 REJECTS = "landing_reject"
@@ -83,12 +84,12 @@ def clone_dataset(
     for name in tables:
         if name == "conversion":
             continue
-        try:
+        if name in ("raw_conversion", "customer_match", "partition_ledger"):
             df = src.read(name)
-        except Exception:
-            if name in ("raw_conversion", "customer_match", "partition_ledger"):
-                raise
-            continue
+        else:
+            df = scan_if_present(spark, src.path(name), schemas.TABLES[name], name)
+            if df is None:
+                continue
         if name == "raw_conversion":
             # No shuffle: the source files already hold one day each, so each task writes
             # the day it reads.
@@ -118,8 +119,8 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str | Tables, days: It
 
 def ingest_files(spark: SparkSession, tables_dir: str | Tables, files: DataFrame) -> DataFrame:
     """Loads the landing files listed in ``files`` (source_file_name, partition_date); see
-    :func:`ingest_landing_files`. Files already present in raw_conversion are skipped, so a
-    rerun after a crash loads nothing twice."""
+    :func:`ingest_landing_files`. Files loaded before are skipped, and of a file that a stopped
+    run loaded in part only the missing rows are added, so a rerun loads every row once."""
     t = as_tables(spark, tables_dir)
     files = files.select("source_file_name", "partition_date")
     classified = classify_landing_lines(t.landing_line, files)
@@ -127,28 +128,52 @@ def ingest_files(spark: SparkSession, tables_dir: str | Tables, files: DataFrame
     raw = t.raw_conversion
     # A file's rows land only in its own day's partition, so only those partitions are read.
     file_days = _all_days(files)
-    loaded_files = (
-        raw.where(F.col(PARTITION).isin(file_days))
+    held = _held_rows(t, raw, file_days)
+    complete = (
+        rows.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("_announced"))
+        .join(held.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("_held")), "source_file_name")
+        .where("_held >= _announced")
         .select("source_file_name")
-        .where(F.col("source_file_name").isNotNull())
-        .distinct()
     )
 
-    rejects = rejected_lines(classified).join(loaded_files, "source_file_name", "left_anti")
+    rejects = rejected_lines(classified).join(complete, "source_file_name", "left_anti")
     rejects_path = t.path(REJECTS)
-    try:
-        seen = scan_table(spark, rejects_path, schemas.REJECTED_LINE, REJECTS).select("source_file_name", "line_no")
-        rejects = rejects.join(seen, ["source_file_name", "line_no"], "left_anti")
-    except Exception:
-        pass
+    seen = scan_if_present(spark, rejects_path, schemas.REJECTED_LINE, REJECTS)
+    if seen is not None:
+        rejects = rejects.join(seen.select("source_file_name", "line_no"), ["source_file_name", "line_no"], "left_anti")
     append_rows(rejects.select(*[f.name for f in schemas.REJECTED_LINE.fields]), rejects_path, PARTITION)
 
-    new_rows = rows.join(loaded_files, "source_file_name", "left_anti")
+    new_rows = _missing_rows(rows.join(complete, "source_file_name", "left_anti"), held)
     typed = rank_after(raw, new_rows, t.landing_file)
     append_rows(_for_partitioned_write(typed), t.path("raw_conversion"), PARTITION)
     return rows
 
 
+def _held_rows(t: Tables, raw: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Rows of ``days`` that were loaded before, those that de-duplication dropped included."""
+    held = raw.where(F.col(PARTITION).isin(days)).select(*RAW_COLUMNS[1:])
+    dropped = scan_if_present(t.spark, t.path(DROPPED), schemas.TABLES["raw_conversion"], DROPPED)
+    if dropped is not None:
+        held = held.unionByName(dropped.where(F.col(PARTITION).isin(days)).select(*RAW_COLUMNS[1:]))
+    return held.where(F.col("source_file_name").isNotNull())
+
+
+def _missing_rows(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows of ``rows`` that ``held`` lacks, counting equal rows. A load that stopped while its
+    files were being committed left part of an extract file; this is the rest of it."""
+    content = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in RAW_COLUMNS[1:]])
+    copies = held.join(rows.select("source_file_name").distinct(), "source_file_name", "left_semi").groupBy(
+        "source_file_name", content.alias("_content")
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    number = F.row_number().over(Window.partitionBy("source_file_name", "_content").orderBy("line_no"))
+    numbered = rows.withColumn("_content", content).withColumn("_number", number)
+    return (
+        numbered.join(copies, ["source_file_name", "_content"], "left")
+        .where(F.col("_number") > F.coalesce("_copies", F.lit(0)))
+        .select(*rows.columns)
+    )
+
+
 def rank_after(raw: DataFrame, new_rows: DataFrame, landing_file: DataFrame) -> DataFrame:
     """Gives landed rows ingest_seq values above every value in ``raw``, in order of their
     file's first arrival, then file name, then line number; returns raw-table columns."""
@@ -202,11 +227,8 @@ def drop_duplicate_keys(spark: SparkSession, tables_dir: str | Tables, dates: It
         per_day = {r[PARTITION]: r["n"] for r in dropped.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()}
         if per_day:
             side = t.path(DROPPED)
-            try:
-                seen = spark.read.parquet(side).select("ingest_seq")
-                new_dropped = dropped.join(seen, "ingest_seq", "left_anti")
-            except Exception:
-                new_dropped = dropped
+            seen = scan_if_present(spark, side, schemas.TABLES["raw_conversion"], DROPPED)
+            new_dropped = dropped if seen is None else dropped.join(seen.select("ingest_seq"), "ingest_seq", "left_anti")
             append_rows(new_dropped.select(*RAW_COLUMNS), side, PARTITION)
             rewrite = sorted(per_day)
             totals = {
@@ -453,33 +475,32 @@ def backfill_day_by_day(
     start: dt.date = defaults.START,
     end: dt.date = defaults.END,
     exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS,
-    max_repair_rounds: int = 3,
     resolve: bool = True,
-    stop_on_failure: bool = True,
+    stop_on_failure: bool = False,
 ) -> DataFrame:
-    """The sequential workflow, one day at a time from the day after the latest ledger day:
-    load the day's files, check and fix duplicate keys, rebuild the day, resolve identities
-    as of that day into a new match-table version, then run the coverage test and the exact
-    repair in turn until the test passes, and record the day in the ledger.
-
-    The exact repair cannot cover purchases without a UTC demand date, which the coverage
-    test still counts, so the repair-and-recheck cycle is bounded by ``max_repair_rounds``.
-    A day that stays failing is not recorded; with ``stop_on_failure`` the run stops there,
-    as the workflow does, otherwise it moves on. A day without rows is skipped and stays
-    pending. Returns one row per day handled. For one pass over a whole range, use
-    :func:`backfill_range`.
+    """The sequential workflow, one day at a time over every pending day of ``[start, end]``,
+    holes in the ledger included: load the day's files, check and fix duplicate keys, rebuild the
+    day, resolve identities as of that day into a new match-table version, then repair coverage
+    exactly for as long as a round still lowers the number of gaps, and record the day in the
+    ledger.
+
+    A day is recorded when no purchase of it that has a date and a file lacks an identity on its
+    fallback date. The coverage test also counts purchases without a UTC demand date, which no
+    repair can cover; its failing files are reported but hold no day back. A day that stays
+    uncovered is not recorded; with ``stop_on_failure`` the run ends there. A day without rows
+    stays pending. Each day starts from the match table that the day before left. Returns one row
+    per day handled. For one pass over a whole range, use :func:`backfill_range`.
     """
     t = as_tables(spark, tables_dir)
-    day = ledger.next_partition(t.partition_ledger, start).first()[0]
+    pending = [r[PARTITION] for r in ledger.pending_partitions(spark, t.partition_ledger, start, end).collect()]
     out = []
-    while day <= end:
+    for day in sorted(pending):
         ingest_landing_files(spark, t, [day])
         counts = dedupe.surplus_per_day(t.raw_conversion).where(F.col(PARTITION) == F.lit(day)).first()
         n_rows = counts["n_rows"] if counts else 0
         n_dup = counts["n_duplicate_rows"] if counts else 0
         if n_rows == 0:
             out.append((day, 0, 0, None, 0, 0, None, "no_data", False))
-            day += dt.timedelta(days=1)
             continue
         if n_dup > 0:
             drop_duplicate_keys(spark, t, [day])
@@ -488,18 +509,25 @@ def backfill_day_by_day(
             version = f"{t.root}/customer_match.as_of_{day.isoformat()}_{uuid.uuid4().hex}.parquet"
             apply_identities(spark, t, day, version)
             t = Tables(spark, t.root, {**t.paths, "customer_match": version})
-        failing = coverage.failing_files(t.raw_conversion, t.customer_match, exclude_ids).count()
-        before, rounds, inserted = failing, 0, 0
-        while failing > 0 and rounds < max_repair_rounds:
+        failing = lambda: coverage.failing_files(t.raw_conversion, t.customer_match, exclude_ids).count()
+        before, rounds, inserted = failing(), 0, 0
+        gaps = _repairable_gaps(t, day, exclude_ids)
+        while gaps:
             inserted += repair_coverage(spark, t, exclude_ids, mode="exact").count()
             rounds += 1
-            failing = coverage.failing_files(t.raw_conversion, t.customer_match, exclude_ids).count()
-        clean = failing == 0
-        if clean:
+            left, gaps = gaps, _repairable_gaps(t, day, exclude_ids)
+            if gaps >= left:
+                break
+        if not gaps:
             commit_partitions(spark, t, [day])
-        status = quality.STATUS_OK if clean else quality.STATUS_UNCOVERED
-        out.append((day, n_rows, n_dup, before, rounds, inserted, failing, status, clean))
-        if not clean and stop_on_failure:
+        status = quality.STATUS_UNCOVERED if gaps else quality.STATUS_OK
+        out.append((day, n_rows, n_dup, before, rounds, inserted, failing(), status, not gaps))
+        if gaps and stop_on_failure:
             break
-        day += dt.timedelta(days=1)
     return spark.createDataFrame(out, DAY_REPORT_SCHEMA)
+
+
+def _repairable_gaps(t: Tables, day: dt.date, exclude_ids: Iterable[str]) -> int:
+    """Purchases of ``day`` with a date and a file that no identity covers on that date."""
+    rows = t.raw_conversion.where((F.col(PARTITION) == F.lit(day)) & F.col("source_file_name").isNotNull())
+    return coverage.coverage_gaps(rows, t.customer_match, fallback_date(), exclude_ids).where(F.col("effective_date").isNotNull()).count()

@@ -7,6 +7,7 @@ dataset may be a single file or a directory (for example partitioned by
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,11 +44,27 @@ def validate_schema(df: DataFrame, declared: T.StructType, name: str = "table")
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType, name: str = "table") -> DataFrame:
-    """Reads a Parquet dataset and validates it against ``schema`` before any other step."""
-    df = spark.read.parquet(path)
+    """Reads a Parquet dataset and validates it against ``schema`` before any other step. A
+    dataset without files, as an empty partitioned write leaves it, reads as an empty table."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
     return validate_schema(df, schema, name)
 
 
+def scan_if_present(spark: SparkSession, path: str, schema: T.StructType, name: str = "table") -> DataFrame | None:
+    """Like :func:`scan_table`, but None where nothing was ever written to ``path``."""
+    try:
+        return scan_table(spark, path, schema, name)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Tables:
     """The tables of one backfill area (production, a development copy, or test data)."""
 
