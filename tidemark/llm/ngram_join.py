@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bytewords import blocks, shingle_sets
-from tidemark.llm.staging import staged
+from tidemark.llm.staging import discard, staged
 from tidemark.operators.identity import connected_components
 
 # Shingles whose frequency is known to every task (16 bytes each).
@@ -45,6 +45,9 @@ SHARED = 8
 # Most shingles and documents in a block of a group.
 BLOCK_SHINGLES = 1 << 20
 BLOCK_DOCUMENTS = 1024
+# Linkable documents up to which their ids go to every task (about 40 bytes each); beyond, the
+# texts are joined with them by a shuffle.
+SENT_IDS = 1 << 20
 
 
 def _profiles(size: int):
@@ -211,23 +214,25 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
     frequent = spark.sparkContext.broadcast(np.array([x for x, _ in common], np.uint64).tobytes())
     counts = spark.sparkContext.broadcast(np.array([n for _, n in common], np.int64).tobytes())
 
-    entries = staged(
+    rarest = staged(
         docs.where("doc_id is not null").mapInArrow(_rarest(size, percent, frequent, counts), "shingle long, doc_id long, n long"),
         "entries",
     )
-    shared = entries.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = rarest.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     entries = (
-        entries.join(shared.select("shingle"), "shingle")
+        rarest.join(shared.select("shingle"), "shingle")
         .join(leaders, "doc_id")
         .groupBy("shingle", F.col("leader").alias("doc_id"))
         .agg(F.max("n").alias("n"))
     )
     entries = staged(entries, "shared")
+    discard(rarest, profiles)
     need = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
     for _ in range(2):
         spread = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
         linkable = entries.join(spread, "shingle").groupBy("doc_id").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("k"))
-        entries = staged(entries.join(linkable.where(F.col("k") >= need).select("doc_id"), "doc_id"), "linkable")
+        entries, wider = staged(entries.join(linkable.where(F.col("k") >= need).select("doc_id"), "doc_id"), "linkable"), entries
+        discard(wider)
     spread = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
 
     # A factor just over 1 / threshold: sets of linked documents lie in neighbouring classes.
@@ -261,7 +266,10 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
         .where(F.col("common") >= need)
         .select("a", "b")
     )
-    sets = docs.join(grouped.select("doc_id", "block"), "doc_id").select("doc_id", "text", "block")
+    chosen = grouped.select("doc_id", "block")
+    if grouped.count() <= SENT_IDS:
+        chosen = F.broadcast(chosen)
+    sets = docs.join(chosen, "doc_id").select("doc_id", "text", "block")
     sets = staged(sets.mapInArrow(_member_sets(size), "doc_id long, block long, shingles binary"), "sets")
     sides = opened.select("a", "b", F.explode(F.when(F.col("a") == F.col("b"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))).alias("side"))
     links = (
@@ -271,7 +279,9 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
         .groupBy("a", "b")
         .applyInPandas(_open_blocks(percent), "src long, dst long")
     )
-    roots = connected_components(staged(links, "links")).select(F.col("node").alias("leader"), "root")
+    links = staged(links, "links")
+    discard(sets, entries, grouped)
+    roots = connected_components(links).select(F.col("node").alias("leader"), "root")
     return members.join(roots, "leader", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "leader", "doc_id").alias("component_id")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bytewords import ALNUM, UPPER, Block, blocks, words
-from tidemark.llm.staging import staged
+from tidemark.llm.staging import discard, staged
 
 # Labelled rows that the model is fitted on, and share of them kept for calibration.
 LABELLED_ROWS = 20_000
@@ -138,6 +138,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, la
         (F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(100)) < 100 * CALIBRATION_SHARE).alias("aside"),
     )
     sample = staged(sample.coalesce(4), "features")
+    discard(labelled)
     seen = {(r["aside"], r["label"]) for r in sample.select("aside", "label").distinct().collect()}
     if len(seen) < 4:
         share = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
@@ -148,6 +149,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, la
         return trees.transform(df).withColumn("rank", vector_to_array("probability")[1])
 
     steps = IsotonicRegression(featuresCol="rank", labelCol="label", predictionCol="score").fit(ranked(sample.where("aside")).select("rank", "label"))
+    discard(sample)
     vectors = with_features(docs, lexicon).select("doc_id", array_to_vector("features").alias("features"))
     return steps.transform(ranked(vectors).select("doc_id", "rank")).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
 
