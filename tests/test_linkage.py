@@ -1,4 +1,5 @@
-"""Prefix-filtered linkage equals scoring every pair by brute force."""
+"""Prefix-filtered linkage equals scoring every pair by brute force, with one account standing
+for all that have the same tokens."""
 
 import datetime as dt
 import math
@@ -38,13 +39,18 @@ def _brute_force(rows, threshold):
             df[t] = df.get(t, 0) + 1
     w = {t: math.log(n / c) for t, c in df.items() if math.log(n / c) > 0}
     custs = sorted(toks)
+    first = {}
+    for c in custs:
+        first.setdefault(frozenset(toks[c]), c)
     out = {}
     for i, a in enumerate(custs):
         ta = {t for t in toks[a] if t in w}
         for b in custs[i + 1:]:
             tb = {t for t in toks[b] if t in w}
             shared = sum(w[t] for t in ta & tb)
-            if not shared:
+            if not shared or first[frozenset(toks[a])] != a:
+                continue
+            if first[frozenset(toks[b])] not in (a, b):
                 continue
             sim = shared / (sum(w[t] for t in ta) + sum(w[t] for t in tb) - shared)
             if sim >= threshold - 1e-12:
@@ -75,3 +81,10 @@ def test_prefix_filtering_finds_every_pair(spark, threshold):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def test_accounts_holding_one_placeholder_are_not_paired_with_each_other(spark):
+    # Made-up accounts: 300 that share a placeholder address and one with its own.
+    rows = [(f"C{i:04d}", "email", "none@example.com", None) for i in range(300)] + [("D", "email", "d@mail.example.org", None)]
+    pairs = learned_identity_linkage(spark.createDataFrame(rows, schemas.CUSTOMER_IDENTIFIER)).collect()
+    assert {(r.customer_a, r.customer_b) for r in pairs} == {("C0000", f"C{i:04d}") for i in range(1, 300)}

@@ -7,20 +7,21 @@ day, customer or start covers nothing.
 Scale design: the interval test is never evaluated per conversion row. Rows are first
 reduced to distinct (customer_id, day) keys with a map-side-combined aggregation, so a hot
 customer (a shared guest account can hold a large share of all rows) collapses to at most
-one key per day before any shuffle. Only those keys are joined to the match table, on the
-customer equality with the interval as a residual condition (a sort-merge or, when adaptive
-execution measures one side as small, a broadcast hash join). Per-row results join back on
-(customer_id, day); adaptive skew-join splitting handles a hot key on that side.
+one key per day before any shuffle. A customer's match rows are merged into disjoint
+intervals, at most one per start day however many repairs repeat them. The two are joined on
+the customer with the interval as a residual condition, so no customer can be hot on either
+side. Per-row results join back on (customer_id, day); adaptive skew-join splitting handles a
+hot key on that side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import covers, fallback_date, strict_date
+from tidemark.functions.dates import covers, fallback_date, interval_end, strict_date
 from tidemark.functions.predicates import DEFAULT_EXCLUDE_IDS, eligible, non_blank_customer
 
 DAY = "_day"
@@ -41,17 +42,35 @@ def _interval_join_condition(keys: DataFrame, m: DataFrame) -> Column:
     return (keys["customer_id"] == m["_m_customer_id"]) & covers(keys[DAY], m["_m_start"], m["_m_end"])
 
 
+def covered_intervals(match: DataFrame) -> DataFrame:
+    """The days that match rows cover, as disjoint intervals (_m_customer_id, _m_start, _m_end)."""
+    longest = (
+        usable_matches(match)
+        .groupBy("_m_customer_id", "_m_start")
+        .agg(F.max(interval_end("_m_end")).alias("_m_end"))
+        .where(F.col("_m_end") >= F.col("_m_start"))
+    )
+    by_start = Window.partitionBy("_m_customer_id").orderBy("_m_start")
+    reach = F.max("_m_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("_m_start") <= F.col("_reach"), 0).otherwise(1)
+    return (
+        longest.withColumn("_reach", reach)
+        .withColumn("_run", F.sum(opens).over(by_start))
+        .groupBy("_m_customer_id", "_run")
+        .agg(F.min("_m_start").alias("_m_start"), F.max("_m_end").alias("_m_end"))
+        .drop("_run")
+    )
+
+
 def covered_keys(keys: DataFrame, match: DataFrame) -> DataFrame:
     """The (customer_id, _day) keys that some match row covers.
 
-    ``keys`` should already be distinct; NULL customers or days never come out. Written as
-    an inner join followed by a distinct rather than a semi join: the optimizer would push
-    a semi join below the caller's distinct aggregation and evaluate the interval test once
-    per conversion row instead of once per (customer, day).
+    ``keys`` must be distinct; NULL customers or days never come out. Intervals of a customer
+    are disjoint, so an inner join returns each covered key once. A semi join would be pushed
+    below the caller's distinct aggregation and test every conversion row.
     """
-    m = usable_matches(match).select("_m_customer_id", "_m_start", "_m_end")
-    k = keys.where(F.col("customer_id").isNotNull() & F.col(DAY).isNotNull())
-    return k.join(m, _interval_join_condition(k, m), "inner").select("customer_id", DAY).distinct()
+    m = covered_intervals(match)
+    return keys.join(m, _interval_join_condition(keys, m), "inner").select("customer_id", DAY)
 
 
 def day_keys(rows: DataFrame, day: Column) -> DataFrame:
@@ -70,11 +89,8 @@ def add_coverage_flags(rows: DataFrame, match: DataFrame, days: dict[str, str])
     The covered key set is computed once over the union of all day columns and joined back
     on (customer_id, day) for each flag.
     """
-    keys = None
-    for day_col in days.values():
-        k = day_keys(rows, F.col(day_col))
-        keys = k if keys is None else keys.unionByName(k)
-    covered = covered_keys(keys.distinct(), match).withColumn("_covered", F.lit(True))
+    keys = day_keys(rows, F.explode(F.array(*days.values())))
+    covered = covered_keys(keys, match).withColumn("_covered", F.lit(True))
     out = rows
     for flag, day_col in days.items():
         c = covered.select(
@@ -200,36 +216,14 @@ def conversion_total_text() -> Column:
     )
 
 
-def flag_pre_aggregated(pre: DataFrame, match: DataFrame, days: dict[str, str], keys: list[str]) -> DataFrame:
-    """Adds coverage flags (flag name -> day column) to ``pre``, whose rows are unique by
-    ``keys`` and include customer_id.
-
-    One left join to the match table tests every day column at once, and the matches are
-    folded back per row of ``pre``; after a sort-merge join on the customer the fold needs no
-    further shuffle, and ``pre`` is read once. Meant for inputs already reduced to distinct
-    (customer, day) combinations, so the per-customer product stays small.
-    """
-    m = usable_matches(match).select("_m_customer_id", "_m_start", "_m_end")
-    tests = {flag: covers(F.col(day), m["_m_start"], m["_m_end"]) for flag, day in days.items()}
-    any_test = None
-    for t in tests.values():
-        any_test = t if any_test is None else (any_test | t)
-    joined = pre.join(m, (pre["customer_id"] == m["_m_customer_id"]) & any_test, "left")
-    others = [c for c in pre.columns if c not in keys]
-    return joined.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in others],
-        *[F.coalesce(F.max(t), F.lit(False)).alias(flag) for flag, t in tests.items()],
-    )
-
-
 def gap_counts(
     conv: DataFrame, match: DataFrame, dims: list[str], exclude_ids: Iterable[str]
 ) -> DataFrame:
     """Per ``dims``: total rows, eligible rows, strict and fallback gaps and undated rows.
 
-    Rows are pre-aggregated to (dims, customer, strict date, fallback date) in one scan, so
-    the coverage join sees distinct combinations, not rows, and a hot customer collapses to
-    a handful of rows per day before any shuffle.
+    Rows are pre-aggregated to (dims, customer, strict date, fallback date), so a hot customer
+    collapses to a handful of rows per day before any shuffle; coverage is tested on distinct
+    (customer, day) keys and joined back.
     """
     elig = eligible(exclude_ids)
     keys = [*dims, "_eligible", "customer_id", "_strict", "_fallback"]
@@ -240,7 +234,7 @@ def gap_counts(
         F.when(elig, strict_date()).alias("_strict"),
         F.when(elig, fallback_date()).alias("_fallback"),
     ).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    flagged = flag_pre_aggregated(pre, match, {"_strict_ok": "_strict", "_fallback_ok": "_fallback"}, keys)
+    flagged = add_coverage_flags(pre, match, {"_strict_ok": "_strict", "_fallback_ok": "_fallback"})
     n = F.col("_n")
     e = F.col("_eligible")
     return flagged.groupBy(*dims).agg(

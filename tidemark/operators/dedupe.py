@@ -63,23 +63,33 @@ def first_seqs(raw: DataFrame, key: str = "unique_key") -> DataFrame:
     )
 
 
+def first_seqs_on(raw: DataFrame, days: list, key: str = "unique_key") -> DataFrame:
+    """ingest_seq of the first rows that fall on ``days``. Only keys held on those days are
+    followed through the table, and partitions after the last of them are not read."""
+    keyed = raw.where(F.col(key).isNotNull())
+    held = keyed.where(F.col("partition_date").isin(days)).select(key).distinct()
+    last = F.lit(max(days, default=None)).cast("date")
+    history = keyed.where(F.col("partition_date").isNull() | (F.col("partition_date") <= last))
+    firsts = first_seqs(history.select(key, "partition_date", "ingest_seq").join(held, key, "left_semi"), key)
+    return firsts.where(F.col("partition_date").isin(days)).select("ingest_seq")
+
+
 def kept_rows(raw: DataFrame, dates: Iterable | None = None, key: str = "unique_key") -> DataFrame:
     """Rows that de-duplication keeps, restricted to ``dates`` (all days if None).
 
     Ranking always spans the whole table, so a copy on a later day is dropped even when the
     earlier day is outside ``dates``.
 
-    For chosen days only the first row of each key is needed from the rest of the table: a
-    narrow aggregation gives it, the firsts that fall on the chosen days are kept, and the
-    days' rows are matched to them on the unique ingest_seq (no wide shuffle, no hot key).
+    For chosen days only the first row of each of their keys is needed from the rest of the
+    table; the days' rows are matched to those firsts on the unique ingest_seq (no wide
+    shuffle, no hot key).
     For the whole table one window ranks every key instead; a row with a NULL key forms its
     own window partition, so NULL keys are all kept and spread over all tasks.
     """
     if dates is not None:
         days = list(dates)
         on_days = raw.where(F.col("partition_date").isin(days))
-        firsts = first_seqs(raw, key).where(F.col("partition_date").isin(days)).select("ingest_seq")
-        keyed = on_days.where(F.col(key).isNotNull()).join(firsts, "ingest_seq", "left_semi")
+        keyed = on_days.where(F.col(key).isNotNull()).join(first_seqs_on(raw, days, key), "ingest_seq", "left_semi")
         return keyed.unionByName(on_days.where(F.col(key).isNull()))
     own = F.when(F.col(key).isNull(), F.col("ingest_seq"))
     w = Window.partitionBy(F.col(key), own).orderBy("partition_date", "ingest_seq")
@@ -93,7 +103,9 @@ def surplus_rows(raw: DataFrame, key: str = "unique_key") -> DataFrame:
     """
     keyed = raw.where(F.col(key).isNotNull()).select("ingest_seq", key, "partition_date")
     first = keyed.groupBy(key).agg(F.min(F.struct("partition_date", "ingest_seq")).alias("_first"))
-    joined = keyed.join(first, key, "inner")
+    # The hint gives the aggregated side a shuffle of its own, so that adaptive execution can
+    # split a key with very many copies.
+    joined = keyed.join(first.hint("rebalance"), key, "inner")
     return joined.where(F.col("ingest_seq") != F.col("_first.ingest_seq")).select(
         "ingest_seq",
         key,
@@ -109,12 +121,13 @@ def drop_duplicate_keys(
     """(kept rows of ``dates``, dropped surplus rows of ``dates``), all raw columns."""
     kept = kept_rows(raw, dates, key)
     keyed = raw.where(F.col(key).isNotNull())
-    firsts = first_seqs(raw, key)
-    if dates is not None:
+    if dates is None:
+        firsts = first_seqs(raw, key).select("ingest_seq")
+    else:
         days = list(dates)
         keyed = keyed.where(F.col("partition_date").isin(days))
-        firsts = firsts.where(F.col("partition_date").isin(days))
-    dropped = keyed.join(firsts.select("ingest_seq"), "ingest_seq", "left_anti")
+        firsts = first_seqs_on(raw, days, key)
+    dropped = keyed.join(firsts, "ingest_seq", "left_anti")
     return kept, dropped
 
 

@@ -15,6 +15,9 @@ Scale design:
   Beyond", SoCC 2014), which converges in O(log^2 n) rounds even along long chains. Each
   round is a few aggregations and joins; the edge set is checkpointed every round to cut
   lineage, and a round limit raises rather than return partial groups.
+- A hub customer's links all join on the hub. The smallest neighbours are rebalanced before
+  that join, which gives each side a shuffle of its own: adaptive execution can then split
+  the hub over several tasks.
 """
 
 from __future__ import annotations
@@ -80,7 +83,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     smallest = both.groupBy("src").agg(F.min("dst").alias("_m"))
     return (
-        both.join(smallest, "src", "inner")
+        both.join(smallest.hint("rebalance"), "src", "inner")
         .where(F.col("dst") > F.col("src"))
         .select(F.col("dst").alias("src"), F.least(F.col("src"), F.col("_m")).alias("dst"))
         .distinct()
@@ -90,7 +93,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("src").agg(F.min("dst").alias("_m"))
     to_min = (
-        edges.join(smallest, "src", "inner")
+        edges.join(smallest.hint("rebalance"), "src", "inner")
         .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
         .where(F.col("src") != F.col("dst"))
     )

@@ -13,6 +13,10 @@ Ma and Srikant, "Scaling Up All Pairs Similarity Search", WWW 2007): tokens are
 rarest first, each account indexes only the shortest prefix of its tokens whose remaining
 weight is below ``threshold`` times its total, and any pair reaching the threshold must
 share a token in both prefixes. Candidate pairs then get their exact overlap by joins.
+
+Accounts with equal token sets, such as all those that hold nothing but one placeholder, are
+one class: only its smallest customer is compared with others, and every other member is
+linked to that customer. Output therefore grows with the accounts, not with their pairs.
 """
 
 from __future__ import annotations
@@ -54,10 +58,30 @@ def weighted_tokens(tokens: DataFrame) -> DataFrame:
 def learned_identity_linkage(identifiers: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Pairs (customer_a < customer_b) whose weighted Jaccard similarity reaches
     ``threshold``, with the similarity, the shared weight, the number of shared tokens and
-    whether they share an exact identifier value."""
+    whether they share an exact identifier value. Of accounts with equal tokens the smallest
+    stands for all: the others are paired with it alone."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    tw = weighted_tokens(identifier_tokens(identifiers))
+    weighted = weighted_tokens(identifier_tokens(identifiers))
+    sets = weighted.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list("token")).alias("tokens"),
+        F.sum("w").alias("total"),
+        F.max(F.col("token").contains("=")).alias("exact_shared"),
+    )
+    classes = sets.groupBy("tokens").agg(F.min("customer_id").alias("customer_a"))
+    twins = (
+        sets.join(classes.hint("rebalance"), "tokens")
+        .where(F.col("customer_id") > F.col("customer_a"))
+        .select(
+            "customer_a",
+            F.col("customer_id").alias("customer_b"),
+            F.lit(1.0).alias("similarity"),
+            F.col("total").alias("shared_weight"),
+            F.size("tokens").cast("bigint").alias("n_shared_tokens"),
+            "exact_shared",
+        )
+    )
+    tw = weighted.join(classes.select(F.col("customer_a").alias("customer_id")), "customer_id", "left_semi")
     per_customer = Window.partitionBy("customer_id")
     rarest_first = per_customer.orderBy(F.col("df").asc(), F.col("token").asc())
     ranked = tw.select(
@@ -96,4 +120,4 @@ def learned_identity_linkage(identifiers: DataFrame, threshold: float = DEFAULT_
     )
     return scored.where(F.col("similarity") >= F.lit(threshold) - F.lit(1e-12)).select(
         "customer_a", "customer_b", "similarity", "shared_weight", "n_shared_tokens", "exact_shared"
-    )
+    ).unionByName(twins)

@@ -268,13 +268,16 @@ def file_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_keys_already_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: data rows, rows whose key is already in the raw table, NULL keys."""
     t = Tables(spark, tables_dir)
-    rows = landed_rows(_classified(t))
+    per_key = landed_rows(_classified(t)).groupBy("source_file_name", "partition_date", "unique_key").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     known = t.raw_conversion.select("unique_key").where(F.col("unique_key").isNotNull()).distinct()
-    flagged = rows.join(known.withColumn("_known", F.lit(True)), "unique_key", "left")
+    flagged = per_key.join(known.withColumn("_known", F.lit(True)), "unique_key", "left")
+    n = F.col("_n")
     return flagged.groupBy("source_file_name", "partition_date").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("_known").isNotNull()).alias("n_known"),
-        F.count_if(F.col("unique_key").isNull()).alias("n_null_key"),
+        F.sum(n).alias("n_rows"),
+        F.sum(F.when(F.col("_known"), n).otherwise(0)).alias("n_known"),
+        F.sum(F.when(F.col("unique_key").isNull(), n).otherwise(0)).alias("n_null_key"),
     )
 
 
@@ -292,7 +295,7 @@ def late_file_rebuild_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("unique_key")
         .agg(F.min("partition_date").alias("_late_day"))
     )
-    raw = t.raw_conversion.where(F.col("unique_key").isNotNull()).select("unique_key", "partition_date")
+    raw = t.raw_conversion.where(F.col("unique_key").isNotNull()).select("unique_key", "partition_date").distinct()
     displaced = (
         raw.join(late_keys, "unique_key", "inner")
         .where(F.col("_late_day") < F.col("partition_date"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_field, strip_white
@@ -152,13 +152,21 @@ def read_landing_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Reads extract files as landing lines: (source_file_name, line_no, line), numbered
     from 1 within each file, as the parser expects.
 
-    Each file is read whole (``wholetext``) so its lines are numbered exactly, then split
-    on LF or CRLF; extract files are daily deliveries of bounded size, and files are spread
-    over tasks. ``source_file_name`` is the full path of the file.
+    Files are split on LF or CRLF. A file of any size is read in splits by several tasks: a
+    line's number is its place in its split plus the lines of the file's earlier splits, a
+    table with one row per split. ``source_file_name`` is the full path of the file.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file_name"), F.col("value")
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source_file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
-    lines = files.select("source_file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"))
-    return lines.select("source_file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    earlier = Window.partitionBy("source_file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("source_file_name", "_split")
+        .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    )
+    number = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return lines.join(splits, ["source_file_name", "_split"]).select("source_file_name", number.alias("line_no"), "line")
