@@ -1,11 +1,15 @@
 """Jobs after a stop, over empty ranges, and over several days."""
 
 import datetime as dt
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidemark.operators import dedupe, identity
 from tidemark.plans import backfill
+from tidemark.sources import sinks
 from tidemark.sources.tables import Tables
 
 
@@ -56,3 +60,36 @@ def test_days_are_run_one_after_another(spark, scratch_dir):
     done = {r.partition_date for r in t.partition_ledger.collect()}
     assert all(r.committed == (day in done) for day, r in report.items())
     assert report[end].committed
+
+
+def test_stop_inside_a_day_rewrite_loses_nothing(spark, scratch_dir, monkeypatch):
+    t = area(spark, scratch_dir)
+    kept = content(dedupe.kept_rows(t.raw_conversion))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "_install", stop)
+        with pytest.raises(KeyboardInterrupt):
+            backfill.drop_duplicate_keys(spark, t)
+    # The commit had deleted the folder of a day and not yet moved the new one in.
+    day = dedupe.surplus_rows(t.raw_conversion).agg(F.min("partition_date")).first()[0]
+    shutil.rmtree(f"{t.path('raw_conversion')}/partition_date={day}")
+    backfill.drop_duplicate_keys(spark, t)
+    assert content(t.raw_conversion) == kept
+
+
+def test_filled_hole_takes_the_place_of_a_later_copy(spark, scratch_dir):
+    t = area(spark, scratch_dir)
+    hole = dt.date(2024, 4, 1)
+    backfill.build_conversion_partitions(spark, t)
+    # Made up: a row of a later finished day turns up in the hole too.
+    later = dedupe.kept_rows(t.raw_conversion).where("partition_date > DATE'2024-04-05' and unique_key is not null").limit(1)
+    copy = later.withColumn("partition_date", F.lit(hole)).withColumn("ingest_seq", F.lit(10**9).cast("long"))
+    copy.write.mode("append").partitionBy("partition_date").parquet(t.path("raw_conversion"))
+    backfill.backfill_range(spark, t, hole, hole, resolver=identity.resolve_identities)
+    want = dedupe.kept_rows(t.raw_conversion).select(*backfill.CONVERSION_COLUMNS)
+    assert content(t.conversion) == content(want)
+    # The resolved match table is the one that other jobs read.
+    assert "as_of_2024-04-01" in Tables(spark, scratch_dir).path("customer_match")

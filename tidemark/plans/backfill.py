@@ -7,7 +7,8 @@ folder; partitioned tables are directories partitioned by ``partition_date``.
 
 Every job is safe to rerun after a crash: ingestion skips files already loaded, repairs in
 converge mode only add what is still missing, de-duplication and builds are idempotent
-rewrites of whole partitions, and the ledger records a day only once and only after that
+rewrites of whole partitions that the next job completes if they stopped half-way, a new
+version of the match table becomes current only when it is whole, and the ledger records a day only once and only after that
 day's data is written. Results that must not change while their own inputs are rewritten
 are materialised with a reliable checkpoint first.
 """
@@ -31,7 +32,7 @@ from tidemark.operators import repair as repair_ops
 from tidemark.plans import defaults
 from tidemark.operators.ordering import with_row_numbers
 from tidemark.sources.landing import classify_landing_lines, landed_rows, rejected_lines, select_landing_files
-from tidemark.sources.sinks import append_rows, replace_partitions, write_new
+from tidemark.sources.sinks import append_rows, finish_replacements, replace_partitions, write_new
 from tidemark.sources.tables import Tables, scan_if_present, scan_table
 
 PARTITION = "partition_date"
@@ -40,6 +41,8 @@ DROPPED = "dropped_duplicate"
 MATCH_TABLE_COLUMNS = [f.name for f in schemas.CUSTOMER_MATCH.fields]
 RAW_COLUMNS = [f.name for f in schemas.RAW_CONVERSION.fields]
 CONVERSION_COLUMNS = [f.name for f in schemas.CONVERSION.fields]
+# From identifiers and a day to (customer_id, og_customer_id).
+Resolver = Callable[[DataFrame, dt.date], DataFrame]
 
 
 def as_tables(spark: SparkSession, tables: str | Tables) -> Tables:
@@ -122,6 +125,7 @@ def ingest_files(spark: SparkSession, tables_dir: str | Tables, files: DataFrame
     :func:`ingest_landing_files`. Files loaded before are skipped, and of a file that a stopped
     run loaded in part only the missing rows are added, so a rerun loads every row once."""
     t = as_tables(spark, tables_dir)
+    finish_replacements(spark, t.path("raw_conversion"))
     files = files.select("source_file_name", "partition_date")
     classified = classify_landing_lines(t.landing_line, files)
     rows = landed_rows(classified)
@@ -219,25 +223,20 @@ def drop_duplicate_keys(spark: SparkSession, tables_dir: str | Tables, dates: It
     ``dropped_duplicate`` side table. Returns the raw rows of ``dates`` afterwards.
     """
     t = as_tables(spark, tables_dir)
+    finish_replacements(spark, t.path("raw_conversion"))
     raw = t.raw_conversion
     days = _all_days(raw) if dates is None else _days(dates)
     if days:
         _, dropped = dedupe.drop_duplicate_keys(raw, days)
         dropped = dropped.checkpoint()
-        per_day = {r[PARTITION]: r["n"] for r in dropped.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()}
-        if per_day:
+        rewrite = _all_days(dropped)
+        if rewrite:
             side = t.path(DROPPED)
             seen = scan_if_present(spark, side, schemas.TABLES["raw_conversion"], DROPPED)
             new_dropped = dropped if seen is None else dropped.join(seen.select("ingest_seq"), "ingest_seq", "left_anti")
             append_rows(new_dropped.select(*RAW_COLUMNS), side, PARTITION)
-            rewrite = sorted(per_day)
-            totals = {
-                r[PARTITION]: r["n"]
-                for r in raw.where(F.col(PARTITION).isin(rewrite)).groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()
-            }
-            nonempty = [d for d in rewrite if totals.get(d, 0) > per_day[d]]
             kept = raw.where(F.col(PARTITION).isin(rewrite)).join(dropped.select("ingest_seq"), "ingest_seq", "left_anti")
-            replace_partitions(spark, _for_partitioned_write(kept), t.path("raw_conversion"), rewrite, nonempty)
+            replace_partitions(spark, _for_partitioned_write(kept), t.path("raw_conversion"), rewrite)
     return as_tables(spark, tables_dir).raw_conversion.where(F.col(PARTITION).isin(days))
 
 
@@ -253,18 +252,15 @@ def build_conversion_partitions(
     raw rows de-duplication keeps, replacing only those partitions; a day without kept rows
     ends up empty. ``transform`` may reshape the projected rows. Returns the rebuilt days."""
     t = as_tables(spark, tables_dir)
+    finish_replacements(spark, t.path("raw_conversion"))
+    finish_replacements(spark, t.path("conversion"))
     raw = t.raw_conversion
     days = _all_days(raw) if dates is None else _days(dates)
     kept = dedupe.kept_rows(raw, days)
     built = kept.select(*CONVERSION_COLUMNS)
-    nonempty = None
     if transform is not None:
         built = transform(built).select(*CONVERSION_COLUMNS)
-    else:
-        # A day has kept rows when it has more rows than surplus ones: aggregations only.
-        counts = dedupe.surplus_per_day(raw).where(F.col(PARTITION).isin(days))
-        nonempty = [r[PARTITION] for r in counts.where(F.col("n_rows") > F.col("n_duplicate_rows")).collect()]
-    replace_partitions(spark, _for_partitioned_write(built), t.path("conversion"), days, nonempty)
+    replace_partitions(spark, _for_partitioned_write(built), t.path("conversion"), days)
     return as_tables(spark, tables_dir).conversion.where(F.col(PARTITION).isin(days))
 
 
@@ -365,16 +361,23 @@ def exact_repair_rounds(
 # --------------------------------------------------------------------------- identities
 
 def apply_identities(
-    spark: SparkSession, tables_dir: str | Tables, as_of: dt.date = defaults.AS_OF, out_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str | Tables,
+    as_of: dt.date = defaults.AS_OF,
+    out_path: str | None = None,
+    resolver: Resolver = identity.resolve_identities,
 ) -> DataFrame:
-    """Resolves identities as of ``as_of`` and merges them into the match table, written as
-    a new version at ``out_path`` (by default a new dataset beside the current one). The
-    version being read is never overwritten. Returns the new version."""
+    """Resolves identities as of ``as_of`` and merges them into the match table, written as a
+    new version beside the one being read and then made current: later jobs read it. With
+    ``out_path`` it is written there for review and changes nothing. Returns the new version."""
     t = as_tables(spark, tables_dir)
-    resolved = identity.resolve_identities(t.customer_identifier, as_of)
+    resolved = resolver(t.customer_identifier, as_of)
     merged = identity.apply_identities(t.customer_match, resolved, as_of)
-    out = out_path or f"{t.root}/customer_match.as_of_{as_of.isoformat()}_{uuid.uuid4().hex}.parquet"
+    file_name = f"customer_match.as_of_{as_of.isoformat()}_{uuid.uuid4().hex}.parquet"
+    out = out_path or f"{t.root}/{file_name}"
     write_new(merged.select(*MATCH_TABLE_COLUMNS), out)
+    if out_path is None:
+        t.make_current("customer_match", file_name)
     return scan_table(spark, out, schemas.CUSTOMER_MATCH, "customer_match")
 
 
@@ -401,10 +404,15 @@ def backfill_range(
     start: dt.date = defaults.START,
     end: dt.date = defaults.END,
     exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS,
+    resolver: Resolver | None = None,
 ) -> DataFrame:
     """Runs every pending day of ``[start, end]`` through ingest, de-duplication, build,
     coverage repair and ledger commit, in one set-based pass over all pending days.
 
+    With a ``resolver`` (such as :func:`identity.resolve_identities`) identities are resolved
+    as of each day before its repair. Each day then needs the match table that the day before
+    left, so the days run one after another.
+
     Returns, per pending day that has rows, the quality report (rows, surplus duplicates,
     strict gaps, status) of the combined raw and newly landed rows against the match table
     as it was before any repair. Pending days without rows stay pending.
@@ -415,16 +423,21 @@ def backfill_range(
     """
     t = as_tables(spark, tables_dir)
     pending = [r[PARTITION] for r in ledger.pending_partitions(spark, t.partition_ledger, start, end).collect()]
-    if not pending:
-        return spark.createDataFrame([], quality_schema())
+    report = spark.createDataFrame([], quality_schema())
+    for days in [pending] if resolver is None and pending else [[day] for day in sorted(pending)]:
+        report = report.unionByName(_run_days(spark, t, days, exclude_ids, resolver))
+    return report
+
 
+def _run_days(
+    spark: SparkSession, t: Tables, pending: list[dt.date], exclude_ids: Iterable[str], resolver: Resolver | None
+) -> DataFrame:
     # Load the pending days' files; the loaded rows rank after all existing ones, so the
     # raw table now holds exactly the combined rows.
-    ingest_landing_files(spark, tables_dir, pending)
+    ingest_landing_files(spark, t, pending)
 
     # Quality of the combined rows against the match table before any repair, frozen
     # before the rewrites below.
-    t = as_tables(spark, tables_dir)
     report = (
         quality.quality_report(t.raw_conversion, t.customer_match, exclude_ids)
         .where(F.col(PARTITION).isin(pending))
@@ -432,13 +445,24 @@ def backfill_range(
     )
     days_with_rows = [r[PARTITION] for r in report.select(PARTITION).collect()]
 
-    # Data writes, each idempotent.
-    drop_duplicate_keys(spark, tables_dir, days_with_rows)
-    build_conversion_partitions(spark, tables_dir, days_with_rows)
-    repair_coverage(spark, tables_dir, exclude_ids, mode="converge")
+    if not days_with_rows:
+        return report
+
+    # Data writes, each idempotent. A row of a pending day can take the place of a copy kept on
+    # a later, finished day. Copies dropped before count too: a run may have stopped after it.
+    raw = t.raw_conversion
+    dropped = scan_if_present(spark, t.path(DROPPED), schemas.TABLES["raw_conversion"], DROPPED)
+    known = raw if dropped is None else raw.unionByName(dropped)
+    displaced = displaced_days(known, raw.where(F.col(PARTITION).isin(days_with_rows)))
+    rebuilt = sorted({*days_with_rows, *displaced})
+    drop_duplicate_keys(spark, t, rebuilt)
+    build_conversion_partitions(spark, t, rebuilt)
+    if resolver is not None:
+        apply_identities(spark, t, days_with_rows[-1], resolver=resolver)
+    repair_coverage(spark, t, exclude_ids, mode="converge")
 
     # The ledger last: only days that have rows.
-    commit_partitions(spark, tables_dir, days_with_rows)
+    commit_partitions(spark, t, days_with_rows)
     return report
 
 
@@ -506,9 +530,7 @@ def backfill_day_by_day(
             drop_duplicate_keys(spark, t, [day])
         build_conversion_partitions(spark, t, [day])
         if resolve:
-            version = f"{t.root}/customer_match.as_of_{day.isoformat()}_{uuid.uuid4().hex}.parquet"
-            apply_identities(spark, t, day, version)
-            t = Tables(spark, t.root, {**t.paths, "customer_match": version})
+            apply_identities(spark, t, day)
         failing = lambda: coverage.failing_files(t.raw_conversion, t.customer_match, exclude_ids).count()
         before, rounds, inserted = failing(), 0, 0
         gaps = _repairable_gaps(t, day, exclude_ids)

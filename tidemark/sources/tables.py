@@ -9,11 +9,23 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schemas
 
 
+# Tables that jobs replace by whole new versions; the log tells which one is current.
+VERSIONED = ("customer_match",)
+TABLE_VERSION = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+    ]
+)
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -74,9 +86,27 @@ class Tables:
         self.paths = dict(paths or {})
 
     def path(self, name: str) -> str:
-        """Dataset path of ``name``: ``<root>/<name>.parquet`` unless overridden (for
-        example by a newer version of the match table)."""
-        return self.paths.get(name, f"{self.root}/{name}.parquet")
+        """Dataset path of ``name``: the given one, else its current version, else
+        ``<root>/<name>.parquet``."""
+        if name in self.paths:
+            return self.paths[name]
+        file_name = self._newest(name)["file_name"] if name in VERSIONED else None
+        return f"{self.root}/{file_name or name + '.parquet'}"
+
+    def _newest(self, name: str) -> dict:
+        log = scan_if_present(self.spark, f"{self.root}/table_version.parquet", TABLE_VERSION)
+        if log is None:
+            return {"version": 0, "file_name": None}
+        newest = F.max_by("file_name", "version").alias("file_name")
+        return log.where(F.col("table_name") == name).agg(F.coalesce(F.max("version"), F.lit(0)).alias("version"), newest).first().asDict()
+
+    def make_current(self, name: str, file_name: str) -> None:
+        """Makes the dataset ``<root>/<file_name>``, written before, the one that all jobs read
+        as table ``name`` from now on."""
+        line = (name, self._newest(name)["version"] + 1, file_name)
+        log = self.spark.createDataFrame([line], TABLE_VERSION).coalesce(1)
+        log.write.mode("append").parquet(f"{self.root}/table_version.parquet")
+        self.paths.pop(name, None)
 
     def read(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.path(name), schemas.TABLES[name], name)
