@@ -7,10 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import language, licenses, main_text, ngram_join, packing, quality, repeats, templates, token_files, toxicity
+from tidemark.llm.bytewords import blocks
 
 SCHEMA = "doc_id long, text string, lang string, n long, digest string, shingle string"
 
@@ -148,6 +150,20 @@ def test_reparameterised_question_is_found(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)]
 
 
+def leaks(item: str, *texts: str) -> list[int]:
+    """Indexes of the texts that give the item away."""
+    known = templates.Items([0], [item], templates.WINDOW)
+    return [b.first + found[0] for b in blocks(pa.array(texts)) for found in known.find(b)]
+
+
+def test_variants_do_not_hide_a_verbatim_question():
+    item = "A train leaves the station at 5 and travels 60 miles in 3 hours, then 60 miles in 5 hours. When does it arrive?"
+    variants = [item.replace("60", a).replace("5", b).replace("3", c) for a, b, c in [("70", "8", "2"), ("90", "2", "8"), ("40", "70", "9")]]
+    assert leaks(item, item, f"{item} {variants[0]}", " ".join([*variants, item]), " ".join(variants), words(1, 50)) == [0, 1, 2, 3]
+    pattern = "so kam der Hans und die Anna und der Anna und die Hans und der Otto und die Anna"
+    assert leaks(pattern, f"{pattern} und der Emil und die Ida und der Ida und die Emil und der Hans und die Ida") == [0]
+
+
 def test_toxicity_without_labels_is_defined(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score_toxicity(documents, labels, F.lit(True)).collect()} == {0.0}

@@ -2,9 +2,10 @@
 
 Texts are canonicalised: numbers, capitalised names and units become typed placeholders. An
 item is split into windows of canonical words, and documents are searched for equal windows.
-A document that holds enough of an item's windows is checked for consistency: a value of the
-item must always stand for the same value in the document, so that a re-parameterised question
-is caught and text that merely shares a sentence pattern is not.
+A place that holds enough of an item's windows is checked for consistency: a value of the item
+must always stand for the same value there, so that a re-parameterised question is caught and
+text that merely shares a sentence pattern is not. Each occurrence is checked by itself, so
+several variants of a question in one document do not hide each other.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ WINDOW = 5
 # Share of an item's windows that a document must hold, and of slots that must be consistent.
 COVERAGE = 0.8
 CONSISTENT = 0.8
+# Words by which parts of one occurrence may be displaced, besides an eighth of the item's length.
+SLACK = 4
 # Windows of items that a task holds at a time (12 bytes each); more items take more passes.
 WINDOWS_AT_ONCE = 1 << 22
 
@@ -90,27 +93,61 @@ class Items:
 
     def find(self, block: Block) -> Iterator[tuple[int, int, int, int, float]]:
         """(text, item, windows found, windows of the item, consistency) of each pair of a text
-        and an item that share windows."""
+        and an item that it gives away."""
         w, written = canonical(block)
         first, h = runs_of(w, self.window)
         lo, hi = np.searchsorted(self.key, h, "left"), np.searchsorted(self.key, h, "right")
         wide = hi - lo
         spot = np.repeat(hi - np.cumsum(wide), wide) + np.arange(int(wide.sum()))
         here, item, at = np.repeat(first, wide), self.item[spot], self.at[spot]
-        order = np.lexsort((at, item, w.text[here]))
+        if not len(here):
+            return
+        order = np.lexsort((at, here - at, item, w.text[here]))
         here, item, at = here[order], item[order], at[order]
-        text = w.text[here]
-        edge = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1])])) if len(text) else []
-        for a, b in zip(edge, [*edge[1:], len(text)]):
+        text, shift = w.text[here], here - at
+        edge = np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]))
+        pair = np.cumsum(edge) - 1
+        enough = self._may_suffice(pair, item[edge], at)
+        # Windows of one occurrence have nearly the same shift. Pairs lie too far apart to mix.
+        slack = SLACK + self.total[item] // 8
+        key = pair * (np.ptp(shift) + slack.max() + 1) + shift - shift.min()
+        near, far = np.searchsorted(key, key - slack, "left"), np.searchsorted(key, key + slack, "right")
+        heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]) & enough[pair])
+        size = np.searchsorted(key, key[heads], "right") - heads
+        heads = heads[np.lexsort((-size, pair[heads]))]
+        cuts = np.append(np.flatnonzero(edge), len(text))
+        for k in np.flatnonzero(enough):
+            a, b = cuts[k], cuts[k + 1]
             i = int(item[a])
-            found = len(np.unique(at[a:b]))
-            if found < COVERAGE * self.total[i]:
-                continue
-            reach = np.arange(self.window)
-            mine, theirs = (at[a:b, None] + reach).ravel(), (here[a:b, None] + reach).ravel()
-            slot = self.slots[i][mine]
-            pairs = np.unique(np.column_stack([mine[slot], theirs[slot]]), axis=0)
-            yield int(text[a]), i, found, int(self.total[i]), _consistency(self.values[i][pairs[:, 0]], written[pairs[:, 1]])
+            for c in heads[np.searchsorted(pair[heads], k) : np.searchsorted(pair[heads], k, "right")]:
+                part = slice(near[c], far[c])
+                closest = np.lexsort((np.abs(shift[part] - shift[c]), at[part]))
+                closest = closest[np.unique(at[part][closest], return_index=True)[1]] + near[c]
+                found = self._judged(i, at[closest], here[closest], written)
+                if found:
+                    break
+            else:
+                # Parts of an item that stand far apart count together if all of them agree.
+                found = self._judged(i, at[a:b], here[a:b], written)
+            if found:
+                yield int(text[a]), i, found[0], int(self.total[i]), found[1]
+
+    def _may_suffice(self, pair: np.ndarray, item: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Whether all windows that a pair shares, wherever they stand, could give its item away."""
+        shared = np.unique(pair * (int(at.max()) + 1) + at) // (int(at.max()) + 1)
+        return np.bincount(shared, minlength=len(item)) >= COVERAGE * self.total[item]
+
+    def _judged(self, i: int, at: np.ndarray, here: np.ndarray, written: np.ndarray) -> tuple[int, float] | None:
+        """(windows found, consistency) if windows ``at`` of item i, found at ``here``, give it away."""
+        found = len(np.unique(at))
+        if found < COVERAGE * self.total[i]:
+            return None
+        reach = np.arange(self.window)
+        mine, theirs = (at[:, None] + reach).ravel(), (here[:, None] + reach).ravel()
+        slot = self.slots[i][mine]
+        pairs = np.unique(np.column_stack([mine[slot], theirs[slot]]), axis=0)
+        agree = _consistency(self.values[i][pairs[:, 0]], written[pairs[:, 1]])
+        return (found, agree) if agree >= CONSISTENT else None
 
 
 def _consistency(mine: np.ndarray, theirs: np.ndarray) -> float:
@@ -150,7 +187,6 @@ def leaked_items(documents: DataFrame, items: DataFrame, window: int = WINDOW) -
                     (ids[b.first + text].as_py(), known.ids[item], n, total, agree)
                     for b in blocks(batch.column(1))
                     for text, item, n, total, agree in known.find(b)
-                    if agree >= CONSISTENT
                 ]
                 columns = list(zip(*found)) or [[]] * 5
                 types = [pa.int64()] * 4 + [pa.float64()]
