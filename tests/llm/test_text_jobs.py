@@ -164,6 +164,12 @@ def test_variants_do_not_hide_a_verbatim_question():
     assert leaks(pattern, f"{pattern} und der Emil und die Ida und der Ida und die Emil und der Hans und die Ida") == [0]
 
 
+def test_names_that_open_sentences_may_change():
+    item = "Tom has 12 apples. Tom gives 5 apples to Ann. How many apples does Tom have left?"
+    mixed = item.replace("does Tom", "does Eva").replace("Tom gives", "Ida gives")
+    assert leaks(item, item.replace("Tom", "Mia"), "So " + item.replace("Tom", "Mia"), item, mixed) == [0, 1, 2]
+
+
 def test_toxicity_without_labels_is_defined(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score_toxicity(documents, labels, F.lit(True)).collect()} == {0.0}

@@ -1,6 +1,7 @@
 """Benchmark questions that documents repeat, also with other numbers, names or units.
 
-Texts are canonicalised: numbers, capitalised names and units become typed placeholders. An
+Texts are canonicalised: numbers, capitalised names and units become typed placeholders. The
+capitalised word that opens a sentence is read both ways, as a name and as it is written. An
 item is split into windows of canonical words, and documents are searched for equal windows.
 A place that holds enough of an item's windows is checked for consistency: a value of the item
 must always stand for the same value there, so that a re-parameterised question is caught and
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bytewords import ALNUM, UPPER, Block, Words, blocks, mix, runs_of, words
+from tidemark.llm.bytewords import ALNUM, UPPER, Block, Words, blocks, mix, words
 
 # Words in a window.
 WINDOW = 5
@@ -41,30 +42,48 @@ _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 _SENTENCE_END = np.isin(np.arange(256), np.frombuffer(b".!?:;\n\"", np.uint8))
 
 
-def canonical(block: Block) -> tuple[Words, np.ndarray]:
-    """(words with placeholders for hashes, hashes of the words as written).
+def canonical(block: Block) -> tuple[Words, np.ndarray, np.ndarray]:
+    """(words with placeholders for hashes, hashes of the words as written, whether each word may
+    also be a name).
 
-    A word with a digit is a number. A capitalised word inside a sentence is a name. Words are
-    runs of letters, digits and non-ASCII characters.
+    A word with a digit is a number. A capitalised word inside a sentence is a name; one that opens
+    a sentence may be. Words are runs of letters, digits and non-ASCII characters.
     """
     w = words(block, ALNUM)
     if not len(w.hash):
-        return w, w.hash
+        return w, w.hash, np.zeros(0, bool)
     units = words(next(blocks(pa.array([" ".join(UNITS)]))), ALNUM).hash
     digits = np.concatenate([[0], np.cumsum(_DIGIT[block.data])])
     ends = np.concatenate([[0], np.cumsum(_SENTENCE_END[block.data])])
     before = np.concatenate([[0], w.end[:-1]])
     opening = np.ones(len(w.hash), bool)
     opening[1:] = (w.text[1:] != w.text[:-1]) | (ends[w.start[1:]] > ends[before[1:]])
-    named = UPPER[block.data[w.start]] & ~opening
+    capital = UPPER[block.data[w.start]]
     shape = np.where(np.isin(w.hash, units), _UNIT, w.hash)
-    shape = np.where(named, _NAME, shape)
+    shape = np.where(capital & ~opening, _NAME, shape)
     shape = np.where(digits[w.end] > digits[w.start], _NUMBER, shape)
-    return Words(w.text, w.start, w.end, shape), w.hash
+    return Words(w.text, w.start, w.end, shape), w.hash, capital & opening & (shape != _NUMBER)
 
 
-def _slots(shape: np.ndarray) -> np.ndarray:
-    return np.isin(shape, np.array([_NUMBER, _NAME, _UNIT]))
+def _windows(w: Words, either: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the first word, hash) of every run of ``size`` words inside one text, once for
+    each way to read its ``either`` words: as they are or as names."""
+    n = max(0, len(w.hash) - size + 1)
+    first = np.flatnonzero(w.text[:n] == w.text[size - 1 :][:n])
+    weight = np.cumprod(np.full(size, 0x9E3779B97F4A7C15, np.uint64))
+    h = np.zeros(len(first), np.uint64)
+    for k in range(size):
+        h += w.hash[first + k] * weight[k]
+    for k in range(size):
+        also = either[first + k]
+        named = h[also] + (_NAME - w.hash[first[also] + k]) * weight[k]
+        first, h = np.append(first, first[also]), np.append(h, named)
+    return first, mix(h)
+
+
+def _slots(shape: np.ndarray, written: np.ndarray, either: np.ndarray) -> np.ndarray:
+    """Whether each word of an item is a placeholder, or opens a sentence with a name of the item."""
+    return np.isin(shape, np.array([_NUMBER, _NAME, _UNIT])) | (either & np.isin(written, written[shape == _NAME]))
 
 
 class Items:
@@ -72,30 +91,29 @@ class Items:
 
     def __init__(self, ids: list, texts: list[str], window: int):
         self.ids, self.window = ids, window
-        keys, item, at, total = [], [], [], np.zeros(len(ids), np.int64)
+        keys, item, at = [], [], []
         self.values: list[np.ndarray] = []
         self.slots: list[np.ndarray] = []
         for block in blocks(pa.array(texts, pa.string())):
-            w, written = canonical(block)
-            first, h = runs_of(w, window)
+            w, written, either = canonical(block)
+            first, h = _windows(w, either, window)
             cuts = np.searchsorted(w.text, np.arange(len(block.bounds)))
             keys.append(h)
             item.append(w.text[first] + block.first)
             at.append(first - cuts[w.text[first]])
             self.values += [written[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-            self.slots += [_slots(w.hash[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+            self.slots += [_slots(w.hash[a:b], written[a:b], either[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
         empty = [np.zeros(0, np.int64)]
         key, item, at = (np.concatenate(x or empty) for x in (keys, item, at))
         order = np.argsort(key, kind="stable")
         self.key, self.item, self.at = key[order].astype(np.uint64), item[order], at[order]
-        np.add.at(total, item, 1)
-        self.total = total
+        self.total = np.array([max(0, len(v) - window + 1) for v in self.values], np.int64)
 
     def find(self, block: Block) -> Iterator[tuple[int, int, int, int, float]]:
         """(text, item, windows found, windows of the item, consistency) of each pair of a text
         and an item that it gives away."""
-        w, written = canonical(block)
-        first, h = runs_of(w, self.window)
+        w, written, either = canonical(block)
+        first, h = _windows(w, either, self.window)
         lo, hi = np.searchsorted(self.key, h, "left"), np.searchsorted(self.key, h, "right")
         wide = hi - lo
         spot = np.repeat(hi - np.cumsum(wide), wide) + np.arange(int(wide.sum()))
@@ -104,6 +122,9 @@ class Items:
             return
         order = np.lexsort((at, here - at, item, w.text[here]))
         here, item, at = here[order], item[order], at[order]
+        # Two windows may be equal in more than one reading.
+        fresh = np.append(True, (here[1:] != here[:-1]) | (item[1:] != item[:-1]) | (at[1:] != at[:-1]))
+        here, item, at = here[fresh], item[fresh], at[fresh]
         text, shift = w.text[here], here - at
         edge = np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]))
         pair = np.cumsum(edge) - 1
@@ -144,7 +165,8 @@ class Items:
             return None
         reach = np.arange(self.window)
         mine, theirs = (at[:, None] + reach).ravel(), (here[:, None] + reach).ravel()
-        slot = self.slots[i][mine]
+        # Unequal words that match are names, also where they open a sentence.
+        slot = self.slots[i][mine] | (self.values[i][mine] != written[theirs])
         pairs = np.unique(np.column_stack([mine[slot], theirs[slot]]), axis=0)
         agree = _consistency(self.values[i][pairs[:, 0]], written[pairs[:, 1]])
         return (found, agree) if agree >= CONSISTENT else None
