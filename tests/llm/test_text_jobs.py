@@ -170,6 +170,16 @@ def test_names_that_open_sentences_may_change():
     assert leaks(item, item.replace("Tom", "Mia"), "So " + item.replace("Tom", "Mia"), item, mixed) == [0, 1, 2]
 
 
+def test_quoted_parts_and_short_items_are_found():
+    item = words(5, 59, 10**6)
+    part = lambda n: words(6, 20) + " " + " ".join(item.split()[:n]) + " " + words(7, 20)
+    assert leaks(item, part(30), part(8), part(59)) == [0, 2]
+    plain = "which of these old wooden boats can carry the most sheep over the wide river today"
+    assert leaks(plain, plain.replace("carry", "bring"), plain[:40]) == [0]
+    assert leaks("Who wrote Hamlet?", "They asked: who wrote Hamlet? Who wrote Hamlet?", "Who wrote it?", "Hamlet") == [0]
+    assert leaks("?", "?", "a") == []
+
+
 def test_toxicity_without_labels_is_defined(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score_toxicity(documents, labels, F.lit(True)).collect()} == {0.0}

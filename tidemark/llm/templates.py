@@ -18,13 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bytewords import ALNUM, UPPER, Block, Words, blocks, mix, words
+from tidemark.llm.bytewords import ALNUM, UPPER, Block, Words, blocks, mix, runs_of, words
 
 # Words in a window.
 WINDOW = 5
-# Share of an item's windows that a document must hold, and of slots that must be consistent.
+# Share of an item that a document must hold, and of slots that must be consistent.
 COVERAGE = 0.8
 CONSISTENT = 0.8
+# Words that a place must share with an item of which it lacks some, and words in a row, equal as
+# written, that give an item away however long it is.
+PART_WORDS = 8
+QUOTED_WORDS = 13
 # Words by which parts of one occurrence may be displaced, besides an eighth of the item's length.
 SLACK = 4
 # Windows of items that a task holds at a time (12 bytes each); more items take more passes.
@@ -86,6 +90,13 @@ def _slots(shape: np.ndarray, written: np.ndarray, either: np.ndarray) -> np.nda
     return np.isin(shape, np.array([_NUMBER, _NAME, _UNIT])) | (either & np.isin(written, written[shape == _NAME]))
 
 
+def _equal(h: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (i, k) with ``h[i] == key[k]``; ``key`` is sorted."""
+    lo, hi = np.searchsorted(key, h, "left"), np.searchsorted(key, h, "right")
+    wide = hi - lo
+    return np.repeat(np.arange(len(h)), wide), np.repeat(hi - np.cumsum(wide), wide) + np.arange(int(wide.sum()))
+
+
 class Items:
     """Benchmark items of one pass: their windows, sorted for lookup, and slot values."""
 
@@ -107,17 +118,29 @@ class Items:
         key, item, at = (np.concatenate(x or empty) for x in (keys, item, at))
         order = np.argsort(key, kind="stable")
         self.key, self.item, self.at = key[order].astype(np.uint64), item[order], at[order]
-        self.total = np.array([max(0, len(v) - window + 1) for v in self.values], np.int64)
+        n_words = np.array([len(v) for v in self.values], np.int64)
+        self.total = np.maximum(n_words - window + 1, 1)
+        self.need = np.minimum(n_words, np.maximum(np.ceil(COVERAGE * n_words), PART_WORDS))
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in set(n_words[(n_words > 0) & (n_words < window)].tolist()):
+            which = np.flatnonzero(n_words == size)
+            whole = np.concatenate([self.values[i] for i in which])
+            _, h = runs_of(Words(np.repeat(which, size), whole, whole, whole), size)
+            order = np.argsort(h, kind="stable")
+            self.short[size] = h[order], which[order]
 
     def find(self, block: Block) -> Iterator[tuple[int, int, int, int, float]]:
         """(text, item, windows found, windows of the item, consistency) of each pair of a text
         and an item that it gives away."""
         w, written, either = canonical(block)
+        for size, (key, which) in self.short.items():
+            first, h = runs_of(Words(w.text, w.start, w.end, written), size)
+            place, spot = _equal(h, key)
+            for text, i in np.unique(np.column_stack([w.text[first[place]], which[spot]]), axis=0).tolist():
+                yield text, i, 1, 1, 1.0
         first, h = _windows(w, either, self.window)
-        lo, hi = np.searchsorted(self.key, h, "left"), np.searchsorted(self.key, h, "right")
-        wide = hi - lo
-        spot = np.repeat(hi - np.cumsum(wide), wide) + np.arange(int(wide.sum()))
-        here, item, at = np.repeat(first, wide), self.item[spot], self.at[spot]
+        place, spot = _equal(h, self.key)
+        here, item, at = first[place], self.item[spot], self.at[spot]
         if not len(here):
             return
         order = np.lexsort((at, here - at, item, w.text[here]))
@@ -129,11 +152,12 @@ class Items:
         edge = np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]))
         pair = np.cumsum(edge) - 1
         enough = self._may_suffice(pair, item[edge], at)
+        least = np.minimum(self.need, QUOTED_WORDS)
         # Windows of one occurrence have nearly the same shift. Pairs lie too far apart to mix.
         slack = SLACK + self.total[item] // 8
         key = pair * (np.ptp(shift) + slack.max() + 1) + shift - shift.min()
         near, far = np.searchsorted(key, key - slack, "left"), np.searchsorted(key, key + slack, "right")
-        heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]) & enough[pair])
+        heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]) & enough[pair] & ((far - near) * self.window >= least[item]))
         size = np.searchsorted(key, key[heads], "right") - heads
         heads = heads[np.lexsort((-size, pair[heads]))]
         cuts = np.append(np.flatnonzero(edge), len(text))
@@ -149,27 +173,42 @@ class Items:
                     break
             else:
                 # Parts of an item that stand far apart count together if all of them agree.
-                found = self._judged(i, at[a:b], here[a:b], written)
+                found = len(np.unique(at[a:b])) >= COVERAGE * self.total[i] and self._agreed(i, at[a:b], here[a:b], written)
             if found:
                 yield int(text[a]), i, found[0], int(self.total[i]), found[1]
 
     def _may_suffice(self, pair: np.ndarray, item: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Whether all windows that a pair shares, wherever they stand, could give its item away."""
-        shared = np.unique(pair * (int(at.max()) + 1) + at) // (int(at.max()) + 1)
-        return np.bincount(shared, minlength=len(item)) >= COVERAGE * self.total[item]
+        """Whether all words that a pair shares, wherever they stand, could give its item away."""
+        stride = int(at.max()) + 1 + self.window
+        shared = np.unique(pair * stride + at)
+        n_words = np.bincount(shared // stride, np.minimum(np.diff(shared, append=shared[-1] + self.window), self.window))
+        return n_words >= np.minimum(self.need[item], QUOTED_WORDS)
 
     def _judged(self, i: int, at: np.ndarray, here: np.ndarray, written: np.ndarray) -> tuple[int, float] | None:
-        """(windows found, consistency) if windows ``at`` of item i, found at ``here``, give it away."""
-        found = len(np.unique(at))
-        if found < COVERAGE * self.total[i]:
-            return None
+        """(windows found, consistency) if one occurrence gives item i away: the whole of it, or a
+        quoted part. Its windows ``at``, in order and each once, stand at ``here``."""
+        if np.minimum(np.diff(at, append=at[-1] + self.window), self.window).sum() >= self.need[i]:
+            found = self._agreed(i, at, here, written)
+            if found:
+                return found
+        breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(here) != 1)) + 1
+        for a, b in zip([0, *breaks], [*breaks, len(at)]):
+            n = b - a + self.window - 1
+            if n >= QUOTED_WORDS and (self.values[i][at[a] : at[a] + n] == written[here[a] : here[a] + n]).sum() >= QUOTED_WORDS:
+                found = self._agreed(i, at[a:b], here[a:b], written)
+                if found:
+                    return found
+        return None
+
+    def _agreed(self, i: int, at: np.ndarray, here: np.ndarray, written: np.ndarray) -> tuple[int, float] | None:
+        """(windows found, consistency) if the slots of windows ``at`` of item i agree with the text."""
         reach = np.arange(self.window)
         mine, theirs = (at[:, None] + reach).ravel(), (here[:, None] + reach).ravel()
         # Unequal words that match are names, also where they open a sentence.
         slot = self.slots[i][mine] | (self.values[i][mine] != written[theirs])
         pairs = np.unique(np.column_stack([mine[slot], theirs[slot]]), axis=0)
         agree = _consistency(self.values[i][pairs[:, 0]], written[pairs[:, 1]])
-        return (found, agree) if agree >= CONSISTENT else None
+        return (len(np.unique(at)), agree) if agree >= CONSISTENT else None
 
 
 def _consistency(mine: np.ndarray, theirs: np.ndarray) -> float:
@@ -185,10 +224,12 @@ def _consistency(mine: np.ndarray, theirs: np.ndarray) -> float:
 
 def leaked_items(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, item_id, n_windows, item_windows, consistency) of every document and item where
-    the document holds at least ``COVERAGE`` of the item's windows with consistent slots.
+    the document gives the item away: it holds at least ``COVERAGE`` of the item's words, or
+    ``QUOTED_WORDS`` of them in a row, with consistent slots.
 
-    Items with fewer than ``window`` words, empty or null ones match nothing; repeated items each
-    count. Items are searched in passes of bounded size, every pass over all documents. A null
+    An item with fewer than ``window`` words is one window and must stand as it is written, since
+    with placeholders it would match nearly anything. Empty and null items match nothing; repeated
+    items each count. Items are searched in passes of bounded size, every pass over all documents. A null
     text holds nothing. Other columns are ignored.
     """
     spark = documents.sparkSession
