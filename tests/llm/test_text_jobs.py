@@ -54,7 +54,7 @@ def test_near_duplicates_match_all_pairs(documents):
     assert found[3][1] == 1 and found[8][1] == 7
 
 
-def test_repeated_windows_match_brute_force(documents):
+def without_repeats_by_hand(documents):
     seen, expected = set(), {}
     for r in documents.orderBy("doc_id").collect():
         raw = (r.text or "").encode()
@@ -64,11 +64,34 @@ def test_repeated_windows_match_brute_force(documents):
                 covered[p : p + 100] = b"\1" * 100
             seen.add(raw[p : p + 100])
         expected[r.doc_id] = bytes(c for c, k in zip(raw, covered) if not k)
+    return expected
+
+
+def test_repeated_windows_match_brute_force(documents):
+    expected = without_repeats_by_hand(documents)
     rows = repeats.without_repeats(documents).collect()
     assert {r.doc_id: bytes(r.kept) for r in rows} == expected
     assert len(expected[2]) == 0 and len(expected[9]) < 450
 
 
+def test_a_common_line_does_not_gather_in_one_group(spark, monkeypatch):
+    line = "this short line stands in every text, whatever is around it."
+    rows = [(i, f"{words(i, 20, 10**6)} {line} {words(i % 50, 7, 10**6)} {words(-i, 12, 10**6)}") for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    merge_group, limit = repeats._merge_group, 1 << 18
+
+    def bounded(rows):
+        if rows["content"].str.len().sum() > limit:
+            raise MemoryError("too many segments in one group")
+        return merge_group(rows)
+
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 1 << 16)
+    monkeypatch.setattr(repeats, "_merge_group", bounded)
+    expected = without_repeats_by_hand(documents)
+    assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(documents).collect()} == expected
+    assert sum(len(t) for _, t in rows) > sum(map(len, expected.values()))
+
+
 def test_token_files_round_trip(spark, documents, scratch_dir):
     path, vocabulary = f"{scratch_dir}/ids", os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
     token_files.write_token_files(documents, path, vocabulary)

@@ -10,6 +10,8 @@ of each window is kept: the smallest doc_id, then the smallest offset.
    segments shard by shard into Burrows-Wheeler transforms, merges those by refining their
    interleave (see ``bwt``), and reads intervals of rotations with a common prefix of a window
    or more. Every window of an interval but the first is repeated.
+4. An anchor with more segments than a task should sort, such as a short line that stands in many
+   texts with different surroundings, is spread by the hashes of its single windows.
 
 Copies within one batch of rows are taken out before the shuffle, so a text that fills a third
 of the corpus does not gather in one task.
@@ -29,12 +31,15 @@ from pyspark.sql.types import StringType
 
 from tidemark.llm.bwt import Collection, join_strings, merge, transform
 from tidemark.llm.bytewords import blocks
-from tidemark.llm.passages import WINDOW, segments
+from tidemark.llm.passages import GRAM, WINDOW, segments
 from tidemark.llm.staging import staged
 
 # Bytes of segments that one task sorts and merges at a time, and bytes of one shard.
 GROUP_BYTES = 1 << 20
 SHARD_BYTES = 1 << 19
+# Bytes of the longest segment, and segments whose windows are hashed at a time.
+SEGMENT_BYTES = 2 * WINDOW - GRAM
+SEGMENTS_AT_ONCE = 4096
 
 _SEGMENT = "anchor long, segment long, doc_id long, start int, windows int, twin boolean"
 
@@ -81,6 +86,20 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(anchor, content, doc_id, start) of every window of the wanted segments, content as a hash."""
+    for batch in _cut_segments(batches):
+        for at in range(0, batch.num_rows, SEGMENTS_AT_ONCE):
+            part = batch.slice(at, SEGMENTS_AT_ONCE)
+            anchor, doc, start, windows = (part.column(k).to_numpy() for k in range(4))
+            digest = xxhash.xxh3_64_intdigest
+            content = [digest(raw[k : k + WINDOW]) for raw, n in zip(part.column(4).to_pylist(), windows.tolist()) for k in range(n)]
+            offset = np.arange(len(content)) - np.repeat(np.cumsum(windows) - windows, windows)
+            columns = [np.repeat(anchor, windows), np.array(content, np.uint64).view(np.int64), np.repeat(doc, windows), np.repeat(start, windows) + offset]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(t.to_pandas_dtype()), t) for c, t in zip(columns, types)], ["anchor", "content", "doc_id", "start"])
+
+
 def repeated_windows(strings: list[bytes], windows: np.ndarray, place: np.ndarray, shard_bytes: int = SHARD_BYTES):
     """(string, first, last) runs of windows that also stand at an earlier place.
 
@@ -184,16 +203,27 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         "doc_id", (F.shiftleft(F.col("start").cast("long"), 32) + F.col("start") + F.col("windows") + (WINDOW - 1)).alias("span")
     )
     compared = found.where(~later & F.col("mixed"))
-    total = compared.agg(F.sum(F.col("windows") + WINDOW)).first()[0] or 0
-    wanted = compared.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("wanted"))
+    crowded = F.col("n") > GROUP_BYTES // SEGMENT_BYTES
+    total, crowds = compared.agg(F.sum(F.when(~crowded, F.col("windows") + WINDOW)), F.max(crowded)).first()
+
+    def texts_with(rows: DataFrame) -> DataFrame:
+        wanted = rows.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("wanted"))
+        return known.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+
     intervals = (
-        known.join(wanted, "doc_id")
-        .select("doc_id", "text", "wanted")
+        texts_with(compared.where(~crowded))
         .mapInArrow(_cut_segments, "anchor long, doc_id long, start int, windows int, content binary")
-        .withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(1 + total // GROUP_BYTES)))
+        .withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(1 + (total or 0) // GROUP_BYTES)))
         .groupBy("group")
         .applyInPandas(_merge_group, "doc_id long, span long")
     )
+    if crowds:
+        single = texts_with(compared.where(crowded)).mapInArrow(_hash_windows, "anchor long, content long, doc_id long, start int")
+        ends = single.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        # Read back, so that a window found in very many texts can be split over tasks in the join.
+        shared = staged(ends.where("first <> last").drop("last"), "shared_windows")
+        again = single.join(shared, ["anchor", "content"]).where(place != F.col("first"))
+        intervals = intervals.unionByName(again.select("doc_id", (F.shiftleft(F.col("start").cast("long"), 32) + F.col("start") + WINDOW).alias("span")))
     return copies.unionByName(intervals).groupBy("doc_id").agg(F.collect_list("span").alias("span"))
 
 
