@@ -224,6 +224,11 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<nav><a href=x>x</a></nav>") == ""
 
 
+@pytest.mark.parametrize("tag", ['<svg class="icon"/>', "<svg/>", '<svg data-x="a>b" />', "<title-bar></title-bar>", "<template-card>", "<svg><path d='M0'/><text>x</text></svg>"])
+def test_main_text_after_icons_and_custom_elements(tag):
+    assert main_text.main_text(f"<body><main>{tag}<p>The article goes on after the tag.</p></main>") == "The article goes on after the tag."
+
+
 @pytest.mark.parametrize("job", [
     ngram_join.near_duplicates, repeats.without_repeats, quality.judged, licenses.licence_notices,
     lambda d: packing.packed(packing.token_lengths(d)), lambda d: language.predicted_languages(d, F.lit(True)),
