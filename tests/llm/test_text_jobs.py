@@ -224,6 +224,16 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<nav><a href=x>x</a></nav>") == ""
 
 
+def test_main_text_inside_a_form():
+    state = '<form method="post"><input type="hidden" name="state" value="x"><nav><a href="/">Home</a></nav><input name="q">'
+    short = "<p>A short article inside the form of its page.</p>"
+    long = "".join(f"<p>Paragraph {i} of an article that stands in the one form around the whole page.</p>" for i in range(8))
+    login = '<form><p>Enter your name and password to go on reading here.</p><input name="a"><input name="b"><select><option>c</select></form>'
+    assert main_text.main_text(f"<body>{state}<main>{short}</main></form>") == "A short article inside the form of its page."
+    assert main_text.main_text(f"<body>{state}<div>{long}</div></form>").count("Paragraph") == 8
+    assert main_text.main_text(f"<body><div>{long}</div>{login}").count("password") == 0
+
+
 @pytest.mark.parametrize("tag", ['<svg class="icon"/>', "<svg/>", '<svg data-x="a>b" />', "<title-bar></title-bar>", "<template-card>", "<svg><path d='M0'/><text>x</text></svg>"])
 def test_main_text_after_icons_and_custom_elements(tag):
     assert main_text.main_text(f"<body><main>{tag}<p>The article goes on after the tag.</p></main>") == "The article goes on after the tag."

@@ -10,7 +10,7 @@ are capacities between blocks.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -32,8 +32,13 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Tags that hold no article text, and those that hold it.
-ASIDE_TAGS = set("nav footer aside form menu button dialog".split())
+ASIDE_TAGS = set("nav footer aside menu button dialog".split())
 ARTICLE_TAGS = {"article", "main"}
+# A form with fields holds no article text if it has at most so many characters, and so many more
+# for each field. Longer ones may enclose a whole page.
+FIELD_TAGS = {"input", "select", "textarea", "button"}
+FORM_TEXT, FIELD_TEXT = 200, 40
+_HIDDEN = re.compile(r"\btype\s*=\s*[\"']?hidden\b", re.I)
 # Words in class, id and role names: reader comments, other boilerplate, and page furniture that
 # may also name parts of an article.
 COMMENT_WORDS = set("comment comments commentlist respond disqus replies".split())
@@ -80,7 +85,10 @@ def _section(tag: str, names: str, outer: int) -> int:
 def page_blocks(html: str) -> list[Block]:
     """Text blocks of a page in order. Tags may be left open or cross each other."""
     blocks: list[Block] = []
-    stack = [("", OPEN, 0)]
+    stack = [("", OPEN, 0, 0)]
+    # For each block its form, if any, and what it costs more if that form holds no article.
+    inside: list[tuple[int, float]] = []
+    fields: Counter[int] = Counter()
     parts: list[str] = []
     linked = in_link = made = 0
 
@@ -88,11 +96,12 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            tag, section, _ = stack[-1]
+            tag, section, _, form = stack[-1]
             parent = stack[-2][2] if len(stack) > 1 and tag in TAG_COST else stack[-1][2]
             cost = SECTION_COST[section] + TAG_COST.get(tag, 0.0) + min(len(text) / 100, 2.0) - 0.4
             cost -= 2.5 * (linked > len(text) / 2)
             blocks.append(Block(text, parent, cost))
+            inside.append((form, SECTION_COST[NEVER] - SECTION_COST[section]))
         parts.clear()
         linked = 0
 
@@ -103,6 +112,8 @@ def page_blocks(html: str) -> list[Block]:
             linked += in_link * (m.start() - at)
         at = m.end()
         tag = (m[3] or "").lower()
+        if not m[2] and (tag or (m[1] or "").lower()) in FIELD_TAGS and not _HIDDEN.search(m[4] or ""):
+            fields[stack[-1][3]] += 1
         if tag == "a":
             in_link = int(not m[2])
         if not tag or tag in INLINE:
@@ -121,9 +132,16 @@ def page_blocks(html: str) -> list[Block]:
             if tag in TAG_COST and stack[-1][0] == tag:
                 stack.pop()
             made += 1
-            stack.append((tag, _section(tag, m[4] or "", stack[-1][1]), made))
+            form = made if tag == "form" else 0 if tag in ARTICLE_TAGS else stack[-1][3]
+            stack.append((tag, _section(tag, m[4] or "", stack[-1][1]), made, form))
     parts.append(html[at:])
     close_block()
+    length: Counter[int] = Counter()
+    for block, (form, _) in zip(blocks, inside):
+        length[form] += len(block.text)
+    for block, (form, more) in zip(blocks, inside):
+        if form and fields[form] and length[form] <= FORM_TEXT + FIELD_TEXT * fields[form]:
+            block.cost += more
     return blocks
 
 
