@@ -156,6 +156,17 @@ def test_licences(spark):
     assert found == {0: (1, 1, "mit"), 1: (1, 2, "cc-by-nc"), 2: (0, None, "gpl-3"), 3: (0, None, ""), 4: (0, None, "")}
 
 
+def test_licences_side_by_side(spark):
+    gpl, lgpl = "licensed under the GNU General Public License version 3", "licensed under the GNU Lesser General Public License version 3"
+    by, by_sa, by_nc = (f"licensed under CC BY{x} 4.0" for x in ("", "-SA", "-NC"))
+    expected = {
+        f"{gpl}; its library is {lgpl}": "gpl-3,lgpl-3", lgpl: "lgpl-3", f"{lgpl}, {lgpl}": "lgpl-3", gpl: "gpl-3",
+        f"Texts are {by}, pictures are {by_sa}": "cc-by,cc-by-sa", f"{by_sa} and {by_nc}": "cc-by-nc,cc-by-sa", f"{by_nc}; the rest is {by}": "cc-by,cc-by-nc",
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.licence_notices(rows).collect()} == dict(enumerate(expected.values()))
+
+
 def test_languages_are_told_apart(spark):
     rows = [(i, words(i, 60, 30), "aa") for i in range(8)] + [(20 + i, words(i, 60, 30)[::-1].replace("w", "q"), "bb") for i in range(8)] + [(50, "123 !", None), (51, None, "aa")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

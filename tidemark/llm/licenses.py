@@ -48,6 +48,8 @@ TEMPLATES = [
 CONTAINED_PERCENT = 90
 # Words in a window; windows overlap by half, so every notice up to that half lies in one.
 WINDOW = 48
+# Words by which a notice may be longer than its template where two templates claim one window.
+EXTRA_WORDS = (0, 1, 2, 4, 8, 16, 32)
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -82,7 +84,7 @@ def scanned(documents: DataFrame, templates: list[tuple[str, str]]) -> DataFrame
     def windows(words: Column, held: Column) -> Column:
         enough = reduce(lambda a, b: a | b, [F.size(F.array_intersect(held, literal(s))) >= needed(len(s)) for s in sets])
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW // 2 - 1, F.lit(0)), F.lit(WINDOW // 2))
-        cut = F.transform(starts, lambda i: F.array_intersect(F.slice(words, i + 1, WINDOW), literal(vocabulary)))
+        cut = F.transform(starts, lambda i: F.slice(words, i + 1, WINDOW))
         return F.when(enough, cut)
 
     row = let(
@@ -99,7 +101,8 @@ def scanned(documents: DataFrame, templates: list[tuple[str, str]]) -> DataFrame
 def matches(spark: SparkSession, scan: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     """(row, label, share) of every window and template where the window holds enough of the
     template, except where another template explains the same words better: it shares more words
-    with the window, or as many and lacks fewer."""
+    with the window, or as many and lacks fewer. A template that has a place of its own in the
+    window, where no other explains the words better, is kept."""
     counts = scan.select(F.explode("held").alias("word")).groupBy("word").count().orderBy("count", "word").collect()
     order = [r["word"] for r in counts]
     order += sorted({w for _, t in templates for w in t.split()} - set(order))
@@ -112,7 +115,8 @@ def matches(spark: SparkSession, scan: DataFrame, templates: list[tuple[str, str
     ordered = F.array(*[F.lit(w) for w in order])
     blocks = (
         scan.where("windows is not null")
-        .select("row", F.posexplode("windows").alias("block", "held"))
+        .select("row", F.posexplode("windows").alias("block", "words"))
+        .withColumn("held", F.array_intersect("words", ordered))
         .withColumn("held", F.transform(F.array_sort(F.transform("held", lambda w: F.array_position(ordered, w))), lambda k: F.get(ordered, k - 1)))
     )
     common = F.array_intersect("held", "terms")
@@ -120,13 +124,33 @@ def matches(spark: SparkSession, scan: DataFrame, templates: list[tuple[str, str
         blocks.select("*", F.size("held").alias("m"), F.posexplode("held").alias("j", "word"))
         .join(F.broadcast(prefixes), "word")
         .where("m >= need and size(terms) - i >= need and m - j >= need")
-        .select("row", "block", "template", "label", "need", "terms", common.alias("common"))
+        .select("row", "block", "template", "label", "need", "terms", "words", common.alias("common"))
         .where(F.size("common") >= F.col("need"))
         .distinct()
     )
-    best = found.groupBy("row", "block").agg(F.collect_set(F.struct("label", "common", F.size("terms").alias("size"))).alias("all"))
+    best = found.groupBy("row", "block", "words").agg(F.collect_set(F.struct("label", "common", "terms", "need", F.size("terms").alias("size"))).alias("all"))
+    shared = lambda words, x: F.size(F.array_intersect(words, x["terms"]))
     better = lambda x: lambda y: (F.size(F.array_except(x["common"], y["common"])) == 0) & ((F.size(y["common"]) > F.size(x["common"])) | (y["size"] < x["size"]))
-    kept = F.filter("all", lambda x: ~F.exists("all", better(x)))
+
+    def better_at(x: Column, start: Column, length: Column) -> Column:
+        """Whether a template explains the words from ``start`` on better than x, with as many words
+        on both sides as it is longer."""
+
+        def check(y: Column) -> Column:
+            more = F.greatest(y["size"] - x["size"], F.lit(0))
+            begin = F.greatest(start - more, F.lit(0))
+            near = F.slice("words", begin + 1, start + length + more - begin)
+            return (shared(near, y) > shared(near, x)) | ((shared(near, y) == shared(near, x)) & (y["size"] < x["size"]))
+
+        return F.exists(F.filter("all", better(x)), check)
+
+    def own_place(x: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains(x["terms"], F.get("words", i)))
+        holds = lambda i, n: shared(F.slice("words", i + 1, n), x) >= x["need"]
+        lengths = F.transform(F.array(*map(F.lit, EXTRA_WORDS)), lambda n: n + x["size"])
+        return F.exists(starts, lambda i: F.exists(lengths, lambda n: holds(i, n) & ~better_at(x, i, n)))
+
+    kept = F.filter("all", lambda x: ~F.exists("all", better(x)) | own_place(x))
     return best.select("row", F.explode(kept).alias("x")).select("row", "x.label", (F.size("x.common") / F.col("x.size")).alias("share"))
 
 
