@@ -15,6 +15,9 @@ TABLES = (
     "partition_ledger",
     "landing_file",
     "landing_line",
+    "repair_append",
+    "file_delivery",
+    "delivery_line",
 )
 
 

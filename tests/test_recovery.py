@@ -1,15 +1,14 @@
 """Jobs after a stop, over empty ranges, and over several days."""
 
 import datetime as dt
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.operators import dedupe, identity
-from tidemark.plans import backfill
-from tidemark.sources import sinks
+from tidemark.plans import backfill, daily
+from tidemark.sources import days
 from tidemark.sources.tables import Tables
 
 
@@ -22,27 +21,38 @@ def content(df):
     return sorted(map(str, df.drop("ingest_seq").collect()))
 
 
-def test_load_stopped_inside_a_file_is_completed(spark, scratch_dir):
+def stop(*args):
+    raise KeyboardInterrupt
+
+
+def test_stopped_load_is_invisible_and_completed(spark, scratch_dir, monkeypatch):
     t = area(spark, f"{scratch_dir}/whole")
     day = dt.date(2024, 5, 2)
+    before = content(t.raw_conversion)
     backfill.ingest_landing_files(spark, t, [day])
     whole = content(t.raw_conversion)
+    assert len(whole) > len(before)
 
     stopped = area(spark, f"{scratch_dir}/stopped")
-    partly = t.raw_conversion.where((F.col("partition_date") == F.lit(day)) & (F.col("ingest_seq") % 3 == 0))
-    partly.write.mode("append").partitionBy("partition_date").parquet(stopped.path("raw_conversion"))
+    with monkeypatch.context() as m:
+        # The rows are written, but not yet named in the table's log.
+        m.setattr(days, "append_rows", stop)
+        with pytest.raises(KeyboardInterrupt):
+            backfill.ingest_landing_files(spark, stopped, [day])
+    assert content(stopped.raw_conversion) == before
     for _ in range(2):
         backfill.ingest_landing_files(spark, stopped, [day])
         assert content(stopped.raw_conversion) == whole
+    assert stopped.read("raw_conversion").select("ingest_seq").distinct().count() == len(whole)
 
 
 def test_file_of_dropped_duplicates_is_not_loaded_again(spark, scratch_dir):
     t = area(spark, scratch_dir)
-    days = [dt.date(2024, 3, 6), dt.date(2024, 3, 21)]
-    backfill.ingest_landing_files(spark, t, days)
-    backfill.drop_duplicate_keys(spark, t, days)
+    late = [dt.date(2024, 3, 6), dt.date(2024, 3, 21)]
+    backfill.ingest_landing_files(spark, t, late)
+    backfill.drop_duplicate_keys(spark, t, late)
     before = t.raw_conversion.count()
-    backfill.ingest_landing_files(spark, t, days)
+    backfill.ingest_landing_files(spark, t, late)
     assert t.raw_conversion.count() == before
 
 
@@ -54,7 +64,7 @@ def test_clone_of_a_range_without_rows_is_empty(spark, scratch_dir):
 def test_days_are_run_one_after_another(spark, scratch_dir):
     t = area(spark, scratch_dir)
     end = dt.date(2024, 4, 29)
-    report = {r.partition_date: r for r in backfill.backfill_day_by_day(spark, t, dt.date(2024, 4, 1), end, resolve=False).collect()}
+    report = {r.partition_date: r for r in daily.backfill_day_by_day(spark, t, dt.date(2024, 4, 1), end, resolve=False).collect()}
     # Holes in the ledger and the days after its last entry.
     assert {dt.date(2024, 4, 1), dt.date(2024, 4, 28), end} <= set(report)
     done = {r.partition_date for r in t.partition_ledger.collect()}
@@ -64,20 +74,17 @@ def test_days_are_run_one_after_another(spark, scratch_dir):
 
 def test_stop_inside_a_day_rewrite_loses_nothing(spark, scratch_dir, monkeypatch):
     t = area(spark, scratch_dir)
-    kept = content(dedupe.kept_rows(t.raw_conversion))
-
-    def stop(*args):
-        raise KeyboardInterrupt
-
+    before, kept = content(t.raw_conversion), content(dedupe.kept_rows(t.raw_conversion))
+    reader = t.raw_conversion
     with monkeypatch.context() as m:
-        m.setattr(sinks, "_install", stop)
+        m.setattr(days, "append_rows", stop)
         with pytest.raises(KeyboardInterrupt):
             backfill.drop_duplicate_keys(spark, t)
-    # The commit had deleted the folder of a day and not yet moved the new one in.
-    day = dedupe.surplus_rows(t.raw_conversion).agg(F.min("partition_date")).first()[0]
-    shutil.rmtree(f"{t.path('raw_conversion')}/partition_date={day}")
+    assert content(t.raw_conversion) == before
     backfill.drop_duplicate_keys(spark, t)
     assert content(t.raw_conversion) == kept
+    # A reader that started before the rewrite still finds its files.
+    assert content(reader) == before
 
 
 def test_filled_hole_takes_the_place_of_a_later_copy(spark, scratch_dir):

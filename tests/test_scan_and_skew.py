@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duckdb_rows
 from tidemark import schemas
 from tidemark.plans import reports
-from tidemark.sources.tables import SchemaMismatch, Tables
+from tidemark.sources import SchemaMismatch, Tables
 
 
 def test_scan_rejects_missing_or_mistyped_columns(spark, scratch_dir):

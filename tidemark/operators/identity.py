@@ -24,14 +24,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalised_identifier
-from tidemark.session import checkpoint_dir
+from tidemark.session import checkpoint_dir, scratch_path
 
 # Rounds of large-star + small-star before giving up.
 MAX_ROUNDS = 60
+# Longest chain of shared identifiers that is followed.
+MAX_LINKS = 10_000
 
 
 class IterationLimitReached(RuntimeError):
@@ -133,6 +135,135 @@ def resolve_identities(identifiers: DataFrame, as_of: dt.date, max_rounds: int =
     ).select("customer_id", F.coalesce(F.col("root"), F.col("customer_id")).alias("og_customer_id"))
 
 
+def resolve_over_days(
+    identifiers: DataFrame, days: list[dt.date], max_rounds: int = MAX_ROUNDS
+) -> tuple[DataFrame, DataFrame]:
+    """What :func:`resolve_identities` gives for the first of the ascending ``days``, and every
+    change on a later one: (customer_id, day, og_customer_id).
+
+    Only the first day is resolved from nothing. Identifiers first seen later link whole groups of
+    that day. Such a link holds from its day on, so it is repeated for the days from there, with the
+    day in front of both names: one search for components then answers all days. Its size follows the
+    new links and the number of days, not the history.
+    """
+    first, last = days[0], days[-1]
+    resolved = resolve_identities(identifiers, first, max_rounds).checkpoint()
+    usable = identifiers.where(F.col("first_seen").isNotNull() & (F.col("first_seen") <= F.lit(last))).select(
+        "customer_id", "id_type", normalised_identifier(F.col("id_value")).alias("id_value"), "first_seen"
+    ).where(F.col("id_value").isNotNull())
+    fresh = usable.where(F.col("first_seen") > F.lit(first)).select("id_type", "id_value").distinct()
+    run = F.array(*[F.lit(d) for d in days])
+    groups = (
+        usable.join(fresh, ["id_type", "id_value"], "left_semi")
+        .join(resolved, "customer_id")
+        .groupBy("id_type", "id_value", "og_customer_id")
+        .agg(F.min("first_seen").alias("_seen"))
+        # The first day of the run on which the group holds the identifier.
+        .withColumn("_from", F.element_at(F.filter(run, lambda d: d >= F.col("_seen")), 1))
+    )
+    oldest = groups.groupBy("id_type", "id_value").agg(F.min(F.struct("_from", "og_customer_id")).alias("_oldest"))
+    links = (
+        groups.join(oldest, ["id_type", "id_value"])
+        .select("og_customer_id", F.col("_oldest.og_customer_id").alias("_to"), "_from")
+        .where("og_customer_id <> _to")
+        .groupBy("og_customer_id", "_to")
+        .agg(F.min("_from").alias("_from"))
+        .select("og_customer_id", "_to", F.explode(F.filter(run, lambda d: d >= F.col("_from"))).alias("_day"))
+    )
+    named = lambda c: F.concat(F.date_format("_day", "yyyy-MM-dd"), F.col(c))
+    edges = links.select(F.greatest(named("og_customer_id"), named("_to")).alias("src"), F.least(named("og_customer_id"), named("_to")).alias("dst")).distinct()
+    merged = connected_components(edges, max_rounds).select(
+        F.substring("node", 11, 2**31 - 1).alias("_group"),
+        F.to_date(F.substring("node", 1, 10)).alias("day"),
+        F.substring("root", 11, 2**31 - 1).alias("_root"),
+    )
+    # A group only ever gets a smaller name, and keeps it until the next merge.
+    changes = merged.groupBy("_group", "_root").agg(F.min("day").alias("day")).where("_group <> _root")
+    changed = resolved.join(changes, F.col("og_customer_id") == F.col("_group"))
+    return resolved, changed.select("customer_id", "day", F.col("_root").alias("og_customer_id")).checkpoint()
+
+
+def apply_over_days(match: DataFrame, resolved: DataFrame, changes: DataFrame, first: dt.date) -> DataFrame:
+    """The match table after :func:`apply_identities` for every day of a run, from what
+    :func:`resolve_over_days` gives.
+
+    After the first day all open rows of a customer hold its resolved id. They end with its first
+    change; each change opens a row that lasts until the next. One-day self-matches from that day on
+    have no use any more.
+    """
+    begun = apply_identities(match, resolved, first)
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    changed = begun.join(changes.groupBy("customer_id").agg(F.min("day").alias("_first")), "customer_id", "left")
+    repair = (F.col("customer_id") == F.col("og_customer_id")) & (start == end)
+    gone = F.col("_first").isNotNull() & F.when(end.isNull(), start.isNull() | (start >= F.col("_first"))).otherwise(
+        F.coalesce(repair & (start >= F.col("_first")), F.lit(False))
+    )
+    kept = changed.where(~gone).withColumn("effective_end_date", F.coalesce(end, F.date_sub("_first", 1)))
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    opened = changes.select(
+        open_row_key(F.col("customer_id"), F.col("og_customer_id"), F.col("day")).alias("unique_customer_key"),
+        "customer_id",
+        "og_customer_id",
+        F.col("day").alias("effective_start_date"),
+        F.date_sub(following, 1).alias("effective_end_date"),
+    )
+    return kept.select(opened.columns).unionByName(opened)
+
+
+def merge_paths(identifiers: DataFrame, as_of: dt.date, max_links: int = MAX_LINKS) -> DataFrame:
+    """For every customer resolved to another, the first step of its shortest chain of shared
+    identifiers there: (customer_id, og_customer_id, n_links, via_customer_id, via_id_type,
+    via_id_value). Ties go to the smallest neighbour, then type, then value.
+
+    A search in rounds, from all groups' smallest customers at once. Each round passes every
+    identifier of the customers found last to its other holders, as one row however many share it.
+    The customers found are appended to a table in the checkpoint folder, so plans stay small.
+    """
+    spark = identifiers.sparkSession
+    resolved = resolve_identities(identifiers, as_of).checkpoint()
+    merged = resolved.where("customer_id <> og_customer_id")
+    members = merged.select("customer_id").unionByName(merged.select(F.col("og_customer_id").alias("customer_id"))).distinct()
+    held = usable_identifiers(identifiers, as_of).join(members, "customer_id", "left_semi").checkpoint()
+    found = scratch_path(spark, "merge-paths")
+    step = "customer_id string, via struct<via_customer_id: string, id_type: string, id_value: string>"
+    read = lambda path: spark.read.schema(f"{step}, n_links long").parquet(path)
+    roots = merged.select(F.col("og_customer_id").alias("customer_id")).distinct()
+    roots.withColumn("via", F.lit(None).cast(step.split(" ", 3)[3])).write.parquet(f"{found}/n_links=0")
+    for n in range(max_links + 1):
+        last = spark.read.schema(step).parquet(f"{found}/n_links={n}")
+        if last.isEmpty():
+            paths = read(found).where("n_links > 0").join(merged, "customer_id")
+            return paths.select(
+                "customer_id", "og_customer_id", "n_links", "via.via_customer_id",
+                F.col("via.id_type").alias("via_id_type"), F.col("via.id_value").alias("via_id_value"),
+            )
+        passed = held.join(last, "customer_id", "left_semi").groupBy("id_type", "id_value").agg(F.min("customer_id").alias("via_customer_id"))
+        rest = held.join(read(found), "customer_id", "left_anti")
+        via = F.min(F.struct("via_customer_id", "id_type", "id_value")).alias("via")
+        rest.join(passed.hint("rebalance"), ["id_type", "id_value"]).groupBy("customer_id").agg(via).write.parquet(f"{found}/n_links={n + 1}")
+    raise IterationLimitReached(f"chains of more than {max_links} identifiers")
+
+
+def merge_impact(identifiers: DataFrame, match: DataFrame, from_day: dt.date, to_day: dt.date) -> DataFrame:
+    """Customers whose resolved id changes between two days, with every match row that
+    :func:`apply_identities` as of ``to_day`` would close or remove, or one row with action 'none'."""
+    if from_day > to_day:
+        raise ValueError(f"{from_day} is after {to_day}")
+    resolved, changes = resolve_over_days(identifiers, sorted({from_day, to_day}))
+    changed = changes.select("customer_id", F.col("og_customer_id").alias("new_og_customer_id")).join(
+        resolved.withColumnRenamed("og_customer_id", "old_og_customer_id"), "customer_id"
+    )
+    open_rows = match.where(F.col("effective_end_date").isNull()).select(
+        F.col("customer_id").alias("_customer"), "og_customer_id", "unique_customer_key", "effective_start_date"
+    )
+    ends = (F.col("customer_id") == F.col("_customer")) & ~F.col("og_customer_id").eqNullSafe(F.col("new_og_customer_id"))
+    start = F.col("effective_start_date")
+    action = F.when(F.col("_customer").isNull(), "none").when(start.isNull() | (start >= F.lit(to_day)), "remove").otherwise("close")
+    return changed.join(open_rows, ends, "left").select(
+        "customer_id", "old_og_customer_id", "new_og_customer_id", "unique_customer_key", "effective_start_date", action.alias("action")
+    )
+
+
 def identity_group_sizes(resolved: DataFrame) -> DataFrame:
     """Distribution of group sizes: (group_size, n_groups, n_customers)."""
     sizes = resolved.groupBy("og_customer_id").agg(F.count(F.lit(1)).alias("group_size"))
@@ -141,10 +272,10 @@ def identity_group_sizes(resolved: DataFrame) -> DataFrame:
     )
 
 
-def open_row_key(customer: F.Column, og: F.Column, as_of: dt.date) -> F.Column:
+def open_row_key(customer: F.Column, og: F.Column, as_of: F.Column) -> F.Column:
     """Deterministic key of a match row opened by identity resolution, so a rerun after a
     crash produces the same row."""
-    return F.sha2(F.concat_ws("|", F.lit("open"), customer, og, F.lit(as_of.isoformat())), 256)
+    return F.sha2(F.concat_ws("|", F.lit("open"), customer, og, F.date_format(as_of, "yyyy-MM-dd")), 256)
 
 
 def apply_identities(match: DataFrame, resolved: DataFrame, as_of: dt.date) -> DataFrame:
@@ -167,7 +298,7 @@ def apply_identities(match: DataFrame, resolved: DataFrame, as_of: dt.date) -> D
     )
     added = res.join(has_open, "customer_id", "left_anti")
     new_rows = added.select(
-        open_row_key(F.col("customer_id"), F.col("_resolved"), as_of).alias("unique_customer_key"),
+        open_row_key(F.col("customer_id"), F.col("_resolved"), day).alias("unique_customer_key"),
         "customer_id",
         F.col("_resolved").alias("og_customer_id"),
         day.alias("effective_start_date"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import OPEN_END, covers, interval_end
@@ -132,3 +132,32 @@ def customers_without_match(raw: DataFrame, match: DataFrame) -> DataFrame:
     )
     known = match.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return per_customer.join(known, "customer_id", "left_anti")
+
+
+def compact_matches(match: DataFrame) -> DataFrame:
+    """The match table with as few rows as keep every customer's resolved ids on every day.
+
+    Rows of a customer and resolved id (NULL equals NULL) that overlap or follow each other without a
+    gap become one, under the key of the row that starts first (ties: the smallest key). An end of
+    3000-01-01 is written as open. Rows that cover no day or have no customer are left out.
+
+    Repairs repeat a day many times, so rows are first reduced to one per start day.
+    """
+    owner = ["customer_id", "og_customer_id"]
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    by_day = (
+        match.select("unique_customer_key", *owner, "effective_start_date", interval_end("effective_end_date").alias("effective_end_date"))
+        .where(F.col("customer_id").isNotNull() & (start <= end))
+        .groupBy(*owner, "effective_start_date")
+        .agg(F.max(end).alias("effective_end_date"), F.min("unique_customer_key").alias("unique_customer_key"))
+    )
+    by_start = Window.partitionBy(*owner).orderBy("effective_start_date")
+    reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(start <= F.date_add("_reach", 1), 0).otherwise(1)
+    merged = (
+        by_day.withColumn("_reach", reach)
+        .withColumn("_run", F.sum(opens).over(by_start))
+        .groupBy(*owner, "_run")
+        .agg(F.min_by("unique_customer_key", "effective_start_date").alias("unique_customer_key"), F.min(start).alias("effective_start_date"), F.max(end).alias("effective_end_date"))
+    )
+    return merged.select("unique_customer_key", *owner, "effective_start_date", F.nullif(end, F.lit(OPEN_END)).alias("effective_end_date"))

@@ -11,28 +11,31 @@ from tidemark.session import checkpoint_dir
 
 
 def with_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
-    """Adds ``name`` = 1, 2, ... following ``order``, which must be a total order.
+    """Adds ``name`` = 1, 2, ... following ``order``, which must be a total order."""
+    return with_running_total(df, order, F.lit(1), name)
 
-    A global ``row_number()`` would move every row into a single task. Instead rows are
-    range-partitioned on the order, numbered within each range, and shifted by the row
-    count of all earlier ranges. The range id is frozen with a reliable checkpoint before
-    it is read twice (for the numbers and for the counts): range bounds come from sampling
-    and partitions may be coalesced at run time, so recomputing it could disagree. The
-    offsets table has one row per range, a size bounded by the partition count, so
-    broadcasting it is safe. Needs a checkpoint directory.
+
+def with_running_total(df: DataFrame, order: Sequence[Column], amount: Column, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``amount`` over all rows up to and including the row, following
+    ``order``, which must be a total order.
+
+    A global window would move every row into a single task. Instead rows are range-partitioned
+    on the order, summed within each range, and shifted by the total of all earlier ranges. The
+    range id is frozen with a reliable checkpoint before it is read twice (for the sums and for
+    the totals): range bounds come from sampling and partitions may be coalesced at run time, so
+    recomputing it could disagree. The offsets table has one row per range, a size bounded by the
+    partition count, so broadcasting it is safe. Needs a checkpoint directory.
     """
     checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    numbered = ranged.withColumn("_local", local)
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_n"))
+    offsets = totals.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        numbered.join(F.broadcast(offsets), "_range", "inner")
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
+        ranged.withColumn("_local", F.sum(amount).over(inside))
+        .join(F.broadcast(offsets), "_range", "inner")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_range", "_local", "_offset")
     )
 

@@ -5,11 +5,10 @@ Each job takes the folder of a writable backfill area (see :class:`Tables`). The
 modelled and match tables, the ledger and the quarantine are Parquet datasets in that
 folder; partitioned tables are directories partitioned by ``partition_date``.
 
-Every job is safe to rerun after a crash: ingestion skips files already loaded, repairs in
-converge mode only add what is still missing, de-duplication and builds are idempotent
-rewrites of whole partitions that the next job completes if they stopped half-way, a new
-version of the match table becomes current only when it is whole, and the ledger records a day only once and only after that
-day's data is written. Results that must not change while their own inputs are rewritten
+Every job is safe to rerun after a crash: a load or a rewrite of days takes effect as a whole or
+not at all, ingestion skips files already loaded, repairs in converge mode only add what is still
+missing, a new version of the match table becomes current only when it is whole, and the ledger
+records a day only once and only after that day's data is written. Results that must not change while their own inputs are rewritten
 are materialised with a reliable checkpoint first.
 """
 
@@ -22,22 +21,24 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from tidemark import schemas
 from tidemark.functions.dates import fallback_date, strict_date
 from tidemark.functions.predicates import eligible
-from tidemark.operators import coverage, dedupe, identity, ledger, quality
+from tidemark.operators import coverage, dedupe, identity, ledger, matches, quality
 from tidemark.operators import repair as repair_ops
 from tidemark.plans import defaults
-from tidemark.operators.ordering import with_row_numbers
-from tidemark.sources.landing import classify_landing_lines, landed_rows, rejected_lines, select_landing_files
-from tidemark.sources.sinks import append_rows, finish_replacements, replace_partitions, write_new
-from tidemark.sources.tables import Tables, scan_if_present, scan_table
+from tidemark.operators.ordering import with_running_total
+from tidemark.sources.days import write_days
+from tidemark.sources.landing import DATA, REJECTED, classify_landing_lines, landed_rows, rejected_lines, select_landing_files
+from tidemark.sources.scans import scan_if_present, scan_table
+from tidemark.sources.sinks import append_rows, write_new
+from tidemark.sources.tables import Tables
 
 PARTITION = "partition_date"
 REJECTS = "landing_reject"
 DROPPED = "dropped_duplicate"
+REPLACED = "replaced_file"
 MATCH_TABLE_COLUMNS = [f.name for f in schemas.CUSTOMER_MATCH.fields]
 RAW_COLUMNS = [f.name for f in schemas.RAW_CONVERSION.fields]
 CONVERSION_COLUMNS = [f.name for f in schemas.CONVERSION.fields]
@@ -122,73 +123,49 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str | Tables, days: It
 
 def ingest_files(spark: SparkSession, tables_dir: str | Tables, files: DataFrame) -> DataFrame:
     """Loads the landing files listed in ``files`` (source_file_name, partition_date); see
-    :func:`ingest_landing_files`. Files loaded before are skipped, and of a file that a stopped
-    run loaded in part only the missing rows are added, so a rerun loads every row once."""
+    :func:`ingest_landing_files`. All rows of a load appear at once, so files that have rows in
+    the raw table, or had some that de-duplication dropped, were loaded before and are skipped."""
     t = as_tables(spark, tables_dir)
-    finish_replacements(spark, t.path("raw_conversion"))
-    files = files.select("source_file_name", "partition_date")
-    classified = classify_landing_lines(t.landing_line, files)
-    rows = landed_rows(classified)
-    raw = t.raw_conversion
-    # A file's rows land only in its own day's partition, so only those partitions are read.
-    file_days = _all_days(files)
-    held = _held_rows(t, raw, file_days)
-    complete = (
-        rows.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("_announced"))
-        .join(held.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("_held")), "source_file_name")
-        .where("_held >= _announced")
-        .select("source_file_name")
-    )
+    known = _loaded_files(t, _all_days(files)).withColumn("_loaded", F.lit(True))
+    files = files.select("source_file_name", PARTITION).join(known, "source_file_name", "left").checkpoint()
+    lines = classify_landing_lines(t.landing_line, files.where("_loaded is null").drop("_loaded"))
+    lines = lines.where(F.col("kind").isin(DATA, REJECTED)).checkpoint()
 
-    rejects = rejected_lines(classified).join(complete, "source_file_name", "left_anti")
-    rejects_path = t.path(REJECTS)
-    seen = scan_if_present(spark, rejects_path, schemas.REJECTED_LINE, REJECTS)
+    rejects = rejected_lines(lines)
+    seen = scan_if_present(spark, t.path(REJECTS), schemas.REJECTED_LINE, REJECTS)
     if seen is not None:
         rejects = rejects.join(seen.select("source_file_name", "line_no"), ["source_file_name", "line_no"], "left_anti")
-    append_rows(rejects.select(*[f.name for f in schemas.REJECTED_LINE.fields]), rejects_path, PARTITION)
+    append_rows(rejects.select(*[f.name for f in schemas.REJECTED_LINE.fields]), t.path(REJECTS), PARTITION)
 
-    new_rows = _missing_rows(rows.join(complete, "source_file_name", "left_anti"), held)
-    typed = rank_after(raw, new_rows, t.landing_file)
-    append_rows(_for_partitioned_write(typed), t.path("raw_conversion"), PARTITION)
-    return rows
+    rows = landed_rows(lines)
+    write_days(_for_partitioned_write(rank_after(t.raw_conversion, rows, t.landing_file)), t.path("raw_conversion"))
+    again = classify_landing_lines(t.landing_line, files.where("_loaded").drop("_loaded"))
+    return rows.unionByName(landed_rows(again))
 
 
-def _held_rows(t: Tables, raw: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Rows of ``days`` that were loaded before, those that de-duplication dropped included."""
-    held = raw.where(F.col(PARTITION).isin(days)).select(*RAW_COLUMNS[1:])
+def _loaded_files(t: Tables, days: list[dt.date]) -> DataFrame:
+    """Names of the files loaded for ``days``; a file's rows all belong to its own day."""
+    names = t.raw_conversion.where(F.col(PARTITION).isin(days)).select("source_file_name")
     dropped = scan_if_present(t.spark, t.path(DROPPED), schemas.TABLES["raw_conversion"], DROPPED)
     if dropped is not None:
-        held = held.unionByName(dropped.where(F.col(PARTITION).isin(days)).select(*RAW_COLUMNS[1:]))
-    return held.where(F.col("source_file_name").isNotNull())
-
-
-def _missing_rows(rows: DataFrame, held: DataFrame) -> DataFrame:
-    """Rows of ``rows`` that ``held`` lacks, counting equal rows. A load that stopped while its
-    files were being committed left part of an extract file; this is the rest of it."""
-    content = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in RAW_COLUMNS[1:]])
-    copies = held.join(rows.select("source_file_name").distinct(), "source_file_name", "left_semi").groupBy(
-        "source_file_name", content.alias("_content")
-    ).agg(F.count(F.lit(1)).alias("_copies"))
-    number = F.row_number().over(Window.partitionBy("source_file_name", "_content").orderBy("line_no"))
-    numbered = rows.withColumn("_content", content).withColumn("_number", number)
-    return (
-        numbered.join(copies, ["source_file_name", "_content"], "left")
-        .where(F.col("_number") > F.coalesce("_copies", F.lit(0)))
-        .select(*rows.columns)
-    )
+        names = names.unionByName(dropped.where(F.col(PARTITION).isin(days)).select("source_file_name"))
+    replaced = scan_if_present(t.spark, t.path(REPLACED), schemas.FILE_CONTENT, REPLACED)
+    if replaced is not None:
+        names = names.unionByName(replaced.select("source_file_name"))
+    return names.where(F.col("source_file_name").isNotNull()).distinct()
 
 
 def rank_after(raw: DataFrame, new_rows: DataFrame, landing_file: DataFrame) -> DataFrame:
     """Gives landed rows ingest_seq values above every value in ``raw``, in order of their
-    file's first arrival, then file name, then line number; returns raw-table columns."""
+    file's first arrival, then file name, then line number; returns raw-table columns. Numbers
+    of lines that hold no row stay unused."""
     arrivals = landing_file.groupBy("source_file_name").agg(F.min("arrived_at").alias("_arrived"))
     base = raw.agg(F.coalesce(F.max("ingest_seq"), F.lit(-1)).alias("b")).first()["b"]
-    ordered = with_row_numbers(
-        new_rows.join(arrivals, "source_file_name", "inner"),
-        [F.col("_arrived").asc(), F.col("source_file_name").asc(), F.col("line_no").asc()],
-        "_row_no",
-    )
-    return ordered.select((F.lit(base) + F.col("_row_no")).cast("bigint").alias("ingest_seq"), *RAW_COLUMNS[1:])
+    lines = new_rows.groupBy("source_file_name").agg(F.max("line_no").alias("_lines")).join(arrivals, "source_file_name")
+    order = [F.col("_arrived").asc(), F.col("source_file_name").asc()]
+    files = with_running_total(lines, order, F.col("_lines"), "_last").drop("_arrived")
+    seq = F.lit(base) + F.col("_last") - F.col("_lines") + F.col("line_no")
+    return new_rows.join(files, "source_file_name").select(seq.cast("bigint").alias("ingest_seq"), *RAW_COLUMNS[1:])
 
 
 def displaced_days(raw: DataFrame, new_rows: DataFrame) -> list[dt.date]:
@@ -223,7 +200,6 @@ def drop_duplicate_keys(spark: SparkSession, tables_dir: str | Tables, dates: It
     ``dropped_duplicate`` side table. Returns the raw rows of ``dates`` afterwards.
     """
     t = as_tables(spark, tables_dir)
-    finish_replacements(spark, t.path("raw_conversion"))
     raw = t.raw_conversion
     days = _all_days(raw) if dates is None else _days(dates)
     if days:
@@ -236,7 +212,7 @@ def drop_duplicate_keys(spark: SparkSession, tables_dir: str | Tables, dates: It
             new_dropped = dropped if seen is None else dropped.join(seen.select("ingest_seq"), "ingest_seq", "left_anti")
             append_rows(new_dropped.select(*RAW_COLUMNS), side, PARTITION)
             kept = raw.where(F.col(PARTITION).isin(rewrite)).join(dropped.select("ingest_seq"), "ingest_seq", "left_anti")
-            replace_partitions(spark, _for_partitioned_write(kept), t.path("raw_conversion"), rewrite)
+            write_days(_for_partitioned_write(kept), t.path("raw_conversion"), rewrite)
     return as_tables(spark, tables_dir).raw_conversion.where(F.col(PARTITION).isin(days))
 
 
@@ -252,15 +228,13 @@ def build_conversion_partitions(
     raw rows de-duplication keeps, replacing only those partitions; a day without kept rows
     ends up empty. ``transform`` may reshape the projected rows. Returns the rebuilt days."""
     t = as_tables(spark, tables_dir)
-    finish_replacements(spark, t.path("raw_conversion"))
-    finish_replacements(spark, t.path("conversion"))
     raw = t.raw_conversion
     days = _all_days(raw) if dates is None else _days(dates)
     kept = dedupe.kept_rows(raw, days)
     built = kept.select(*CONVERSION_COLUMNS)
     if transform is not None:
         built = transform(built).select(*CONVERSION_COLUMNS)
-    replace_partitions(spark, _for_partitioned_write(built), t.path("conversion"), days)
+    write_days(_for_partitioned_write(built), t.path("conversion"), days)
     return as_tables(spark, tables_dir).conversion.where(F.col(PARTITION).isin(days))
 
 
@@ -275,11 +249,13 @@ def repair_coverage(
     tables_dir: str | Tables,
     exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS,
     mode: str = "exact",
+    days: Iterable | None = None,
 ) -> DataFrame:
-    """Computes the coverage repair, appends it to the match table and returns the rows
-    appended. Existing match rows never change."""
+    """Computes the coverage repair for the purchases loaded on ``days`` (all if None), appends it
+    to the match table and returns the rows appended. Existing match rows never change."""
     t = as_tables(spark, tables_dir)
-    rows = repair_ops.repair_coverage(t.raw_conversion, t.customer_match, exclude_ids, mode).checkpoint()
+    raw = t.raw_conversion if days is None else t.raw_conversion.where(F.col(PARTITION).isin(_days(days)))
+    rows = repair_ops.repair_coverage(raw, t.customer_match, exclude_ids, mode).checkpoint()
     _append_matches(spark, t, rows)
     return rows
 
@@ -360,6 +336,11 @@ def exact_repair_rounds(
 
 # --------------------------------------------------------------------------- identities
 
+def match_version(label: str) -> str:
+    """File name for a new version of the match table."""
+    return f"customer_match.{label}_{uuid.uuid4().hex}.parquet"
+
+
 def apply_identities(
     spark: SparkSession,
     tables_dir: str | Tables,
@@ -373,7 +354,7 @@ def apply_identities(
     t = as_tables(spark, tables_dir)
     resolved = resolver(t.customer_identifier, as_of)
     merged = identity.apply_identities(t.customer_match, resolved, as_of)
-    file_name = f"customer_match.as_of_{as_of.isoformat()}_{uuid.uuid4().hex}.parquet"
+    file_name = match_version(f"as_of_{as_of.isoformat()}")
     out = out_path or f"{t.root}/{file_name}"
     write_new(merged.select(*MATCH_TABLE_COLUMNS), out)
     if out_path is None:
@@ -381,6 +362,16 @@ def apply_identities(
     return scan_table(spark, out, schemas.CUSTOMER_MATCH, "customer_match")
 
 
+def compact_customer_match(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Merges the match rows that repairs piled up (see :func:`matches.compact_matches`) into a new
+    version of the match table, makes it current once it is complete, and returns it."""
+    t = as_tables(spark, tables_dir)
+    file_name = match_version("compact")
+    write_new(matches.compact_matches(t.customer_match).select(*MATCH_TABLE_COLUMNS), f"{t.root}/{file_name}")
+    t.make_current("customer_match", file_name)
+    return t.customer_match
+
+
 # --------------------------------------------------------------------------- ledger
 
 def commit_partitions(spark: SparkSession, tables_dir: str | Tables, dates: Iterable | None = None) -> DataFrame:
@@ -448,15 +439,7 @@ def _run_days(
     if not days_with_rows:
         return report
 
-    # Data writes, each idempotent. A row of a pending day can take the place of a copy kept on
-    # a later, finished day. Copies dropped before count too: a run may have stopped after it.
-    raw = t.raw_conversion
-    dropped = scan_if_present(spark, t.path(DROPPED), schemas.TABLES["raw_conversion"], DROPPED)
-    known = raw if dropped is None else raw.unionByName(dropped)
-    displaced = displaced_days(known, raw.where(F.col(PARTITION).isin(days_with_rows)))
-    rebuilt = sorted({*days_with_rows, *displaced})
-    drop_duplicate_keys(spark, t, rebuilt)
-    build_conversion_partitions(spark, t, rebuilt)
+    clean_days(spark, t, days_with_rows)
     if resolver is not None:
         apply_identities(spark, t, days_with_rows[-1], resolver=resolver)
     repair_coverage(spark, t, exclude_ids, mode="converge")
@@ -466,6 +449,22 @@ def _run_days(
     return report
 
 
+def clean_days(spark: SparkSession, t: Tables, days: list[dt.date]) -> None:
+    """Removes the surplus rows of newly loaded ``days`` and rebuilds their conversions.
+
+    A row of such a day can take the place of a copy kept on a later, finished day, which is then
+    cleaned and rebuilt too. Copies dropped before count as well: a run may have stopped between
+    the two steps."""
+    raw = t.raw_conversion
+    dropped = scan_if_present(spark, t.path(DROPPED), schemas.TABLES["raw_conversion"], DROPPED)
+    known = raw if dropped is None else raw.unionByName(dropped)
+    rebuilt = sorted({*days, *displaced_days(known, raw.where(F.col(PARTITION).isin(days)))})
+    drop_duplicate_keys(spark, t, rebuilt)
+    # Nothing is surplus on these days any more.
+    clean = t.raw_conversion.where(F.col(PARTITION).isin(rebuilt)).select(*CONVERSION_COLUMNS)
+    write_days(_for_partitioned_write(clean), t.path("conversion"), rebuilt)
+
+
 def quality_schema() -> T.StructType:
     return T.StructType(
         [
@@ -478,78 +477,15 @@ def quality_schema() -> T.StructType:
     )
 
 
-DAY_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("partition_date", T.DateType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("n_duplicate_rows", T.LongType()),
-        T.StructField("n_failing_files_before", T.LongType()),
-        T.StructField("n_repair_rounds", T.IntegerType()),
-        T.StructField("n_inserted", T.LongType()),
-        T.StructField("n_failing_files_after", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("committed", T.BooleanType()),
-    ]
-)
-
-
-def backfill_day_by_day(
-    spark: SparkSession,
-    tables_dir: str | Tables,
-    start: dt.date = defaults.START,
-    end: dt.date = defaults.END,
-    exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS,
-    resolve: bool = True,
-    stop_on_failure: bool = False,
-) -> DataFrame:
-    """The sequential workflow, one day at a time over every pending day of ``[start, end]``,
-    holes in the ledger included: load the day's files, check and fix duplicate keys, rebuild the
-    day, resolve identities as of that day into a new match-table version, then repair coverage
-    exactly for as long as a round still lowers the number of gaps, and record the day in the
-    ledger.
-
-    A day is recorded when no purchase of it that has a date and a file lacks an identity on its
-    fallback date. The coverage test also counts purchases without a UTC demand date, which no
-    repair can cover; its failing files are reported but hold no day back. A day that stays
-    uncovered is not recorded; with ``stop_on_failure`` the run ends there. A day without rows
-    stays pending. Each day starts from the match table that the day before left. Returns one row
-    per day handled. For one pass over a whole range, use :func:`backfill_range`.
-    """
-    t = as_tables(spark, tables_dir)
-    pending = [r[PARTITION] for r in ledger.pending_partitions(spark, t.partition_ledger, start, end).collect()]
-    out = []
-    for day in sorted(pending):
-        ingest_landing_files(spark, t, [day])
-        counts = dedupe.surplus_per_day(t.raw_conversion).where(F.col(PARTITION) == F.lit(day)).first()
-        n_rows = counts["n_rows"] if counts else 0
-        n_dup = counts["n_duplicate_rows"] if counts else 0
-        if n_rows == 0:
-            out.append((day, 0, 0, None, 0, 0, None, "no_data", False))
-            continue
-        if n_dup > 0:
-            drop_duplicate_keys(spark, t, [day])
-        build_conversion_partitions(spark, t, [day])
-        if resolve:
-            apply_identities(spark, t, day)
-        failing = lambda: coverage.failing_files(t.raw_conversion, t.customer_match, exclude_ids).count()
-        before, rounds, inserted = failing(), 0, 0
-        gaps = _repairable_gaps(t, day, exclude_ids)
-        while gaps:
-            inserted += repair_coverage(spark, t, exclude_ids, mode="exact").count()
-            rounds += 1
-            left, gaps = gaps, _repairable_gaps(t, day, exclude_ids)
-            if gaps >= left:
-                break
-        if not gaps:
-            commit_partitions(spark, t, [day])
-        status = quality.STATUS_UNCOVERED if gaps else quality.STATUS_OK
-        out.append((day, n_rows, n_dup, before, rounds, inserted, failing(), status, not gaps))
-        if gaps and stop_on_failure:
-            break
-    return spark.createDataFrame(out, DAY_REPORT_SCHEMA)
-
-
-def _repairable_gaps(t: Tables, day: dt.date, exclude_ids: Iterable[str]) -> int:
-    """Purchases of ``day`` with a date and a file that no identity covers on that date."""
-    rows = t.raw_conversion.where((F.col(PARTITION) == F.lit(day)) & F.col("source_file_name").isNotNull())
-    return coverage.coverage_gaps(rows, t.customer_match, fallback_date(), exclude_ids).where(F.col("effective_date").isNotNull()).count()
+COMPACT_CUSTOMER_MATCH_SQL = """
+WITH m AS (
+  SELECT unique_customer_key AS k, customer_id AS c, og_customer_id AS o, effective_start_date AS s,
+         COALESCE(effective_end_date, DATE '3000-01-01') AS e FROM customer_match
+  WHERE customer_id IS NOT NULL AND effective_start_date <= COALESCE(effective_end_date, DATE '3000-01-01')),
+n AS (SELECT *, CASE WHEN s <= MAX(e) OVER (PARTITION BY c, o ORDER BY s, k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1
+                     THEN 0 ELSE 1 END AS opens FROM m),
+g AS (SELECT *, SUM(opens) OVER (PARTITION BY c, o ORDER BY s, k ROWS UNBOUNDED PRECEDING) AS run FROM n)
+SELECT arg_min(k, (s, k)) AS unique_customer_key, c AS customer_id, o AS og_customer_id, MIN(s) AS effective_start_date,
+       NULLIF(MAX(e), DATE '3000-01-01') AS effective_end_date
+FROM g GROUP BY c, o, run
+"""

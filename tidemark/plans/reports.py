@@ -667,10 +667,9 @@ SELECT source_file_name, first(partition_date ORDER BY arrived_at, partition_dat
 FROM landing_file GROUP BY source_file_name
 """
 
-LANDING_LINES_SQL = f"""
-WITH f AS ({ANNOUNCED_FILES_SQL}),
-l AS (SELECT l.source_file_name, l.line_no, l.line, f.partition_date, string_split(l.line, ',') AS p
-      FROM landing_line l JOIN f USING (source_file_name))
+def landing_lines_sql(lines: str) -> str:
+    """Each line of ``lines`` (with its file's day, and its fields ``p``) with kind, reason and values."""
+    return f"""
 SELECT source_file_name, line_no, partition_date,
        CASE WHEN line_no = 1 THEN 'header'
             WHEN regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') = '' THEN 'blank'
@@ -688,9 +687,16 @@ SELECT source_file_name, line_no, partition_date,
        CASE WHEN len(p) = 7 THEN try_strptime({_clean(5)}, '%Y-%m-%d %H:%M:%S') END AS demand_date,
        CASE WHEN len(p) = 7 THEN try_strptime({_clean(6)}, '%Y-%m-%d %H:%M:%S') END AS shipped_date,
        CASE WHEN len(p) = 7 THEN {_clean(7)} END AS unique_key
-FROM l
+FROM {lines}
 """
 
+
+LANDING_LINES_SQL = f"""
+WITH f AS ({ANNOUNCED_FILES_SQL}),
+l AS (SELECT l.source_file_name, l.line_no, l.line, f.partition_date, string_split(l.line, ',') AS p
+      FROM landing_line l JOIN f USING (source_file_name))
+{landing_lines_sql("l")}"""
+
 REJECT_SUMMARY_SQL = f"""
 SELECT source_file_name, reason, COUNT(*) AS n_lines FROM ({LANDING_LINES_SQL}) c
 WHERE kind = 'rejected' GROUP BY 1, 2

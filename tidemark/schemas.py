@@ -97,6 +97,42 @@ REJECTED_LINE = T.StructType(
     ]
 )
 
+# Log of the rows that repair runs appended to the match table.
+REPAIR_APPEND = T.StructType(
+    [
+        T.StructField("append_no", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("appended_at", T.TimestampNTZType()),
+        T.StructField("unique_customer_key", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("effective_date", T.DateType()),
+    ]
+)
+# Deliveries of extract files, and which of them the raw table holds in place of the first.
+FILE_DELIVERY = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("source_file_name", T.StringType()),
+        T.StructField("partition_date", T.DateType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+        T.StructField("content_hash", T.StringType()),
+    ]
+)
+DELIVERY_LINE = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+FILE_CONTENT = T.StructType(
+    [
+        T.StructField("source_file_name", T.StringType()),
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("content_hash", T.StringType()),
+    ]
+)
+
 TABLES = {
     "raw_conversion": RAW_CONVERSION,
     "conversion": CONVERSION,
@@ -105,6 +141,9 @@ TABLES = {
     "partition_ledger": PARTITION_LEDGER,
     "landing_file": LANDING_FILE,
     "landing_line": LANDING_LINE,
+    "file_delivery": FILE_DELIVERY,
+    "delivery_line": DELIVERY_LINE,
+    "repair_append": REPAIR_APPEND,
 }
 
 # Field order of a landing file's data line, after the header.

@@ -1,36 +1,13 @@
 """Table writers.
 
-Tables are plain Parquet datasets, so the writers use Spark's own write modes: append for
-append-only tables (match table, ledger, quarantine), dynamic partition overwrite to
-replace chosen days of a partitioned table, and a new path for a new table version.
-
-Dynamic overwrite deletes a day's folder before it moves the new one in. The new rows are
-therefore written beside the table and logged first: a replacement that stopped half-way is
-done again from those rows (:func:`finish_replacements`), so no day is ever lost.
+Tables are plain Parquet datasets. Append-only tables (match table, ledger, quarantine) are appended
+to; a new version of a table goes to a new path; tables that are rewritten by day go through
+:mod:`tidemark.sources.days`.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import uuid
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tidemark.sources.tables import scan_if_present
-
-PARTITION = "partition_date"
-REPLACEMENT = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("days", T.ArrayType(T.DateType())),
-        T.StructField("row_schema", T.StringType()),
-        T.StructField("done", T.BooleanType()),
-    ]
-)
+from pyspark.sql import DataFrame
 
 
 def append_rows(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -47,52 +24,3 @@ def write_new(df: DataFrame, path: str, partition_by: str | None = None) -> None
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
-
-
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, days: Iterable[dt.date]) -> None:
-    """Replaces the ``partition_date`` partitions ``days`` of the dataset at ``path`` with
-    the rows of ``df`` (which must only hold rows of those days and may read the table
-    itself). Partitions of other days are untouched; a day of ``days`` without rows in ``df``
-    is left empty, not stale."""
-    days = sorted(set(days))
-    if not days:
-        return
-    name, schema = uuid.uuid4().hex, df.schema.json()
-    write_new(df, _staged(path, name), PARTITION)
-    _log_replacement(spark, path, name, days, schema, False)
-    _install(spark, path, name, days, schema)
-    _log_replacement(spark, path, name, days, schema, True)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staged(path, name))
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def finish_replacements(spark: SparkSession, path: str) -> None:
-    """Completes replacements of days of the dataset at ``path`` that an earlier run began."""
-    log = scan_if_present(spark, f"{path}.replacements", REPLACEMENT)
-    if log is None:
-        return
-    begun = log.groupBy("name").agg(F.first("days").alias("days"), F.first("row_schema").alias("row_schema"), F.max("done").alias("done"))
-    for r in begun.where("not done").collect():
-        _install(spark, path, r["name"], r["days"], r["row_schema"])
-        _log_replacement(spark, path, r["name"], r["days"], r["row_schema"], True)
-
-
-def _staged(path: str, name: str) -> str:
-    return f"{path}.staged/{name}"
-
-
-def _log_replacement(spark: SparkSession, path: str, name: str, days: list[dt.date], schema: str, done: bool) -> None:
-    line = spark.createDataFrame([(name, days, schema, done)], REPLACEMENT)
-    append_rows(line.coalesce(1), f"{path}.replacements")
-
-
-def _install(spark: SparkSession, path: str, name: str, days: list[dt.date], schema: str) -> None:
-    """Puts staged rows in the place of the partitions of ``days``."""
-    columns = T.StructType.fromJson(json.loads(schema))
-    rows = spark.read.schema(columns).parquet(_staged(path, name))
-    written = {r[PARTITION] for r in rows.select(PARTITION).distinct().collect()}
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
-    empty = spark.createDataFrame([], T.StructType([f for f in columns if f.name != PARTITION]))
-    for day in sorted(set(days) - written):
-        # An empty file in the day's directory makes the partition read as empty.
-        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{PARTITION}={day.isoformat()}")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import dedupe
 from tidemark.plans import backfill, defaults
-from tidemark.sources.landing import classify_landing_lines, landed_rows
 from tidemark.sources.tables import Tables
 from tidemark.streaming.epochs import EpochLog
 from tidemark.streaming.landing_stream import ANNOUNCED_FILE_SCHEMA, _run, new_files
@@ -28,19 +27,17 @@ RAW_COLUMNS_WITHOUT_SEQ = [c for c in backfill.RAW_COLUMNS if c != "ingest_seq"]
 def backfill_batch(
     spark: SparkSession, tables_dir: str, files: DataFrame, exclude_ids: Iterable[str] = defaults.EXCLUDE_IDS
 ) -> list:
-    """Runs the backfill steps for the landing files in ``files``; returns the days touched."""
-    files = files.select("source_file_name", "partition_date").distinct().checkpoint()
+    """Runs the backfill steps for the landing files in ``files``; returns their days
+    that have rows."""
     t = Tables(spark, tables_dir)
-    new_rows = landed_rows(classify_landing_lines(t.landing_line, files))
+    files = files.select("source_file_name", "partition_date").distinct().checkpoint()
+    backfill.ingest_files(spark, t, files)
     file_days = backfill._all_days(files)
-    later = backfill.displaced_days(t.raw_conversion, new_rows)
-    backfill.ingest_files(spark, tables_dir, files)
-    days = sorted(set(file_days) | set(later))
-    backfill.drop_duplicate_keys(spark, tables_dir, days)
-    backfill.build_conversion_partitions(spark, tables_dir, days)
-    backfill.repair_coverage(spark, tables_dir, exclude_ids, mode="converge")
-    with_rows = backfill._all_days(Tables(spark, tables_dir).raw_conversion.where(F.col("partition_date").isin(file_days)))
-    backfill.commit_partitions(spark, tables_dir, with_rows)
+    days = backfill._all_days(t.raw_conversion.where(F.col("partition_date").isin(file_days)))
+    if days:
+        backfill.clean_days(spark, t, days)
+        backfill.repair_coverage(spark, t, exclude_ids, mode="converge")
+        backfill.commit_partitions(spark, t, days)
     return days
 
 
