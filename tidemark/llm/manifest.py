@@ -199,7 +199,7 @@ def check_rows(leaves: DataFrame) -> DataFrame:
     subroots = tree_roots(layers)
     trees = _placed(subroots.select(F.lit("").alias("tree"), F.lit(None).cast("long").alias("id"), F.col("tree").alias("digest"), F.col("top")))
     upper = build_layers(trees.select("tree", "at", "n", F.col("top").alias("digest")))
-    root = tree_roots(upper).select(F.col("top").alias("root"))
+    root = tree_roots(upper).first()
     no_siblings = F.array().cast("array<string>")
     last = trees.select("tree").distinct().select("tree", no_siblings.alias("before"), no_siblings.alias("after"))
     ways = open_blocks(upper, last).mapInPandas(_leaf_paths, PATHS).drop("tree")
@@ -209,7 +209,7 @@ def check_rows(leaves: DataFrame) -> DataFrame:
     checked = rows.groupBy("tree", block).cogroup(opened.groupBy("tree", "block")).applyInPandas(
         _check, "id long, digest binary, subroot binary, siblings binary, folded binary"
     )
-    return checked.crossJoin(F.broadcast(root))
+    return checked.withColumn("root", F.lit(bytes(root["top"]) if root else None).cast("binary"))
 
 
 def audited_documents(spark: SparkSession, tables: str) -> DataFrame:
