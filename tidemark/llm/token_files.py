@@ -33,8 +33,9 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 # Token ids in a block; it holds whole documents.
 BLOCK_TOKENS = 1 << 20
-# Words, and strings between white space, whose ids a worker process remembers.
-KNOWN_WORDS = 3 << 19
+# Bytes that a task spends on remembering the ids of words and of strings between white space, and
+# what Python needs for one of them besides its characters and ids.
+KNOWN_BYTES, ENTRY_BYTES = 96 << 20, 200
 
 # Ids below this are ranked by direct lookup.
 LARGEST_TABLE = 1 << 22
@@ -58,6 +59,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
+        self.bytes = 0
         self.whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         self.merged = tokenizer.model.tokenize
 
@@ -73,8 +75,13 @@ class WordIds(dict):
             found = self.whole(string)
             ids = struct.pack(f"<{len(found)}I", *found)
         self[string] = ids
+        self.bytes += len(string) + len(ids) + ENTRY_BYTES
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.bytes = 0
+
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words, which repeat a lot.
@@ -93,8 +100,8 @@ class WordEncoder:
         """Ids as little-endian 32-bit integers."""
         if "<|" in text or not _PLAIN.fullmatch(text):
             return np.array(self.known.whole(text), "<u4").tobytes()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if self.known.bytes > KNOWN_BYTES:
+            self.known.forget()
         return b"".join(map(self.known.__getitem__, text.lower().split()))
 
 
@@ -167,6 +174,8 @@ def _encode_blocks(path: str, end_id: int):
                     docs, texts, held, number = [], [], 0, number + 1
         if docs:
             yield block()
+        # The process may wait long for its next task.
+        encoder(path).known.forget()
 
     return run
 
