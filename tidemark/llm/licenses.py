@@ -64,13 +64,15 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(lower, _BETWEEN), "")
 
 
-def phrase_places(text: Column, words: Column, phrase: str) -> Column:
-    """Indexes of the words at which ``phrase`` starts. Texts without it skip the search."""
+def phrase_places(words: Column, phrase: str) -> Column:
+    """Indexes of the words at which ``phrase`` starts. Texts that lack one of its words skip the
+    search."""
     terms = phrase.split()
     here = lambda i: reduce(lambda a, b: a & b, [F.get(words, i + k) == t for k, t in enumerate(terms)])
     at = F.filter(F.transform(words, lambda w, i: F.when(w == terms[0], i)), lambda i: i.isNotNull())
     found = F.filter(at, lambda i: F.coalesce(here(i), F.lit(False)))
-    return F.when(text.rlike("(?i)" + _BETWEEN.join(terms)), found).otherwise(F.array().cast("array<int>"))
+    all_there = reduce(lambda a, b: a & b, [F.array_contains(words, t) for t in terms])
+    return F.when(all_there, found).otherwise(F.array().cast("array<int>"))
 
 
 def scanned(documents: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
@@ -91,7 +93,7 @@ def scanned(documents: DataFrame, templates: list[tuple[str, str]]) -> DataFrame
         split_words(text),
         lambda w: F.struct(
             F.size(w).alias("n_words"),
-            *[phrase_places(text, w, p).alias(f"places_{k}") for k, p in enumerate(PHRASES)],
+            *[phrase_places(w, p).alias(f"places_{k}") for k, p in enumerate(PHRASES)],
             let(F.array_intersect(w, literal(vocabulary)), lambda held: F.struct(held.alias("held"), windows(w, held).alias("windows"))).alias("h"),
         ),
     )
