@@ -256,3 +256,19 @@ def test_main_text_after_icons_and_custom_elements(tag):
 ])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_licence_scan_of_a_long_text_without_digits(spark):
+    text = "permitted use under many terms " * 30_000 + "under the MIT License"
+    row = licenses.licence_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_words, row.n_base, row.first_word) == (150_004, 1, 150_000)
+
+
+def test_token_memory_is_bounded(monkeypatch):
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", 2000)
+    texts = [words(i, 30) for i in range(20)]
+    limited = [encoder.encode(t) for t in texts]
+    assert encoder.known.bytes < 2000 + 60 * 300
+    monkeypatch.undo()
+    assert limited == [encoder.encode(t) for t in texts]

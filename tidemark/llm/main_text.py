@@ -14,6 +14,7 @@ from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +49,20 @@ ASIDE_WORDS = set(
     "widget breadcrumb breadcrumbs menu nav navbar navigation masthead topbar toolbar pagination pager login search".split()
 )
 FURNITURE_WORDS = {"header", "footer"}
+# A name with one of these tells what a section has or does, not what it is: has-sidebar, no-ads.
+STATE_WORDS = set("has no not with without is enabled disabled open closed results".split())
 CONTENT_WORDS = set("article content entry post story main".split())
 
+# A section that holds more than this share of a page's text is more than what its name says.
+MOST_TEXT = 0.5
+
 # How a section is judged: never content, probably not, unknown, probably content.
 NEVER, DOUBTFUL, OPEN, LIKELY = -2, -1, 0, 1
 SECTION_COST = {NEVER: -8.0, DOUBTFUL: -4.0, OPEN: 0.0, LIKELY: 3.0}
 TAG_COST = {"p": 1.0, "h1": 1.0, "h2": 0.5, "h3": 0.5, "blockquote": 0.5, "pre": 0.5, "li": -0.3, "td": -0.3}
 NEIGHBOURS, SIBLINGS = 0.6, 0.9
+# Cost of a block that is mostly a link: between other text, and in a row of links or alone.
+LINK_COST, LINKS_COST = 1.0, 2.5
 
 
 @dataclass
@@ -62,6 +70,7 @@ class Block:
     text: str
     parent: int
     cost: float
+    is_link: bool
 
 
 def _section(tag: str, names: str, outer: int) -> int:
@@ -69,7 +78,11 @@ def _section(tag: str, names: str, outer: int) -> int:
         return NEVER
     if tag in ASIDE_TAGS:
         return NEVER
-    words = {w for m in _NAMES.finditer(names) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if names else set()
+    words = set()
+    for m in _NAMES.finditer(names):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            pieces = set(re.split(r"[^a-z]+", name))
+            words |= set() if pieces & STATE_WORDS else pieces
     if tag not in ("html", "body"):
         if words & COMMENT_WORDS:
             return NEVER
@@ -82,9 +95,12 @@ def _section(tag: str, names: str, outer: int) -> int:
     return LIKELY if tag in ARTICLE_TAGS else outer
 
 
-def page_blocks(html: str) -> list[Block]:
-    """Text blocks of a page in order. Tags may be left open or cross each other."""
+def page_blocks(html: str, unnamed: frozenset[int] = frozenset()) -> list[Block]:
+    """Text blocks of a page in order. Tags may be left open or cross each other. The names of the
+    sections ``unnamed``, numbered as they open, are not looked at."""
     blocks: list[Block] = []
+    # Sections that their names call boilerplate, with the number of blocks before them.
+    named: dict[int, tuple[int, int]] = {}
     stack = [("", OPEN, 0, 0)]
     # For each block its form, if any, and what it costs more if that form holds no article.
     inside: list[tuple[int, float]] = []
@@ -99,12 +115,17 @@ def page_blocks(html: str) -> list[Block]:
             tag, section, _, form = stack[-1]
             parent = stack[-2][2] if len(stack) > 1 and tag in TAG_COST else stack[-1][2]
             cost = SECTION_COST[section] + TAG_COST.get(tag, 0.0) + min(len(text) / 100, 2.0) - 0.4
-            cost -= 2.5 * (linked > len(text) / 2)
-            blocks.append(Block(text, parent, cost))
+            blocks.append(Block(text, parent, cost, linked > len(text) / 2))
             inside.append((form, SECTION_COST[NEVER] - SECTION_COST[section]))
         parts.clear()
         linked = 0
 
+    def close_sections(k: int) -> None:
+        for _, _, number, _ in stack[k:]:
+            if number in named:
+                named[number] = (named[number][0], len(blocks))
+        del stack[k:]
+
     at = 0
     for m in _TOKEN.finditer(html):
         if m.start() > at:
@@ -126,16 +147,30 @@ def page_blocks(html: str) -> list[Block]:
         if m[2]:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == tag:
-                    del stack[k:]
+                    close_sections(k)
                     break
         elif tag not in VOID:
             if tag in TAG_COST and stack[-1][0] == tag:
-                stack.pop()
+                close_sections(len(stack) - 1)
             made += 1
             form = made if tag == "form" else 0 if tag in ARTICLE_TAGS else stack[-1][3]
-            stack.append((tag, _section(tag, m[4] or "", stack[-1][1]), made, form))
+            outer = stack[-1][1]
+            plain = _section(tag, "", outer)
+            section = plain if made in unnamed else _section(tag, m[4] or "", outer)
+            if section < min(plain, OPEN):
+                named[made] = (len(blocks), -1)
+            stack.append((tag, section, made, form))
     parts.append(html[at:])
     close_block()
+    close_sections(1)
+    before = [0, *accumulate(len(b.text) for b in blocks)]
+    wide = {k for k, (first, end) in named.items() if before[end] - before[first] > MOST_TEXT * before[-1]}
+    if wide:
+        return page_blocks(html, unnamed | wide)
+    for i, block in enumerate(blocks):
+        if block.is_link:
+            beside = [b for b in blocks[max(i - 1, 0) : i + 2] if b is not block and b.parent == block.parent]
+            block.cost -= LINKS_COST if not beside or any(b.is_link for b in beside) else LINK_COST
     length: Counter[int] = Counter()
     for block, (form, _) in zip(blocks, inside):
         length[form] += len(block.text)
@@ -148,39 +183,57 @@ def page_blocks(html: str) -> list[Block]:
 def minimum_cut(gain: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
     """Labels that maximise the gains of chosen nodes minus the ties between chosen and other.
 
-    Flow is pushed from nodes with positive gain to nodes with negative gain along shortest
-    paths until none is left; the nodes that then still have supply, or can be reached from it,
-    are on the source's side of the minimum cut.
+    A source feeds the nodes with positive gain, those with negative gain drain into a sink. Each
+    round measures the distances from the source once and then fills all shortest ways; what the
+    source still reaches when no way is left is its side of the minimum cut.
     """
-    room: list[dict[int, float]] = [{} for _ in gain]
+    source, sink = len(gain), len(gain) + 1
+    heads: list[int] = []
+    room: list[float] = []
+    leaving: list[list[int]] = [[] for _ in range(len(gain) + 2)]
+
+    def connect(a: int, b: int, there: float, back: float) -> None:
+        leaving[a].append(len(heads))
+        leaving[b].append(len(heads) + 1)
+        heads.extend((b, a))
+        room.extend((there, back))
+
+    for i, x in enumerate(gain):
+        if x:
+            connect(*((source, i) if x > 0 else (i, sink)), abs(x), 0.0)
     for a, b, weight in ties:
-        room[a][b] = room[a].get(b, 0.0) + weight
-        room[b][a] = room[b].get(a, 0.0) + weight
-    left = list(gain)
+        connect(a, b, weight, weight)
     while True:
-        before: dict[int, int] = {i: -1 for i, x in enumerate(left) if x > 1e-9}
-        queue, end = deque(before), -1
+        distance = {source: 0}
+        queue = deque(distance)
         while queue:
-            i = queue.popleft()
-            if left[i] < -1e-9:
-                end = i
+            node = queue.popleft()
+            for edge in leaving[node]:
+                if room[edge] > 1e-9 and heads[edge] not in distance:
+                    distance[heads[edge]] = distance[node] + 1
+                    queue.append(heads[edge])
+        if sink not in distance:
+            return [i in distance for i in range(len(gain))]
+        untried = [list(edges) for edges in leaving]
+        way: list[int] = []
+        while True:
+            node = heads[way[-1]] if way else source
+            if node == sink:
+                flow = min(room[edge] for edge in way)
+                for edge in way:
+                    room[edge] -= flow
+                    room[edge ^ 1] += flow
+                way = way[: next(k for k, edge in enumerate(way) if room[edge] <= 1e-9)]
+                continue
+            edges = untried[node]
+            while edges and not (room[edges[-1]] > 1e-9 and distance.get(heads[edges[-1]]) == distance[node] + 1):
+                edges.pop()
+            if edges:
+                way.append(edges[-1])
+            elif way:
+                untried[heads[way.pop() ^ 1]].pop()
+            else:
                 break
-            for j, free in room[i].items():
-                if free > 1e-9 and j not in before:
-                    before[j] = i
-                    queue.append(j)
-        if end < 0:
-            return [i in before for i in range(len(gain))]
-        path = [end]
-        while before[path[-1]] >= 0:
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path[:-1]))
-        flow = min(left[path[-1]], -left[end], *(room[a][b] for a, b in steps))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
 
 
 def main_text(html: str | None) -> str:
