@@ -203,7 +203,8 @@ def drop_duplicate_keys(spark: SparkSession, tables_dir: str | Tables, dates: It
     raw = t.raw_conversion
     days = _all_days(raw) if dates is None else _days(dates)
     if days:
-        _, dropped = dedupe.drop_duplicate_keys(raw, days)
+        # For all days, the keys held on chosen days need not be looked up first.
+        _, dropped = dedupe.drop_duplicate_keys(raw, None if dates is None else days)
         dropped = dropped.checkpoint()
         rewrite = _all_days(dropped)
         if rewrite:
