@@ -10,6 +10,7 @@ from tidemark.operators import dedupe, identity
 from tidemark.plans import backfill, daily
 from tidemark.sources import days
 from tidemark.sources.tables import Tables
+from tidemark.streaming.backfill_stream import backfill_batch
 
 
 def area(spark, scratch_dir):
@@ -100,3 +101,30 @@ def test_filled_hole_takes_the_place_of_a_later_copy(spark, scratch_dir):
     assert content(t.conversion) == content(want)
     # The resolved match table is the one that other jobs read.
     assert "as_of_2024-04-01" in Tables(spark, scratch_dir).path("customer_match")
+
+
+def test_stream_batch_stopped_after_deduplication_is_completed(spark, scratch_dir, monkeypatch):
+    t = area(spark, scratch_dir)
+    backfill.build_conversion_partitions(spark, t)
+    # Made up: a late file repeats a key that a later finished day holds.
+    later = dedupe.kept_rows(t.raw_conversion).where("partition_date > DATE'2024-04-05' and unique_key is not null").first()
+    name, day = "late/2024-03-06.csv", dt.date(2024, 3, 6)
+    line = f"c1,x1,2024-03-05 10:00:00,,,,{later.unique_key}"
+    spark.createDataFrame([(name, 1, "header"), (name, 2, line)], t.landing_line.schema).write.mode("append").parquet(t.path("landing_line"))
+    spark.createDataFrame([(name, day, dt.datetime(2024, 5, 30))], t.landing_file.schema).write.mode("append").parquet(t.path("landing_file"))
+    files = spark.createDataFrame([(name, day)], "source_file_name string, partition_date date")
+
+    def stop_at_build(df, path, replaces=()):
+        if path.endswith("/conversion.parquet"):
+            raise KeyboardInterrupt
+        days.write_days(df, path, replaces)
+
+    with monkeypatch.context() as m:
+        m.setattr(backfill, "write_days", stop_at_build)
+        with pytest.raises(KeyboardInterrupt):
+            backfill_batch(spark, scratch_dir, files)
+    backfill_batch(spark, scratch_dir, files)
+    found = t.conversion.where(F.col("partition_date").isin(day, later.partition_date))
+    kept = dedupe.kept_rows(t.raw_conversion, [day, later.partition_date]).select(*backfill.CONVERSION_COLUMNS)
+    assert content(found) == content(kept)
+    assert found.where(F.col("source_file_name") == name).count() == 1
