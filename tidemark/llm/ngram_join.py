@@ -105,7 +105,7 @@ def _rarest(size: int, percent: int, frequent, counts):
                 if len(common):
                     spot = np.minimum(np.searchsorted(common, values), len(common) - 1)
                     rank = np.where(common[spot] == values, often[spot], 0)
-                shingle, doc, n = [], [], []
+                shingle, doc = [], []
                 for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
                     if b == a:
                         continue
@@ -120,11 +120,9 @@ def _rarest(size: int, percent: int, frequent, counts):
                         rare = rare[np.argsort(rank[a:b], kind="stable")[:take]]
                     shingle.append(rare)
                     doc.append(np.full(len(rare), ids[block.first + i], np.int64))
-                    n.append(np.full(len(rare), b - a, np.int64))
                 if shingle:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(shingle).view(np.int64)), pa.array(np.concatenate(doc)), pa.array(np.concatenate(n))],
-                        ["shingle", "doc_id", "n"],
+                        [pa.array(np.concatenate(shingle).view(np.int64)), pa.array(np.concatenate(doc))], ["shingle", "doc_id"]
                     )
 
     return run
@@ -206,21 +204,32 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = staged(docs.mapInArrow(_profiles(size), "doc_id long, n long, digest binary"), "profiles")
-    classes = profiles.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("leader"))
-    members = staged(profiles.join(classes, "digest", "left").select("doc_id", "n", "leader"), "members")
-    leaders = members.select("doc_id", "leader").distinct()
+    copied = (
+        profiles.where("digest is not null and doc_id is not null")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last")
+        .select("digest", "first")
+    )
+    # The hint gives the aggregated side a shuffle of its own, so that adaptive execution can
+    # split a text with very many copies.
+    leader = F.when(F.col("digest").isNotNull(), F.coalesce("first", "doc_id")).alias("leader")
+    members = staged(profiles.join(copied.hint("rebalance"), "digest", "left").select("doc_id", "n", leader), "members")
+    leaders = members.where("leader is not null").distinct()
 
     common = sorted(((r["shingle"] & (2**64 - 1), r["n"]) for r in frequent_shingles(docs, size)))
     frequent = spark.sparkContext.broadcast(np.array([x for x, _ in common], np.uint64).tobytes())
     counts = spark.sparkContext.broadcast(np.array([n for _, n in common], np.int64).tobytes())
 
     rarest = staged(
-        docs.where("doc_id is not null").mapInArrow(_rarest(size, percent, frequent, counts), "shingle long, doc_id long, n long"),
+        docs.where("doc_id is not null").mapInArrow(_rarest(size, percent, frequent, counts), "shingle long, doc_id long"),
         "entries",
     )
-    shared = rarest.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    # Counting and joining read the same shuffle.
+    dealt = rarest.repartition("shingle")
+    shared = dealt.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     entries = (
-        rarest.join(shared.select("shingle"), "shingle")
+        dealt.join(shared.select("shingle"), "shingle")
         .join(leaders, "doc_id")
         .groupBy("shingle", F.col("leader").alias("doc_id"))
         .agg(F.max("n").alias("n"))
