@@ -175,6 +175,17 @@ def test_languages_are_told_apart(spark):
     assert found[50] == found[51] == "und"
 
 
+def test_every_sampled_document_has_its_share(spark):
+    # Invented texts; the extra column is named like one that the job uses inside.
+    rows = [(1, "a" * 90_000 + "b" * 90_000, "x", 7), (2, "c" * 50_000, "x", 7), (3, "short", "x", 7), (4, None, "x", 7)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, rank long")
+    ((name, text),) = language.language_samples(documents, F.lit(True))
+    third = language.SAMPLE_LETTERS // 3
+    assert name == "x" and "short" in text
+    assert all(abs(text.count(c) - n) < 5 for c, n in [("a", third // 2), ("b", third // 2), ("c", third)])
+    assert {r.lang_pred for r in language.predicted_languages(documents, F.lit(True)).collect()} == {"x", "und"}
+
+
 def test_reparameterised_question_is_found(spark):
     item = "A train from Paris leaves with 12 people and 30 bags, then 12 people leave it. How many people are on the train now?"
     docs = [(1, "intro text here. " + item.replace("12", "47").replace("30", "8").replace("Paris", "Rome")), (2, words(1, 50)), (3, None)]

@@ -25,6 +25,8 @@ from pyspark.sql.window import Window
 # Labelled documents and letters that one language is learned from.
 SAMPLE_DOCUMENTS = 40
 SAMPLE_LETTERS = 40_000
+# Places, spread over a long document, that its share of the letters comes from.
+EXCERPTS = 4
 # Letters parsed in one go; a phrase ends where a piece does.
 PIECE = 512
 PIECES_TOGETHER = 4096
@@ -84,7 +86,7 @@ class Languages:
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in samples]
-        texts = [letters(text)[:SAMPLE_LETTERS] for _, text in samples]
+        texts = [letters(text) for _, text in samples]
         alphabet = np.unique(np.concatenate(texts))
         self.alphabet = alphabet[alphabet > 0]
         width = len(self.alphabet) + 2
@@ -147,16 +149,26 @@ def learned(samples: tuple[tuple[str, str], ...]) -> Languages:
     return Languages(samples)
 
 
+def excerpts(text: Column, size: Column) -> Column:
+    """``size`` characters from places spread evenly over ``text``, or all of a shorter one."""
+    part = F.floor(size / EXCERPTS).cast("int")
+    starts = F.transform(
+        F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: (1 + F.floor(i * (F.length(text) - part) / (EXCERPTS - 1))).cast("int")
+    )
+    return F.when(F.length(text) <= size, text).otherwise(F.array_join(F.transform(starts, lambda at: F.substr(text, at, part)), "\n"))
+
+
 def language_samples(documents: DataFrame, training: Column) -> tuple[tuple[str, str], ...]:
-    """(language, text) from up to ``SAMPLE_DOCUMENTS`` documents each, chosen by hash, of equal
-    length as far as the documents go."""
-    known = documents.where(training & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") > 0))
+    """(language, text) from up to ``SAMPLE_DOCUMENTS`` documents each, chosen by hash. All have an
+    equal share in the letters, so that no long or mislabelled one makes up the sample."""
+    known = documents.where(training & F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "lang", "text")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS)
+    chosen = chosen.withColumn("share", SAMPLE_LETTERS / F.count(F.lit(1)).over(Window.partitionBy("lang")))
     rows = known.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("lang").agg(
-        F.array_sort(F.collect_list(F.struct("rank", F.substring("text", 1, SAMPLE_LETTERS).alias("text")))).alias("texts")
+        F.array_sort(F.collect_list(F.struct("rank", excerpts(F.col("text"), F.col("share")).alias("text")))).alias("texts")
     )
-    return tuple((r["lang"], "\n".join(t["text"] for t in r["texts"])[: 2 * SAMPLE_LETTERS]) for r in rows.orderBy("lang").collect())
+    return tuple((r["lang"], "\n".join(t["text"] for t in r["texts"])) for r in rows.orderBy("lang").collect())
 
 
 def predicted_languages(documents: DataFrame, training: Column) -> DataFrame:
