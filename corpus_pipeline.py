@@ -38,12 +38,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without the passages that stand earlier in the corpus; a document of which
     nothing is left goes."""
-    cut = docs.join(repeated_spans(docs), "doc_id", "left").withColumn(
-        "text", F.when(F.col("span").isNull(), F.col("text")).otherwise(cut_text("text", "span"))
-    )
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("span is null or trim(text) <> ''").select(docs.columns)
+    found = docs.alias("d").join(repeated_spans(docs).alias("r"), "doc_id", "left")
+    whole = F.col("r.span").isNull()
+    # The document's own columns stay apart from the new ones, whatever their names.
+    cut = found.select(
+        F.struct("d.*").alias("document"),
+        whole.alias("whole"),
+        F.when(whole, F.col("d.text")).otherwise(cut_text("d.text", "r.span")).alias("text"),
+    ).where("whole or trim(text) <> ''")
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return cut.select([new.get(f.name, F.col("document")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
