@@ -45,8 +45,8 @@ SHARED = 8
 # Most shingles and documents in a block of a group.
 BLOCK_SHINGLES = 1 << 20
 BLOCK_DOCUMENTS = 1024
-# Linkable documents up to which their ids go to every task (about 40 bytes each); beyond, the
-# texts are joined with them by a shuffle.
+# Linkable documents, and pairs of opened blocks, up to which their ids go to every task (about 40
+# bytes each); beyond, the texts are joined with them by a shuffle.
 SENT_IDS = 1 << 20
 
 
@@ -225,8 +225,8 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
         docs.where("doc_id is not null").mapInArrow(_rarest(size, percent, frequent, counts), "shingle long, doc_id long"),
         "entries",
     )
-    # Counting and joining read the same shuffle.
-    dealt = rarest.repartition("shingle")
+    # Counting and joining read the same shuffle; that takes the same filters on both ways.
+    dealt = rarest.where("shingle is not null and doc_id is not null").repartition("shingle")
     shared = dealt.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     entries = (
         dealt.join(shared.select("shingle"), "shingle")
@@ -275,21 +275,24 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
         .where(F.col("common") >= need)
         .select("a", "b")
     )
-    chosen = grouped.select("doc_id", "block")
-    if grouped.count() <= SENT_IDS:
+    opened = staged(opened, "opened")
+    left = opened.select("a", "b", F.lit(0).alias("side"), F.col("a").alias("block"))
+    sides = left.unionByName(opened.where("a < b").select("a", "b", F.lit(1).alias("side"), F.col("b").alias("block")))
+    chosen = grouped.join(sides.select("block").distinct(), "block", "left_semi").select("doc_id", "block")
+    if chosen.count() <= SENT_IDS:
         chosen = F.broadcast(chosen)
+    if opened.count() <= SENT_IDS:
+        sides = F.broadcast(sides)
     sets = docs.join(chosen, "doc_id").select("doc_id", "text", "block")
-    sets = staged(sets.mapInArrow(_member_sets(size), "doc_id long, block long, shingles binary"), "sets")
-    sides = opened.select("a", "b", F.explode(F.when(F.col("a") == F.col("b"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))).alias("side"))
+    sets = sets.mapInArrow(_member_sets(size), "doc_id long, block long, shingles binary")
     links = (
-        sides.withColumn("block", F.when(F.col("side") == 0, F.col("a")).otherwise(F.col("b")))
-        .join(sets, "block")
+        sets.join(sides, "block")
         .select("a", "b", "side", "doc_id", "shingles")
         .groupBy("a", "b")
         .applyInPandas(_open_blocks(percent), "src long, dst long")
     )
     links = staged(links, "links")
-    discard(sets, entries, grouped)
+    discard(opened, entries, grouped)
     roots = connected_components(links).select(F.col("node").alias("leader"), "root")
     return members.join(roots, "leader", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "leader", "doc_id").alias("component_id")
