@@ -193,6 +193,14 @@ def frequent_shingles(documents: DataFrame, size: int, keep: int = FREQUENT) ->
     )
 
 
+def held_by_several(entries: DataFrame) -> DataFrame:
+    """Entries (shingle, doc_id, n) whose shingle other documents hold too, with their number as
+    ``spread``. Counting reads all columns, so that it shares its shuffle with the join."""
+    dealt = entries.where("shingle is not null and doc_id is not null").repartition("shingle")
+    spread = dealt.groupBy("shingle").agg(F.expr("count(doc_id, n)").alias("spread")).where("spread > 1")
+    return dealt.join(spread, "shingle")
+
+
 def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
 
@@ -238,18 +246,17 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
     discard(rarest, profiles)
     need = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
     for _ in range(2):
-        spread = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
-        linkable = entries.join(spread, "shingle").groupBy("doc_id").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("k"))
+        linkable = held_by_several(entries).groupBy("doc_id").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("k"))
         entries, wider = staged(entries.join(linkable.where(F.col("k") >= need).select("doc_id"), "doc_id"), "linkable"), entries
         discard(wider)
-    spread = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
+    entries, wider = staged(held_by_several(entries), "spread"), entries
+    discard(wider)
 
     # A factor just over 1 / threshold: sets of linked documents lie in neighbouring classes.
     width = math.log(100.0 / percent) * 1.001
     label = F.max(F.struct("spread", "shingle"))["shingle"]
     grouped = (
-        entries.join(spread, "shingle")
-        .groupBy("doc_id")
+        entries.groupBy("doc_id")
         .agg(F.max("n").alias("n"), label.alias("label"))
         .withColumn("size", F.floor(F.log("n") / width))
     )
@@ -262,7 +269,7 @@ def near_duplicates(documents: DataFrame, size: int = 4, percent: int = 85) -> D
         "groups",
     )
 
-    matrix = entries.join(spread, "shingle").join(grouped, "doc_id").groupBy("shingle", "block", "size").agg(
+    matrix = entries.join(grouped, "doc_id").groupBy("shingle", "block", "size").agg(
         F.count(F.lit(1)).alias("k"), F.min("n").alias("n")
     )
     other = matrix.select("shingle", F.col("block").alias("b"), F.col("size").alias("size_b"), F.col("n").alias("n_b"))
