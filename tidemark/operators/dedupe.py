@@ -96,6 +96,23 @@ def kept_rows(raw: DataFrame, dates: Iterable | None = None, key: str = "unique_
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def merged_rows(raw: DataFrame, key: str = "unique_key") -> DataFrame:
+    """The rows that de-duplication keeps, each content column filled with the last non-NULL value among
+    all copies, and ``is_changed``: whether that differs from the row as loaded.
+
+    One aggregation, combined before the shuffle, so a key with very many copies costs a row a task.
+    Repeated input rows change nothing. A row with a NULL key has no copies.
+    """
+    order = ("partition_date", "ingest_seq")
+    own = F.when(F.col(key).isNull(), F.col("ingest_seq")).alias("_own")
+    first = F.min(F.struct(*order, "source_file_name", *CONTENT_COLUMNS)).alias("_first")
+    last = [F.max(F.when(F.col(c).isNotNull(), F.struct(*order, c)))[c].alias(c) for c in CONTENT_COLUMNS]
+    merged = raw.groupBy(key, own).agg(first, *last)
+    same = [F.col(c).eqNullSafe(F.col(f"_first.{c}")) for c in CONTENT_COLUMNS]
+    kept = [F.col(f"_first.{c}").alias(c) for c in (*order, "source_file_name")]
+    return merged.select(*kept, key, *CONTENT_COLUMNS, (~F.forall(F.array(*same), lambda s: s)).alias("is_changed"))
+
+
 def surplus_rows(raw: DataFrame, key: str = "unique_key") -> DataFrame:
     """Every surplus row with the ingest_seq and partition_date of the row kept in its place.
 

@@ -579,10 +579,12 @@ SELECT id_type, v AS id_value, COUNT(DISTINCT customer_id) AS n_customers, COUNT
 FROM n WHERE v IS NOT NULL GROUP BY id_type, v HAVING COUNT(DISTINCT customer_id) >= 2
 """
 
-RESOLVE_IDENTITIES_SQL = f"""
+
+def resolve_identities_sql(as_of: dt.date) -> str:
+    return f"""
 WITH RECURSIVE u AS (
   SELECT DISTINCT customer_id, id_type, {_NORMALISED_ID} AS v FROM customer_identifier
-  WHERE first_seen IS NOT NULL AND first_seen <= DATE '2024-04-15'),
+  WHERE first_seen IS NOT NULL AND first_seen <= DATE '{as_of}'),
 star AS (SELECT u.customer_id, r.root FROM u JOIN (SELECT id_type, v, MIN(customer_id) AS root FROM u
          WHERE v IS NOT NULL GROUP BY 1, 2) r USING (id_type, v)),
 edge AS (SELECT customer_id AS a, root AS b FROM star UNION SELECT root, customer_id FROM star),
@@ -592,6 +594,9 @@ reach(c, x) AS (
 SELECT c AS customer_id, MIN(x) AS og_customer_id FROM reach GROUP BY c
 """
 
+
+RESOLVE_IDENTITIES_SQL = resolve_identities_sql(defaults.AS_OF)
+
 IDENTITY_GROUP_SIZES_SQL = f"""
 WITH g AS (SELECT og_customer_id, COUNT(*) AS group_size FROM ({RESOLVE_IDENTITIES_SQL}) r GROUP BY 1)
 SELECT group_size, COUNT(*) AS n_groups, group_size * COUNT(*) AS n_customers FROM g GROUP BY group_size
