@@ -1,11 +1,13 @@
 """Streaming jobs resume after a stop and end with the same result as the batch versions,
 whatever the batching."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidemark import schemas
 from tidemark.operators import coverage
 from tidemark.sources.landing import classify_landing_lines, select_landing_files
 from tidemark.sources.tables import Tables
@@ -79,6 +81,28 @@ def test_daily_counts_and_coverage_check_equal_batch(spark, scratch_dir):
     assert checked.count() == files.count()
 
 
+def test_daily_counts_without_broadcast(spark, scratch_dir):
+    # Landing lines too large to broadcast; the files are made up for the test.
+    header = "conversion_id,customer_id,demand_date_utc,shipped_date_utc,demand_date,shipped_date,unique_key"
+    lines = [("a", 1, header), ("a", 2, "1,c,,,,,k1"), ("a", 3, "1,c,,,,,k1"), ("b", 1, header), ("b", 2, "broken")]
+    lines = spark.createDataFrame(lines, "source_file_name string, line_no bigint, line string")
+    lines.write.parquet(os.path.join(scratch_dir, "lines"))
+    day, later = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    announced = [("a", day, dt.datetime(2024, 5, 1, 1)), ("b", day, dt.datetime(2024, 5, 2, 1)), ("a", day, dt.datetime(2024, 5, 2, 2)), ("none", later, dt.datetime(2024, 5, 3, 1))]
+    folder = os.path.join(scratch_dir, "announce")
+    _write_chunks(spark.createDataFrame(announced, schemas.LANDING_FILE), "arrived_at", folder, 2)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = ls.stream_daily_counts(
+            spark, ls.announcements(spark, os.path.join(folder, "chunk*"), 1), spark.read.parquet(os.path.join(scratch_dir, "lines")),
+            os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt"),
+        )
+        assert _rows(counts) == _rows(spark.createDataFrame([(day, 2, 2, 1), (later, 1, 0, 0)], ls.DAILY_COUNT_SCHEMA))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_replayed_batch_writes_nothing(spark, scratch_dir):
     from tidemark.streaming.epochs import EpochLog
 

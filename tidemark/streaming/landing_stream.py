@@ -154,16 +154,15 @@ def stream_daily_counts(
     checkpointed aggregation state; each micro-batch's updated days are appended to a
     change log, and the result is the latest value of every day.
 
-    Every file is counted once through a marker row (line number 0) added to its lines,
-    and a file with no lines at all through the empty side of the left join.
+    Every announced file goes into the join twice: once with its name, to meet its lines, and
+    once without, as the row that counts the file, with or without lines.
     """
-    markers = lines.select("source_file_name").distinct().select(
-        "source_file_name", F.lit(0).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line")
-    )
-    joined = new_files(announced).join(lines.unionByName(markers), "source_file_name", "left")
-    c = classify_joined_lines(joined)
+    files = new_files(announced).withColumn("_lines_of", F.explode(F.array("source_file_name", F.lit(None))))
+    of_file = F.col("_lines_of") == F.col("_file")
+    joined = files.join(lines.withColumnRenamed("source_file_name", "_file"), of_file, "left")
+    c = classify_joined_lines(joined.withColumn("line_no", F.when(F.col("_lines_of").isNull(), 0).otherwise(F.col("line_no"))))
     counts = c.groupBy("partition_date").agg(
-        F.count_if(F.col("line_no").isNull() | (F.col("line_no") == 0)).alias("n_files"),
+        F.count_if(F.col("line_no") == 0).alias("n_files"),
         F.count_if(F.col("kind") == DATA).alias("n_rows"),
         F.count_if(F.col("kind") == REJECTED).alias("n_rejected"),
     )
