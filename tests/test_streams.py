@@ -48,6 +48,16 @@ def test_first_keys_restart_equals_batch(spark, scratch_dir):
     assert _rows(got) == _rows(want)
 
 
+def test_first_keys_needs_no_python_call_per_key(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "raw")
+    rows = [(i, None, None, None, None, None, None, None, dt.date(2024, 5, 1), key) for i, key in enumerate("abacab")]
+    _write_chunks(spark.createDataFrame(rows, schemas.RAW_CONVERSION), "ingest_seq", folder, 2)
+    stream = ls.raw_row_stream(spark, os.path.join(folder, "chunk*"), 1)
+    assert "Pandas" not in ls.first_keys(stream)._jdf.queryExecution().analyzed().toString()
+    got = ls.stream_first_keys(spark, stream, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt"), 2)
+    assert sorted((r.ingest_seq, r.unique_key) for r in got.collect()) == [(0, "a"), (1, "b"), (3, "c")]
+
+
 def test_daily_counts_and_coverage_check_equal_batch(spark, scratch_dir):
     t = Tables(spark, data_dir(SF))
     folder = os.path.join(scratch_dir, "announce")

@@ -28,6 +28,8 @@ from tidemark.streaming.epochs import EpochLog
 
 
 _SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+# State store for state too large for memory.
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # The per-group state functions below run in Python workers; shipping this module by value
 # means workers need only pandas and PySpark, not this package.
@@ -79,19 +81,26 @@ def new_files(announced: DataFrame) -> DataFrame:
     )
 
 
-def _run(writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+def _run(
+    writer,
+    checkpoint: str,
+    spark: SparkSession | None = None,
+    state_partitions: int | None = None,
+    state_store: str | None = None,
+) -> None:
     """Runs a query over everything available now. ``state_partitions`` sets how many
-    partitions its shuffles and state stores use; a query copies the session settings when
-    it starts and keeps the count in its checkpoint, so the session is restored right after."""
-    previous = None
-    if spark is not None and state_partitions:
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    partitions its shuffles and state stores use, ``state_store`` what keeps the state; a query
+    copies the session settings when it starts and keeps both in its checkpoint, so the session is
+    restored right after."""
+    wanted = {"spark.sql.shuffle.partitions": state_partitions, "spark.sql.streaming.stateStore.providerClass": state_store}
+    previous = {k: spark.conf.get(k) for k, v in wanted.items() if spark is not None and v}
+    for k in previous:
+        spark.conf.set(k, str(wanted[k]))
     try:
         q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -222,45 +231,28 @@ FIRST_KEY_SCHEMA = T.StructType(
         T.StructField("partition_date", T.DateType()),
     ]
 )
-def _first_of_key(key, batches: Iterable[pd.DataFrame], state: GroupState):
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["ingest_seq"].idxmin()]
-        if best is None or row["ingest_seq"] < best["ingest_seq"]:
-            best = row
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "ingest_seq": [int(best["ingest_seq"])],
-            "unique_key": [best["unique_key"]],
-            "partition_date": [best["partition_date"]],
-        }
-    )
 
 
 def first_keys(raw_stream: DataFrame) -> DataFrame:
     """Passes each non-NULL unique_key the first time it is seen: the row with the smallest
     ingest_seq of the first micro-batch holding the key. Seen keys are kept in checkpointed
-    per-key state. The stream must deliver rows in load (ingest_seq) order."""
-    keyed = raw_stream.where(F.col("unique_key").isNotNull()).select("ingest_seq", "unique_key", "partition_date")
-    return keyed.groupBy("unique_key").applyInPandasWithState(
-        _first_of_key, FIRST_KEY_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    aggregation state, with the time of their micro-batch: a key is new when that is the time of
+    the running one. Write in update mode. The stream must deliver rows in load (ingest_seq) order."""
+    keyed = raw_stream.where(F.col("unique_key").isNotNull()).withColumn("_seen_at", F.current_timestamp())
+    first = F.min(F.struct("_seen_at", "ingest_seq", "partition_date")).alias("_first")
+    seen = keyed.groupBy("unique_key").agg(first)
+    return seen.where(F.col("_first._seen_at") == F.current_timestamp()).select("_first.ingest_seq", "unique_key", "_first.partition_date")
 
 
 def stream_first_keys(
     spark: SparkSession, raw_stream: DataFrame, output: str, checkpoint: str, state_partitions: int | None = None
 ) -> DataFrame:
-    """Runs :func:`first_keys` into a Parquet file sink and returns what it holds."""
-    _run(
-        first_keys(raw_stream).writeStream.format("parquet").option("path", output).outputMode("append"),
-        checkpoint, spark, state_partitions,
-    )
-    return spark.read.schema(FIRST_KEY_SCHEMA).parquet(output)
+    """Appends what :func:`first_keys` passes to ``output``, once per micro-batch, and returns
+    what it holds. The state has a row per key ever seen, so it is kept on disk."""
+    log = EpochLog(spark, output, schema=FIRST_KEY_SCHEMA)
+    writer = first_keys(raw_stream).writeStream.outputMode("update").foreachBatch(log.append)
+    _run(writer, checkpoint, spark, state_partitions, state_store=ON_DISK)
+    return log.all_rows()
 
 
 def raw_row_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
