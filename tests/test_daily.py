@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidemark import schemas
 from tidemark.operators import identity
 from tidemark.plans import backfill, daily, defaults
 from tidemark.sources.landing import parse_landing_lines
@@ -168,3 +169,32 @@ def test_groups_over_days_equal_single_resolutions(spark):
     for day in days:
         now |= {r.customer_id: r.og_customer_id for r in changes if r.day == day}
         assert now == resolved_by_hand(rows, day)
+
+
+def test_exact_repairs_of_all_days_equal_a_loop_over_the_days(spark, scratch_dir, monkeypatch):
+    # Made-up purchases: shared customer dates across days, an undated one, a file without a name.
+    first, second, third = dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)
+    bought = dt.datetime(2024, 4, 30, 12)
+    purchases = [
+        ("o1", "a", "f1", bought, first), ("o2", "a", "f1", bought, first), ("o3", "a", "f2", bought, second),
+        ("o4", "b", None, bought, first), ("o5", "b", "f2", bought, second), ("o6", "c", "f2", None, second),
+        ("o7", "a", "f3", bought, third), ("o8", "c", "f3", None, third), ("o9", "d", "f3", bought, third),
+    ]
+    rows = [(i, o, c, f, at, None, None, None, day, o) for i, (o, c, f, at, day) in enumerate(purchases)]
+    spark.createDataFrame(rows, schemas.RAW_CONVERSION).write.parquet(f"{scratch_dir}/raw_conversion.parquet")
+    match = spark.createDataFrame([("k", "d", "d", dt.date(2024, 1, 1), None)], schemas.CUSTOMER_MATCH)
+    match.write.parquet(f"{scratch_dir}/customer_match.parquet")
+    for name in ("partition_ledger", "landing_file", "landing_line"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    commits = []
+    record = daily.commit_partitions
+    monkeypatch.setattr(daily, "commit_partitions", lambda spark, t, days: commits.append(days) or record(spark, t, days))
+    got = daily.backfill_day_by_day(spark, scratch_dir, first, third, resolve=False)
+    assert [tuple(r) for r in got.orderBy("partition_date").collect()] == [
+        (first, 3, 2, 1, 2, 1, "ok", True), (second, 3, 1, 1, 2, 1, "ok", True), (third, 3, 1, 0, 0, 1, "ok", True),
+    ]
+    assert commits == [[first, second, third]]
+    added = Tables(spark, scratch_dir).customer_match.where("unique_customer_key <> 'k'")
+    assert sorted((r.customer_id, str(r.effective_start_date)) for r in added.collect()) == [
+        ("a", "2024-04-30"), ("a", "2024-04-30"), ("b", "2024-04-30"), ("c", "None"),
+    ]

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schemas
-from tidemark.functions.dates import fallback_date
+from tidemark.functions.dates import fallback_date, strict_date
+from tidemark.functions.predicates import eligible
 from tidemark.operators import coverage, dedupe, identity, ledger, quality
 from tidemark.operators import repair as repair_ops
 from tidemark.plans import defaults
@@ -30,7 +31,6 @@ from tidemark.plans.backfill import (
     drop_duplicate_keys,
     ingest_landing_files,
     match_version,
-    repair_coverage,
 )
 from tidemark.sources.landing import select_landing_files
 from tidemark.sources.scans import scan_table
@@ -126,45 +126,92 @@ def backfill_day_by_day(
     stop_on_failure: bool = False,
 ) -> DataFrame:
     """The workflow with exact repairs, for every pending day of ``[start, end]`` that has rows. The
-    days are loaded, cleaned, built and resolved together; then, one day after another, a day's
-    coverage is repaired exactly for as long as a round still lowers the number of its gaps, and the
-    day is recorded in the ledger.
+    result is that of a loop over the days, each repaired exactly on top of the repairs of the days
+    before it. As a repair only covers its own customer and date, the day on which each gap would be
+    closed is known beforehand, so all days are repaired and checked again together.
 
     A day is recorded when no purchase of it that has a date and a file lacks an identity on its
     fallback date. The coverage test also counts purchases without a UTC demand date, which no repair
     can cover; the files that fail it are reported but hold no day back. A day that stays uncovered
-    is not recorded; with ``stop_on_failure`` the run ends there. Returns one row per day handled.
-    For one pass over a whole range, use :func:`tidemark.plans.backfill.backfill_range`.
+    is not recorded; with ``stop_on_failure`` neither is any day after it. Returns one row per day handled.
+    For one pass with converging repairs, use :func:`tidemark.plans.backfill.backfill_range`.
     """
     t = as_tables(spark, tables_dir)
     days, out = _load_pending(spark, t, start, end), []
-    if days:
-        clean_days(spark, t, days)
-        if resolve:
-            _match_run(t, days, None)
+    if not days:
+        return spark.createDataFrame(out, DAY_REPORT_SCHEMA)
+    clean_days(spark, t, days)
+    if resolve:
+        _match_run(t, days, None)
+    rows = t.raw_conversion.where(F.col(PARTITION).isin(days))
+    n_rows = dict(rows.groupBy(PARTITION).count().collect())
+    found = exact_gaps(rows, t.customer_match, exclude_ids).checkpoint()
+    counts = {r[PARTITION]: r for r in _gap_counts(found).collect()}
+    repaired = [day for day, r in counts.items() if r["n_gaps"]]
+    left = set()
+    if repaired:
+        # A repair also inserts the undated purchases of its day.
+        undated = F.col("effective_date").isNull() & F.col(PARTITION).isin(repaired)
+        listed = found.where(F.col("source_file_name").isNotNull() & (F.col("is_gap") | undated))
+        append_rows(repair_ops.self_matches(listed).select(*MATCH_TABLE_COLUMNS), t.path("customer_match"))
+        gaps = found.where("is_gap").withColumnRenamed("old_customer_id", "customer_id")
+        again = coverage.uncovered(gaps, t.customer_match, "effective_date").select(PARTITION).distinct()
+        left = {r[PARTITION] for r in again.collect()}
     for day in days:
-        n_rows, before, gaps = _day_state(t, day, exclude_ids)
-        rounds, inserted, after = 0, 0, before
-        while gaps:
-            inserted += repair_coverage(spark, t, exclude_ids, mode="exact", days=[day]).count()
-            rounds, left = rounds + 1, gaps
-            _, after, gaps = _day_state(t, day, exclude_ids)
-            if gaps >= left:
-                break
-        if not gaps:
-            commit_partitions(spark, t, [day])
-        status = quality.STATUS_UNCOVERED if gaps else quality.STATUS_OK
-        out.append((day, n_rows, before, rounds, inserted, after, status, not gaps))
-        if gaps and stop_on_failure:
+        n = counts[day].asDict() if day in counts else {"n_gaps": 0, "n_undated": 0, "n_before": 0, "n_after": 0}
+        inserted = n["n_gaps"] + n["n_undated"] if n["n_gaps"] else 0
+        status = quality.STATUS_UNCOVERED if day in left else quality.STATUS_OK
+        out.append((day, n_rows[day], n["n_before"], int(n["n_gaps"] > 0), inserted, n["n_after"], status, day not in left))
+        if day in left and stop_on_failure:
             break
+    commit_partitions(spark, t, [r[0] for r in out if r[-1]])
     return spark.createDataFrame(out, DAY_REPORT_SCHEMA)
 
 
-def _day_state(t: Tables, day: dt.date, exclude_ids: Iterable[str]) -> tuple[int, int, int]:
-    """Rows of ``day``, its files that fail the coverage test, and its gaps that a repair can close."""
-    rows = t.raw_conversion.where(F.col(PARTITION) == F.lit(day))
-    files = coverage.gaps_per_file(rows, t.customer_match, exclude_ids)
-    repairable = rows.where(F.col("source_file_name").isNotNull() & fallback_date().isNotNull())
-    gaps = coverage.coverage_gaps(repairable, t.customer_match, fallback_date(), exclude_ids)
-    counts = files.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.count_if(F.col("n_strict_gaps") > 0)).first()
-    return counts[0], counts[1], gaps.count()
+def exact_gaps(rows: DataFrame, match: DataFrame, exclude_ids: Iterable[str]) -> DataFrame:
+    """What exact repairs of the days of ``rows``, one after another, find uncovered.
+
+    One row per day and distinct (source_file_name, old_customer_id, conversion_id, effective_date)
+    that lacks an identity or a UTC demand date. ``is_gap``: the repair of this day closes it.
+    ``fails_before`` and ``fails_after``: it fails the coverage test before and after that repair.
+    """
+    key = [PARTITION, "source_file_name", "customer_id", "conversion_id", "effective_date"]
+    purchases = (
+        rows.where(eligible(exclude_ids))
+        .select(*key[:-1], fallback_date().alias(key[-1]), strict_date().isNull().alias("_no_utc"))
+        .groupBy(*key)
+        .agg(F.bool_or("_no_utc").alias("_no_utc"))
+    )
+    flagged = coverage.add_coverage_flags(purchases, match, {"_covered": "effective_date"})
+    found = flagged.where(~F.col("_covered") | F.col("_no_utc")).checkpoint()
+    # The first day with such a gap in a named file covers the customer on that date for all later ones.
+    repairable = ~F.col("_covered") & F.col("source_file_name").isNotNull() & F.col("effective_date").isNotNull()
+    repairs = found.where(repairable).groupBy("customer_id", "effective_date").agg(F.min(PARTITION).alias("_repaired"))
+    closed = lambda done: F.col("_covered") | F.coalesce(done, F.lit(False))
+    return found.join(repairs, ["customer_id", "effective_date"], "left").select(
+        PARTITION,
+        "source_file_name",
+        F.col("customer_id").alias("old_customer_id"),
+        "conversion_id",
+        "effective_date",
+        (repairable & (F.col("_repaired") == F.col(PARTITION))).alias("is_gap"),
+        (F.col("_no_utc") | ~closed(F.col("_repaired") < F.col(PARTITION))).alias("fails_before"),
+        (F.col("_no_utc") | ~closed(F.col("_repaired") <= F.col(PARTITION))).alias("fails_after"),
+    )
+
+
+def _gap_counts(found: DataFrame) -> DataFrame:
+    """Per day of :func:`exact_gaps`: gaps, undated purchases of named files, and failing files."""
+    undated = F.col("effective_date").isNull() & F.col("source_file_name").isNotNull()
+    per_file = found.groupBy(PARTITION, "source_file_name").agg(
+        F.count_if("is_gap").alias("n_gaps"),
+        F.count_if(undated).alias("n_undated"),
+        F.bool_or("fails_before").alias("_before"),
+        F.bool_or("fails_after").alias("_after"),
+    )
+    return per_file.groupBy(PARTITION).agg(
+        F.sum("n_gaps").alias("n_gaps"),
+        F.sum("n_undated").alias("n_undated"),
+        F.count_if("_before").alias("n_before"),
+        F.count_if("_after").alias("n_after"),
+    )
