@@ -48,6 +48,12 @@ def test_merged_copies_survive_their_removal_and_change_only_their_days(spark, s
     assert changed and changed <= {dt.date.fromisoformat(f) for f in files}
 
 
+def test_copies_are_merged_once(spark, scratch_dir):
+    backfill.clone_dataset(spark, data_dir("sf0.001"), scratch_dir, tables=("raw_conversion",))
+    merged = corrections.merge_resent_rows(spark, scratch_dir)
+    assert "Aggregate" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_settled_conversions_fail_only_for_want_of_a_date(spark, scratch_dir):
     backfill.clone_dataset(spark, data_dir("sf0.001"), scratch_dir)
     t = Tables(spark, scratch_dir)

@@ -31,6 +31,7 @@ from tidemark.plans.backfill import (
     build_conversion_partitions,
     match_version,
 )
+from tidemark.session import scratch_path
 from tidemark.sources.days import DAY_WRITE, write_days
 from tidemark.sources.scans import scan_if_present, scan_table
 from tidemark.sources.sinks import append_rows, write_new
@@ -53,7 +54,10 @@ def merge_resent_rows(spark: SparkSession, tables_dir: str | Tables) -> DataFram
         if replaced is not None:
             dropped = dropped.join(replaced, "source_file_name", "left_anti")
         known = known.unionByName(dropped)
-    merged = dedupe.merged_rows(known)
+    # The rows are read for the days, the rebuild and the result: they are merged once and kept.
+    path = scratch_path(spark, "merged-rows")
+    write_new(dedupe.merged_rows(known), path)
+    merged = spark.read.parquet(path)
     days = _all_days(merged.where("is_changed"))
     rebuilt = merged.where(F.col(PARTITION).isin(days)).select(*CONVERSION_COLUMNS)
     write_days(rebuilt.hint("rebalance", PARTITION), t.path("conversion"), days)
