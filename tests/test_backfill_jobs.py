@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.operators import dedupe, ledger
+from tidemark.operators import coverage, dedupe, ledger
 from tidemark.plans import backfill, defaults
 from tidemark.sources.tables import Tables
 from tidemark.streaming import backfill_stream as bs
@@ -158,3 +158,15 @@ def test_stream_backfill_equals_range_backfill(spark, scratch_dir):
     days = [r[0] for r in Tables(spark, sf).landing_file.select("partition_date").distinct().collect()]
     want = dedupe.kept_rows(Tables(spark, ranged).raw_conversion, days).drop("ingest_seq")
     assert _rows(result) == _rows(want)
+
+
+def test_repair_rounds_read_only_purchases_without_identity(spark, scratch_dir, monkeypatch):
+    backfill.clone_dataset(spark, data_dir("sf0.001"), scratch_dir, tables=("raw_conversion", "customer_match"))
+    t = Tables(spark, scratch_dir)
+    n_open = coverage.uncovered(
+        coverage.eligible_conversions(t.raw_conversion).withColumn("_day", F.to_date("demand_date_utc")), t.customer_match, "_day"
+    ).count()
+    read, gaps = [], coverage.coverage_gaps
+    monkeypatch.setattr(coverage, "coverage_gaps", lambda conv, *rest: read.append(conv.count()) or gaps(conv, *rest))
+    backfill.exact_repair_rounds(spark, scratch_dir, rounds=1)
+    assert read and set(read) == {n_open}

@@ -324,14 +324,20 @@ def exact_repair_rounds(
 ) -> DataFrame:
     """Runs the exact repair ``rounds`` times, each followed by a coverage re-check against
     the enlarged match table, and reports per round what was inserted and what is left."""
-    out = []
+    t, out = as_tables(spark, tables_dir), []
+    # Repairs only add match rows, so purchases covered at the start stay covered. A fallback gap is a
+    # strict gap too.
+    rows = t.raw_conversion.where(eligible(exclude_ids)).select(
+        "source_file_name", "customer_id", "conversion_id", *schemas.PURCHASE_TIMESTAMPS, strict_date().alias("_strict")
+    )
+    left = coverage.uncovered(rows, t.customer_match, "_strict").checkpoint()
     for r in range(1, rounds + 1):
-        inserted = repair_coverage(spark, tables_dir, exclude_ids, mode="exact").count()
-        t = as_tables(spark, tables_dir)
-        raw, match = t.raw_conversion, t.customer_match
-        n_strict = coverage.coverage_gaps(raw, match, strict_date(), exclude_ids).count()
-        n_fallback = coverage.coverage_gaps(raw, match, fallback_date(), exclude_ids).count()
-        out.append((r, inserted, n_strict, n_fallback))
+        inserted = repair_ops.repair_coverage(left, t.customer_match, exclude_ids, mode="exact").checkpoint()
+        _append_matches(spark, t, inserted)
+        match = t.customer_match
+        n_strict = coverage.coverage_gaps(left, match, strict_date(), exclude_ids).count()
+        n_fallback = coverage.coverage_gaps(left, match, fallback_date(), exclude_ids).count()
+        out.append((r, inserted.count(), n_strict, n_fallback))
     return spark.createDataFrame(out, ROUND_SCHEMA)
 
 
