@@ -170,3 +170,10 @@ def test_previous_row_across_ranges(spark):
             want[i] = (prev is not None, prev[2] if prev else None)
             prev = (t, i, v)
     assert got == want
+
+
+def test_identity_searches_send_no_table_through_the_driver(spark):
+    rows = [("a", "email", "x", dt.date(2024, 1, 1)), ("b", "email", "x", dt.date(2024, 1, 1))]
+    links = identity.identifier_links(spark.createDataFrame(rows, schemas.CUSTOMER_IDENTIFIER), dt.date(2024, 4, 1))
+    for df in (links, identity._large_star(links), identity._small_star(links)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()

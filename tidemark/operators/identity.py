@@ -18,6 +18,8 @@ Scale design:
 - A hub customer's links all join on the hub. The smallest neighbours are rebalanced before
   that join, which gives each side a shuffle of its own: adaptive execution can then split
   the hub over several tasks.
+- A search takes many rounds. Its joins are merge joins: a broadcast in every round would send
+  tables through Spark's driver again and again.
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ def identifier_links(identifiers: DataFrame, as_of: dt.date | None) -> DataFrame
     usable = usable_identifiers(identifiers, as_of)
     roots = usable.groupBy("id_type", "id_value").agg(F.min("customer_id").alias("dst"))
     return (
-        usable.join(roots, ["id_type", "id_value"], "inner")
+        usable.hint("merge").join(roots, ["id_type", "id_value"], "inner")
         .where(F.col("customer_id") != F.col("dst"))
         .select(F.col("customer_id").alias("src"), "dst")
         .distinct()
@@ -85,7 +87,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     smallest = both.groupBy("src").agg(F.min("dst").alias("_m"))
     return (
-        both.join(smallest.hint("rebalance"), "src", "inner")
+        both.hint("merge").join(smallest.hint("rebalance"), "src", "inner")
         .where(F.col("dst") > F.col("src"))
         .select(F.col("dst").alias("src"), F.least(F.col("src"), F.col("_m")).alias("dst"))
         .distinct()
@@ -95,7 +97,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("src").agg(F.min("dst").alias("_m"))
     to_min = (
-        edges.join(smallest.hint("rebalance"), "src", "inner")
+        edges.hint("merge").join(smallest.hint("rebalance"), "src", "inner")
         .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
         .where(F.col("src") != F.col("dst"))
     )
@@ -106,7 +108,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Every node points to at most one node and no pointed-to node points further."""
     multi = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("src")
-    chained = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src")
+    chained = edges.hint("merge").join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src")
     return multi.unionByName(chained).limit(1).count() == 0
 
 
@@ -130,7 +132,7 @@ def resolve_identities(identifiers: DataFrame, as_of: dt.date, max_rounds: int =
     """One row per distinct customer_id of ``identifiers``: (customer_id, og_customer_id)."""
     components = connected_components(identifier_links(identifiers, as_of), max_rounds)
     customers = identifiers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return customers.join(
+    return customers.hint("merge").join(
         components.withColumnRenamed("node", "customer_id"), "customer_id", "left"
     ).select("customer_id", F.coalesce(F.col("root"), F.col("customer_id")).alias("og_customer_id"))
 
@@ -223,7 +225,7 @@ def merge_paths(identifiers: DataFrame, as_of: dt.date, max_links: int = MAX_LIN
     resolved = resolve_identities(identifiers, as_of).checkpoint()
     merged = resolved.where("customer_id <> og_customer_id")
     members = merged.select("customer_id").unionByName(merged.select(F.col("og_customer_id").alias("customer_id"))).distinct()
-    held = usable_identifiers(identifiers, as_of).join(members, "customer_id", "left_semi").checkpoint()
+    held = usable_identifiers(identifiers, as_of).hint("merge").join(members, "customer_id", "left_semi").checkpoint()
     found = scratch_path(spark, "merge-paths")
     step = "customer_id string, via struct<via_customer_id: string, id_type: string, id_value: string>"
     read = lambda path: spark.read.schema(f"{step}, n_links long").parquet(path)
@@ -232,15 +234,15 @@ def merge_paths(identifiers: DataFrame, as_of: dt.date, max_links: int = MAX_LIN
     for n in range(max_links + 1):
         last = spark.read.schema(step).parquet(f"{found}/n_links={n}")
         if last.isEmpty():
-            paths = read(found).where("n_links > 0").join(merged, "customer_id")
+            paths = read(found).where("n_links > 0").hint("merge").join(merged, "customer_id")
             return paths.select(
                 "customer_id", "og_customer_id", "n_links", "via.via_customer_id",
                 F.col("via.id_type").alias("via_id_type"), F.col("via.id_value").alias("via_id_value"),
             )
-        passed = held.join(last, "customer_id", "left_semi").groupBy("id_type", "id_value").agg(F.min("customer_id").alias("via_customer_id"))
-        rest = held.join(read(found), "customer_id", "left_anti")
+        passed = held.hint("merge").join(last, "customer_id", "left_semi").groupBy("id_type", "id_value").agg(F.min("customer_id").alias("via_customer_id"))
+        rest = held.hint("merge").join(read(found), "customer_id", "left_anti")
         via = F.min(F.struct("via_customer_id", "id_type", "id_value")).alias("via")
-        rest.join(passed.hint("rebalance"), ["id_type", "id_value"]).groupBy("customer_id").agg(via).write.parquet(f"{found}/n_links={n + 1}")
+        rest.hint("merge").join(passed.hint("rebalance"), ["id_type", "id_value"]).groupBy("customer_id").agg(via).write.parquet(f"{found}/n_links={n + 1}")
     raise IterationLimitReached(f"chains of more than {max_links} identifiers")
 
 
