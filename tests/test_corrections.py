@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 from tests.test_daily import resolved_by_hand
 from tidemark import schemas
-from tidemark.operators import coverage, identity
+from tidemark.operators import coverage, identity, identity_history
 from tidemark.operators.identity_history import resolved_history
 from tidemark.operators.repair import converge_repair
 from tidemark.plans import backfill, cohorts, corrections
@@ -112,3 +112,25 @@ def test_rebuilt_history_covers_every_dated_purchase_and_repeats(spark, scratch_
     assert keys[0] == keys[1]
     second = corrections.rebuild_match_history(spark, t)
     assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0
+
+
+def test_history_is_the_same_however_links_are_settled(spark, monkeypatch):
+    # Made-up accounts: two chains that join at the top and grow downwards, and an identifier of everyone.
+    first, n = dt.date(2024, 1, 1), 30
+    rows = [(f"c{2 * i + side:02d}", "email", f"{side}-{j}", first + DAY * (2 * n - 2 * i - side)) for i in range(n) for side in (0, 1) for j in (i, i + 1)]
+    rows += [(f"c{2 * n - 2 + side}", "phone", "top", first) for side in (0, 1)]
+    rows += [(f"p{i:02d}", "phone", "000", first + DAY * (i * 7 % 40)) for i in range(50)]
+    identifiers = spark.createDataFrame(rows, schemas.CUSTOMER_IDENTIFIER)
+    expected = history_by_hand(identifiers.collect(), first, first + DAY * 70)
+    for rounds in (identity_history.SETTLE_ROUNDS, 2, 0):
+        monkeypatch.setattr(identity_history, "SETTLE_ROUNDS", rounds)
+        found = [tuple(r) for r in resolved_history(identifiers, first, first + DAY * 70).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_links_are_not_repeated_for_parts_of_the_range(spark, monkeypatch):
+    # Searching components of every part of a long range took most of the time.
+    monkeypatch.setattr(identity_history, "connected_components", None)
+    identifiers = Tables(spark, data_dir("sf0.01")).customer_identifier
+    history = resolved_history(identifiers, dt.date(2020, 1, 1), dt.date(2024, 5, 29))
+    assert history.where("effective_end_date is null").count() == identifiers.select("customer_id").distinct().count()

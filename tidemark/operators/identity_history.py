@@ -5,10 +5,11 @@ on the day its group is linked to one with a smaller name. These endings are all
 customer's history is the chain that starts at its own id and follows each name to the one that took
 its place.
 
-Scale design: the endings are found by narrowing down. The range is cut into a few parts, one search
-for components answers the end of every part, and links are then rewritten to the names in force when
-their part begins. Links inside a group disappear, and the rest go on into smaller parts down to single
-days. A link is repeated at most ``PARTS`` times a level, whatever the length of the range. Chains are
+Scale design: every link connects a name to a smaller one from some day on. In each round a name keeps
+its earliest link and passes the others down to the names it is connected to by then, and links skip
+names that have ended by their day. Neither changes who is connected on any day, and links never grow
+in number. When each name has one link left that skips nothing, that link is its ending. Links that do
+not settle soon are narrowed down in time instead, which takes few rounds for any links. Chains are
 joined to the chains behind them, so their length doubles with every round.
 """
 
@@ -16,12 +17,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalised_identifier
 from tidemark.operators.identity import MAX_ROUNDS, IterationLimitReached, connected_components
 
+# Rounds of passing links down before the rest is narrowed down in time.
+SETTLE_ROUNDS = 16
 # Parts that a stretch of days is cut into at each level.
 PARTS = 12
 # Digits of a part's number in front of a customer's name.
@@ -29,27 +32,76 @@ WIDTH = 9
 
 
 def dated_links(identifiers: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Links (src, dst, day) between holders of one identifier; ``day`` counts from ``first``, on which
-    everything seen before takes effect. Each holder is linked to the earliest one."""
+    """Links (src, dst, day), src > dst, between holders of one identifier; ``day`` counts from ``first``,
+    on which everything seen before takes effect. Each holder is linked to the smallest one of its day, and
+    that one to the smallest before it. Only the smallest holders of each day are put in order, so an
+    identifier that everybody shares is no large group."""
     held = (
         identifiers.where(F.col("first_seen") <= F.lit(last))
         .select("customer_id", "id_type", normalised_identifier(F.col("id_value")).alias("id_value"), "first_seen")
         .where("customer_id is not null and id_type is not null and id_value is not null")
-        .groupBy("customer_id", "id_type", "id_value")
-        .agg(F.greatest(F.datediff(F.min("first_seen"), F.lit(first)), F.lit(0)).alias("day"))
+        .withColumn("day", F.greatest(F.datediff("first_seen", F.lit(first)), F.lit(0)))
+        .drop("first_seen")
     )
-    earliest = held.groupBy("id_type", "id_value").agg(F.min(F.struct("day", "customer_id")).alias("_earliest"))
-    links = held.join(earliest.hint("rebalance"), ["id_type", "id_value"])
-    return _distinct_links(links.select(F.col("customer_id").alias("src"), F.col("_earliest.customer_id").alias("dst"), "day"))
+    identifier = ["id_type", "id_value"]
+    per_day = held.groupBy(*identifier, "day").agg(F.min("customer_id").alias("_low"), F.max("customer_id").alias("_high"))
+    everyone = Window.partitionBy(*identifier)
+    by_day = everyone.orderBy("day")
+    smallest = per_day.select(
+        *identifier,
+        "day",
+        F.min("_low").over(by_day).alias("_low"),
+        F.min("_low").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        (F.min("_low").over(everyone) < F.max("_high").over(everyone)).alias("_shared"),
+    ).where("_shared")
+    own = F.col("customer_id") == F.col("_low")
+    links = held.join(smallest.hint("rebalance"), [*identifier, "day"])
+    return _distinct_links(links.select(F.when(own, F.col("_before")).otherwise(F.col("customer_id")).alias("src"), F.col("_low").alias("dst"), "day"))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("src <> dst").groupBy("src", "dst").agg(F.min("day").alias("day"))
 
 
+def _passed_down(links: DataFrame) -> DataFrame:
+    """The links with all but the earliest of each name moved to smaller names, and ``_moved``. A name is
+    connected to everything it was linked to before, so a later link can start from any of that."""
+    by_day = Window.partitionBy("src").orderBy("day")
+    low = F.min("dst").over(by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.min("dst").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    found = links.select("src", "dst", "day", low.alias("_low"), before.alias("_before"))
+    own = F.col("dst") == F.col("_low")
+    start = F.when(own, F.coalesce("_before", "src")).otherwise(F.col("dst"))
+    moved = found.select(start.alias("src"), F.col("_low").alias("dst"), "day", (start != F.col("src")).alias("_moved"))
+    return moved.where("src <> dst").groupBy("src", "dst").agg(F.min("day").alias("day"), F.bool_or("_moved").alias("_moved"))
+
+
+def _skipped_ahead(links: DataFrame) -> DataFrame:
+    """The links with names that have ended by a link's day replaced by what they were linked to."""
+    ended = links.groupBy(F.col("src").alias("_name")).agg(F.min(F.struct("day", "dst")).alias("_end"))
+    skips = F.coalesce(F.col("_end.day") <= F.col("day"), F.lit(False))
+    found = links.hint("merge").join(ended.hint("rebalance"), F.col("dst") == F.col("_name"), "left")
+    return found.select(
+        "src", F.when(skips, F.col("_end.dst")).otherwise(F.col("dst")).alias("dst"), "day", (F.col("_moved") | skips).alias("_moved")
+    )
+
+
 def name_endings(links: DataFrame, n_days: int, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(name, day, successor) for every group name that ends within ``n_days``, from links as
     :func:`dated_links` gives them."""
+    links = links.checkpoint()
+    for _ in range(SETTLE_ROUNDS):
+        links = _skipped_ahead(_passed_down(links)).checkpoint()
+        if links.where("_moved").isEmpty():
+            return links.select(F.col("src").alias("name"), "day", F.col("dst").alias("successor"))
+    return _narrowed_endings(_distinct_links(links), n_days, max_rounds)
+
+
+def _narrowed_endings(links: DataFrame, n_days: int, max_rounds: int) -> DataFrame:
+    """The same as :func:`name_endings`, for any links. The range is cut into a few parts, one search for
+    components answers the end of every part, and links are then rewritten to the names in force when
+    their part begins. Links inside a group disappear, and the rest go on into smaller parts down to
+    single days. A link is repeated at most ``PARTS`` times a level, whatever the length of the range."""
     span = PARTS
     while span < n_days:
         span *= PARTS
