@@ -132,6 +132,13 @@ def test_range_equals_days_by_hand(spark, scratch_dir, expected):
     assert daily.backfill_with_identities(spark, t).count() == 0
 
 
+def test_surplus_rows_are_looked_for_once(spark, scratch_dir, monkeypatch):
+    searches, found = [], backfill.dedupe.drop_duplicate_keys
+    monkeypatch.setattr(backfill.dedupe, "drop_duplicate_keys", lambda raw, days: searches.append(days) or found(raw, days))
+    daily.backfill_with_identities(spark, area(spark, scratch_dir), dt.date(2024, 4, 29), dt.date(2024, 4, 30))
+    assert searches == [None]
+
+
 def test_single_days_and_stopped_runs_give_the_same_tables(spark, scratch_dir, monkeypatch):
     start, end = dt.date(2024, 4, 29), dt.date(2024, 4, 30)
     whole = area(spark, f"{scratch_dir}/whole")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTENT_COLUMNS = (
@@ -96,6 +96,15 @@ def kept_rows(raw: DataFrame, dates: Iterable | None = None, key: str = "unique_
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def kept_at_any_time(raw: DataFrame, is_later: Column, key: str = "unique_key") -> DataFrame:
+    """The rows that de-duplication keeps before or after the rows marked ``is_later`` came in, without key
+    and file. A row kept both times comes twice. One aggregation, combined before the shuffle."""
+    own = F.when(F.col(key).isNull(), F.col("ingest_seq")).alias("_own")
+    row = F.struct("partition_date", "ingest_seq", *CONTENT_COLUMNS)
+    kept = raw.groupBy(key, own).agg(F.min(row).alias("_after"), F.min(F.when(~is_later, row)).alias("_before"))
+    return kept.select(F.explode(F.array("_after", "_before")).alias("_row")).where("_row is not null").select("_row.*")
+
+
 def merged_rows(raw: DataFrame, key: str = "unique_key") -> DataFrame:
     """The rows that de-duplication keeps, each content column filled with the last non-NULL value among
     all copies, and ``is_changed``: whether that differs from the row as loaded.

@@ -143,46 +143,17 @@ def resolve_over_days(
     """What :func:`resolve_identities` gives for the first of the ascending ``days``, and every
     change on a later one: (customer_id, day, og_customer_id).
 
-    Only the first day is resolved from nothing. Identifiers first seen later link whole groups of
-    that day. Such a link holds from its day on, so it is repeated for the days from there, with the
-    day in front of both names: one search for components then answers all days. Its size follows the
-    new links and the number of days, not the history.
+    An identifier counts from the first of ``days`` on which it was known, so that the history of the
+    whole range changes on these days only.
     """
-    first, last = days[0], days[-1]
-    resolved = resolve_identities(identifiers, first, max_rounds).checkpoint()
-    usable = identifiers.where(F.col("first_seen").isNotNull() & (F.col("first_seen") <= F.lit(last))).select(
-        "customer_id", "id_type", normalised_identifier(F.col("id_value")).alias("id_value"), "first_seen"
-    ).where(F.col("id_value").isNotNull())
-    fresh = usable.where(F.col("first_seen") > F.lit(first)).select("id_type", "id_value").distinct()
+    from tidemark.operators.identity_history import resolved_history
+
     run = F.array(*[F.lit(d) for d in days])
-    groups = (
-        usable.join(fresh, ["id_type", "id_value"], "left_semi")
-        .join(resolved, "customer_id")
-        .groupBy("id_type", "id_value", "og_customer_id")
-        .agg(F.min("first_seen").alias("_seen"))
-        # The first day of the run on which the group holds the identifier.
-        .withColumn("_from", F.element_at(F.filter(run, lambda d: d >= F.col("_seen")), 1))
-    )
-    oldest = groups.groupBy("id_type", "id_value").agg(F.min(F.struct("_from", "og_customer_id")).alias("_oldest"))
-    links = (
-        groups.join(oldest, ["id_type", "id_value"])
-        .select("og_customer_id", F.col("_oldest.og_customer_id").alias("_to"), "_from")
-        .where("og_customer_id <> _to")
-        .groupBy("og_customer_id", "_to")
-        .agg(F.min("_from").alias("_from"))
-        .select("og_customer_id", "_to", F.explode(F.filter(run, lambda d: d >= F.col("_from"))).alias("_day"))
-    )
-    named = lambda c: F.concat(F.date_format("_day", "yyyy-MM-dd"), F.col(c))
-    edges = links.select(F.greatest(named("og_customer_id"), named("_to")).alias("src"), F.least(named("og_customer_id"), named("_to")).alias("dst")).distinct()
-    merged = connected_components(edges, max_rounds).select(
-        F.substring("node", 11, 2**31 - 1).alias("_group"),
-        F.to_date(F.substring("node", 1, 10)).alias("day"),
-        F.substring("root", 11, 2**31 - 1).alias("_root"),
-    )
-    # A group only ever gets a smaller name, and keeps it until the next merge.
-    changes = merged.groupBy("_group", "_root").agg(F.min("day").alias("day")).where("_group <> _root")
-    changed = resolved.join(changes, F.col("og_customer_id") == F.col("_group"))
-    return resolved, changed.select("customer_id", "day", F.col("_root").alias("og_customer_id")).checkpoint()
+    known = F.get(F.filter(run, lambda d: d >= F.col("first_seen")), F.lit(0))
+    history = resolved_history(identifiers.withColumn("first_seen", known), days[0], days[-1], max_rounds).checkpoint()
+    begins = F.col("effective_start_date") == F.lit(days[0])
+    changes = history.where(~begins).select("customer_id", F.col("effective_start_date").alias("day"), "og_customer_id")
+    return history.where(begins).select("customer_id", "og_customer_id"), changes
 
 
 def apply_over_days(match: DataFrame, resolved: DataFrame, changes: DataFrame, first: dt.date) -> DataFrame:

@@ -456,8 +456,9 @@ def _run_days(
     return report
 
 
-def clean_days(spark: SparkSession, t: Tables, days: list[dt.date]) -> None:
-    """Removes the surplus rows of newly loaded ``days`` and rebuilds their conversions.
+def clean_days(spark: SparkSession, t: Tables, days: list[dt.date], has_surplus: bool = True) -> None:
+    """Removes the surplus rows of newly loaded ``days``, unless the table has none any more, and rebuilds
+    their conversions.
 
     A row of such a day can take the place of a copy kept on a later, finished day, which is then
     cleaned and rebuilt too. Copies dropped before count as well: a run may have stopped between
@@ -466,7 +467,8 @@ def clean_days(spark: SparkSession, t: Tables, days: list[dt.date]) -> None:
     dropped = scan_if_present(spark, t.path(DROPPED), schemas.TABLES["raw_conversion"], DROPPED)
     known = raw if dropped is None else raw.unionByName(dropped)
     rebuilt = sorted({*days, *displaced_days(known, raw.where(F.col(PARTITION).isin(days)))})
-    drop_duplicate_keys(spark, t, rebuilt)
+    if has_surplus:
+        drop_duplicate_keys(spark, t, rebuilt)
     # Nothing is surplus on these days any more.
     clean = t.raw_conversion.where(F.col(PARTITION).isin(rebuilt)).select(*CONVERSION_COLUMNS)
     write_days(_for_partitioned_write(clean), t.path("conversion"), rebuilt)

@@ -60,10 +60,8 @@ def _match_run(t: Tables, days: list[dt.date], exclude_ids: Iterable[str] | None
     if exclude_ids is not None:
         match = scan_table(t.spark, path, schemas.CUSTOMER_MATCH, "customer_match")
         # A later day's file can displace a copy that its own day had kept and covered.
-        later = select_landing_files(t.landing_file, days[1:]).select("source_file_name")
-        raw = t.raw_conversion
-        before = raw.join(later, "source_file_name", "left_anti")
-        rows = dedupe.kept_rows(raw).unionByName(dedupe.kept_rows(before))
+        later = select_landing_files(t.landing_file, days[1:]).select("source_file_name", F.lit(True).alias("_later"))
+        rows = dedupe.kept_at_any_time(t.raw_conversion.join(later, "source_file_name", "left"), F.col("_later").isNotNull())
         append_rows(repair_ops.converge_repair(rows, match, exclude_ids).select(*MATCH_TABLE_COLUMNS), path)
     t.make_current("customer_match", file_name)
 
@@ -89,7 +87,7 @@ def backfill_with_identities(
     if days:
         _match_run(t, days, exclude_ids)
         drop_duplicate_keys(spark, t)
-        clean_days(spark, t, days)
+        clean_days(spark, t, days, False)
         commit_partitions(spark, t, days)
     return resolved_purchases(t.raw_conversion.where(F.col(PARTITION).isin(days)), t.customer_match)
 
