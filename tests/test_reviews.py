@@ -26,7 +26,10 @@ def test_dry_run_matches_sql_and_leaves_nothing_after_the_real_run(spark, scratc
     assert_same_rows(reviews.backfill_dry_run(spark, data_dir("sf0.001")), cols, rows)
     backfill.clone_dataset(spark, data_dir("sf0.001"), scratch_dir)
     backfill.backfill_range(spark, scratch_dir)
-    assert reviews.backfill_dry_run(spark, scratch_dir).count() == 0
+    again = reviews.backfill_dry_run(spark, scratch_dir)
+    assert again.count() == 0
+    # The copy was cleaned by the run; its rows are not ranked again to compare them.
+    assert "Window" not in again._jdf.queryExecution().optimizedPlan().toString()
 
 
 def paths_by_hand(identifiers, as_of):

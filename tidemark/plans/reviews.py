@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import dedupe, identity
+from tidemark.operators import identity
 from tidemark.operators.repair import repair_key
 from tidemark.plans import backfill, defaults
 from tidemark.plans.reports import LANDING_LINES_SQL
@@ -81,13 +81,15 @@ def backfill_dry_run(
     source, copy = Tables(spark, tables_dir), Tables(spark, scratch_path(spark, "dry-run"))
     backfill.clone_dataset(spark, tables_dir, copy.root, tables=("raw_conversion", "customer_match", "partition_ledger", "landing_file", "landing_line"))
     backfill.drop_duplicate_keys(spark, copy)
+    # The copy holds no surplus rows from here on, and the files read here stay when days are rewritten.
+    kept = copy.raw_conversion
     backfill.backfill_range(spark, copy, start, end, exclude_ids)
     tables = [
-        ("conversion", "partition_date", lambda t: dedupe.kept_rows(t.raw_conversion).drop("ingest_seq")),
-        ("customer_match", "effective_start_date", lambda t: t.customer_match),
-        ("partition_ledger", "partition_date", lambda t: t.partition_ledger),
+        ("conversion", "partition_date", kept.drop("ingest_seq"), copy.raw_conversion.drop("ingest_seq")),
+        ("customer_match", "effective_start_date", source.customer_match, copy.customer_match),
+        ("partition_ledger", "partition_date", source.partition_ledger, copy.partition_ledger),
     ]
-    return reduce(DataFrame.unionByName, [difference(rows(source), rows(copy), name, day) for name, day, rows in tables])
+    return reduce(DataFrame.unionByName, [difference(old, new, name, day) for name, day, old, new in tables])
 
 
 def difference(old: DataFrame, new: DataFrame, table_name: str, day: str) -> DataFrame:
