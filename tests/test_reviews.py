@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 from tests.test_daily import applied_by_hand, content, resolved_by_hand
-from tidemark.operators import dedupe, identity
+from tidemark.operators import dedupe, identity, quality
 from tidemark.plans import backfill, redelivery, reviews
 from tidemark.sources.tables import Tables
 
@@ -123,3 +123,13 @@ def test_replacement_stopped_midway_changes_nothing_and_frees_dropped_copies(spa
     redelivery.replace_resent_files(spark, other)
     kept = [dedupe.kept_rows(x.raw_conversion).drop("ingest_seq") for x in (t, Tables(spark, other))]
     assert content(kept[0].collect()) == content(kept[1].collect())
+
+
+def test_quality_of_chosen_days_tests_the_coverage_of_these_only(spark, monkeypatch):
+    t, days = Tables(spark, data_dir("sf0.001")), [dt.date(2024, 4, 2), dt.date(2024, 4, 3)]
+    whole = quality.quality_report(t.raw_conversion, t.customer_match).where(F.col("partition_date").isin(days)).collect()
+    tested, counts = [], quality.gap_counts
+    monkeypatch.setattr(quality, "gap_counts", lambda rows, *args: tested.append(rows) or counts(rows, *args))
+    chosen = quality.quality_report(t.raw_conversion, t.customer_match, days=days).collect()
+    assert sorted(chosen) == sorted(whole) and len(chosen) == 2
+    assert {r[0] for r in tested[0].select("partition_date").distinct().collect()} == set(days)

@@ -28,11 +28,15 @@ PLAUSIBLE_UNTIL = "2100-01-01 00:00:00"
 
 
 def quality_report(
-    raw: DataFrame, match: DataFrame, exclude_ids: Iterable[str] = DEFAULT_EXCLUDE_IDS
+    raw: DataFrame, match: DataFrame, exclude_ids: Iterable[str] = DEFAULT_EXCLUDE_IDS, days: Iterable | None = None
 ) -> DataFrame:
-    """Per partition day: rows, surplus duplicate rows, strict-date coverage gaps, status."""
-    dups = surplus_per_day(raw)
-    gaps = gap_counts(raw, match, ["partition_date"], exclude_ids).select(
+    """Per partition day of ``days`` (all if None): rows, surplus duplicate rows, strict-date coverage
+    gaps, status. Copies of a key count on all days, but coverage is tested for ``days`` only."""
+    dups, rows = surplus_per_day(raw), raw
+    if days is not None:
+        on_days = F.col("partition_date").isin(list(days))
+        dups, rows = dups.where(on_days), raw.where(on_days)
+    gaps = gap_counts(rows, match, ["partition_date"], exclude_ids).select(
         "partition_date", F.col("n_strict_gaps").alias("n_gaps")
     )
     j = dups.join(gaps, "partition_date", "left")

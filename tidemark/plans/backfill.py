@@ -436,11 +436,7 @@ def _run_days(
 
     # Quality of the combined rows against the match table before any repair, frozen
     # before the rewrites below.
-    report = (
-        quality.quality_report(t.raw_conversion, t.customer_match, exclude_ids)
-        .where(F.col(PARTITION).isin(pending))
-        .checkpoint()
-    )
+    report = quality.quality_report(t.raw_conversion, t.customer_match, exclude_ids, pending).checkpoint()
     days_with_rows = [r[PARTITION] for r in report.select(PARTITION).collect()]
 
     if not days_with_rows:
