@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark import schemas
 from tidemark.operators import coverage
+from tidemark.operators.repair import converge_repair
+from tidemark.plans import backfill
 from tidemark.sources.landing import classify_landing_lines, select_landing_files
 from tidemark.sources.tables import Tables
 from tidemark.streaming import landing_stream as ls
+from tidemark.streaming.backfill_stream import backfill_stream
 
 SF = "sf0.001"
 
@@ -131,3 +134,23 @@ def test_empty_log_has_its_shape(spark, scratch_dir):
     log = EpochLog(spark, os.path.join(scratch_dir, "never"), schema=ls.DAILY_COUNT_SCHEMA)
     assert log.all_rows().count() == 0
     assert log.latest(["partition_date"]).columns == ["partition_date", "n_files", "n_rows", "n_rejected"]
+
+
+def test_backfill_stream_repairs_all_purchases_once(spark, scratch_dir, monkeypatch):
+    source = Tables(spark, data_dir(SF))
+    folder, area = os.path.join(scratch_dir, "announce"), os.path.join(scratch_dir, "area")
+    _write_chunks(source.landing_file, "arrived_at", folder, 2)
+    tables = ("raw_conversion", "customer_match", "partition_ledger", "landing_file", "landing_line")
+    backfill.clone_dataset(spark, data_dir(SF), area, tables=tables)
+    asked, repair = [], backfill.repair_coverage
+
+    def noted(*args, days=None, **kwargs):
+        asked.append(days)
+        return repair(*args, days=days, **kwargs)
+
+    monkeypatch.setattr(backfill, "repair_coverage", noted)
+    announced = ls.announcements(spark, os.path.join(folder, "chunk*"), 1)
+    backfill_stream(spark, area, announced, os.path.join(scratch_dir, "ckpt"), state_partitions=2)
+    assert len(asked) == 2 and asked[0] is None and asked[1]
+    t = Tables(spark, area)
+    assert converge_repair(t.raw_conversion, t.customer_match).count() == 0

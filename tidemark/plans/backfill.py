@@ -465,9 +465,10 @@ def clean_days(spark: SparkSession, t: Tables, days: list[dt.date], has_surplus:
     rebuilt = sorted({*days, *displaced_days(known, raw.where(F.col(PARTITION).isin(days)))})
     if has_surplus:
         drop_duplicate_keys(spark, t, rebuilt)
-    # Nothing is surplus on these days any more.
+    # Nothing is surplus on these days any more. Each raw file holds one day, so each task writes the
+    # days it reads.
     clean = t.raw_conversion.where(F.col(PARTITION).isin(rebuilt)).select(*CONVERSION_COLUMNS)
-    write_days(_for_partitioned_write(clean), t.path("conversion"), rebuilt)
+    write_days(clean, t.path("conversion"), rebuilt)
 
 
 def quality_schema() -> T.StructType:
